@@ -1,0 +1,66 @@
+"""Rules for new order lines. Each takes lines with a unique `seq` and journals their outcome."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.database import Database
+from tillhouse.operators.constraints import accept_rest, refuse
+from tillhouse.operators.edits import Edits, appended
+from tillhouse.operators.stock import (
+    ACCEPTED,
+    UNKNOWN_ORDER,
+    admit_lines,
+    admit_whole_orders,
+    is_accepted,
+    take_stock,
+    with_store,
+)
+from tillhouse.operators.totals import refresh_loyalty_points, refresh_order_totals
+from tillhouse.plans.scratch import materialize
+from tillhouse.schema import LINE_JOURNAL, ORDER_ITEMS
+
+Refresh = Callable[[Database, DataFrame], Edits]
+
+TOTALS_AND_POINTS: Sequence[Refresh] = (refresh_order_totals, refresh_loyalty_points)
+
+
+def reserve_stock(db: Database, lines: DataFrame) -> Edits:
+    """Take each line's units from the stock of its order's store, or refuse the line."""
+    decided = materialize(admit_lines(db, lines))
+    return {LINE_JOURNAL.name: appended(decided)} | take_stock(db, decided.where(is_accepted()))
+
+
+def insert_order_lines(db: Database, lines: DataFrame, whole_orders: bool = False) -> Edits:
+    """Check each line, take its stock, append it and refresh its order's total and buyer's points.
+
+    With `whole_orders`, a line that fails refuses all new lines of its order.
+    """
+    decided = materialize((admit_whole_orders if whole_orders else admit_lines)(db, lines))
+    return _append(db, decided, TOTALS_AND_POINTS) | take_stock(db, decided.where(is_accepted()))
+
+
+def insert_covered_lines(db: Database, lines: DataFrame) -> Edits:
+    """Insert, with all effects, a batch that `stock.batch_demand` has found to fit as a whole."""
+    accepted = materialize(accept_rest(with_store(db, lines), ACCEPTED))
+    return _append(db, accepted, TOTALS_AND_POINTS) | take_stock(db, accepted)
+
+
+def add_sold_lines(
+    db: Database, lines: DataFrame, refreshes: Sequence[Refresh] = TOTALS_AND_POINTS
+) -> Edits:
+    """Append lines for goods that have already left the store, so stock and product go unchecked."""
+    located = refuse(with_store(db, lines), F.col("store_id").isNull(), UNKNOWN_ORDER)
+    return _append(db, materialize(accept_rest(located, ACCEPTED)), refreshes)
+
+
+def _append(db: Database, decided: DataFrame, refreshes: Sequence[Refresh]) -> Edits:
+    accepted = decided.where(is_accepted())
+    edits = {LINE_JOURNAL.name: appended(decided), ORDER_ITEMS.name: appended(accepted)}
+    with_lines = db.with_edits(edits)
+    for refresh in refreshes:
+        edits = edits | refresh(with_lines, accepted)
+    return edits
