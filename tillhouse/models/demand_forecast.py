@@ -1,7 +1,8 @@
 """Monthly units per category, forecast from the last two years.
 
-The forecast for a month is the category's yearly level, grown at the chain's rate, times the share
-of the year that the month has had. A small category's shares lean on those of the whole chain.
+The forecast for a month is the category's yearly units, grown at the chain's rate, times the share
+of the year that the month has had. Shares are taken from the number of orders, which a few bulk
+purchases cannot distort, and a small category's shares lean on those of the whole chain.
 """
 
 from __future__ import annotations
@@ -16,10 +17,10 @@ from tillhouse.functions.dates import month_number
 from tillhouse.plans.joins import lookup
 from tillhouse.plans.scratch import materialize
 
-# A category's own season is blended with this many units that follow the chain's.
-PRIOR_UNITS = 1_500
+# A category's own season is blended with this many orders that follow the chain's.
+PRIOR_ORDERS = 500
 # Growth outside these bounds points to a partial first year rather than to a trend.
-PLAUSIBLE_GROWTH = (0.5, 2.0)
+LEAST_GROWTH, MOST_GROWTH = 0.5, 2.0
 
 
 def forecast_demand(db: Database, first_month: date, months: int = 6) -> DataFrame:
@@ -31,34 +32,34 @@ def forecast_demand(db: Database, first_month: date, months: int = 6) -> DataFra
     if not 1 <= months <= 12:
         raise ValueError("The forecast covers between one and twelve months")
     start = F.lit(first_month.replace(day=1))
+    offset, units, orders = F.col("offset"), F.col("units"), F.col("orders")
     lines = db.lines_with(offset=month_number("order_date") - month_number(start))
     monthly = materialize(
-        lookup(lines.where(F.col("offset").between(-24, months - 1)), db.products, "product_id", "inner")
+        lookup(lines.where(offset.between(-24, months - 1)), db.products, "product_id", "inner")
         .groupBy("category_id", "offset")
-        .agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"))
+        .agg(F.sum("quantity").alias("units"), F.count_distinct("order_id").alias("orders"))
     )
     growth, chain_shares = _chain_pattern(monthly)
 
-    offset, units = F.col("offset"), F.col("units")
     years = monthly.groupBy("category_id").agg(
         F.sum(F.when(offset.between(-12, -1), units)).alias("last_year"),
         F.sum(F.when(offset < -12, units)).alias("year_before"),
+        F.sum(F.when(offset < 0, orders)).alias("all_orders"),
     )
     seasons = monthly.groupBy("category_id", F.pmod(offset, F.lit(12)).alias("offset")).agg(
-        F.sum(F.when(offset < 0, units)).alias("same_month"),
+        F.sum(F.when(offset < 0, orders)).alias("orders"),
         F.sum(F.when(offset >= 0, units)).alias("actual_units"),
     )
     grid = (
         db.categories.join(years, "category_id", "left")
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
         .join(seasons, ["category_id", "offset"], "left")
-        .fillna(0, ["last_year", "year_before", "same_month", "actual_units"])
+        .fillna(0)
     )
     last_year, year_before = F.col("last_year"), F.col("year_before")
     level = (last_year * growth + year_before * growth**2) / 2 if growth else last_year
-    share = (F.col("same_month") + PRIOR_UNITS * F.lit(chain_shares)[offset]) / (
-        F.abs(last_year + year_before) + PRIOR_UNITS
-    )
+    chain_share = F.lit(chain_shares)[offset]
+    share = (orders + PRIOR_ORDERS * chain_share) / (F.col("all_orders") + PRIOR_ORDERS)
     return grid.select(
         "category_id",
         F.add_months(start, offset).alias("month_start"),
@@ -79,9 +80,12 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
 
 def _chain_pattern(monthly: DataFrame) -> tuple[float | None, list[float]]:
     """The chain's yearly growth, if two years show it, and each coming month's share of a year."""
-    totals = dict(monthly.where("offset < 0").groupBy("offset").sum("units").take(24))
-    units = [max(totals.get(offset, 0), 0) for offset in range(-24, 0)]
-    year_before, last_year = units[:12], units[12:]
-    growth = sum(last_year) / max(sum(year_before), 1)
-    shares = [(first + second) / max(sum(units), 1) for first, second in zip(year_before, last_year)]
-    return growth if PLAUSIBLE_GROWTH[0] <= growth <= PLAUSIBLE_GROWTH[1] else None, shares
+    past = monthly.where("offset < 0").groupBy("offset").sum("units", "orders")
+    yearly_units, monthly_orders = [0] * 2, [0] * 12
+    for offset, units, orders in past.take(24):
+        year, month = divmod(offset + 24, 12)
+        yearly_units[year] += units or 0
+        monthly_orders[month] += orders
+    growth = yearly_units[1] / max(yearly_units[0], 1)
+    shares = [orders / max(sum(monthly_orders), 1) for orders in monthly_orders]
+    return (growth if LEAST_GROWTH <= growth <= MOST_GROWTH else None), shares

@@ -119,7 +119,8 @@ def _decide_new_lines(
 
     sales = line_claims(screened)
     contested = sales.select(*POSITION, "stock").distinct()
-    stored_returns = lookup(returns(stored), contested, POSITION, "inner")
+    per_turn = returns(stored).groupBy(*POSITION, "seq").agg(F.sum("units").alias("units"))
+    stored_returns = lookup(per_turn, contested, POSITION, "inner")
     claims = union_all([sales, returns(sales, "request", "stock"), stored_returns])
     settled = settle_claims(claims, POSITION)
     return line_outcomes(screened, settled.where(F.col("need").isNotNull()))

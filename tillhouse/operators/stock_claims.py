@@ -41,8 +41,8 @@ def settle_claims(claims: DataFrame, group: Sequence[str]) -> DataFrame:
     - `units`: what it takes, negative for a return;
     - `request`: the id shared by claims that stand or fall together, or null if it always stands.
 
-    A request has its claims with a `need` in one turn, at most one per product, and before its
-    others. All of them must agree in the `group` columns.
+    A request has at most one claim per product and turn. Those with a `need` share a turn that
+    comes before its others, and all of them agree in the `group` columns.
     """
     cold, hot = split_hot_groups(claims, group, _TURN_ORDER)
     first_guess = {"opening": F.col("stock").cast("bigint"), "vetoed": F.lit(False)}
@@ -98,8 +98,9 @@ def _next_guess(walked: DataFrame) -> DataFrame:
     openings = _in_order(summaries, POSITION, [SLICE], carry_openings, "next_opening")
     vetoed = is_true((first_short != here) | (last_short != here))
     changed = (F.col("next_opening") != F.col("opening")) | (vetoed != F.col("vetoed"))
+    key = [*POSITION, SLICE]
     return (
-        lookup(judged, openings.select(*POSITION, SLICE, "next_opening"), [*POSITION, SLICE])
+        lookup(judged, openings.select(*key, "next_opening"), key, match_nulls=True)
         .withColumns({"changed": changed, "opening": F.col("next_opening"), "vetoed": vetoed})
         .select(*walked.columns, "changed")
     )
