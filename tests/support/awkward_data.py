@@ -25,6 +25,7 @@ ODD_NUMBERS = [
     "9223372036854775808", "0" * 60 + "3", "1.005", "-1.005", "9999999999.995", "0." + "4" * 60,
 ]
 
+MONTHS = [(2016, 1), (2016, 2), (2016, 6), (2017, 6), (2018, 12), (2019, 1)]
 ORDER_IDS = [*range(1, 40), 571, 5_000_000_000]
 CUSTOMER_IDS = [*range(1, 30), 123]
 
@@ -75,7 +76,7 @@ class _Generator(random.Random):
         return self.rarely([None, -2, 2**31 - 1], self.randint(0, 12), chance=0.15)
 
     def date_text(self) -> str | None:
-        year, month = self.choice([(2016, 1), (2016, 2), (2016, 6), (2017, 6), (2018, 12), (2019, 1)])
+        year, month = self.choice(MONTHS)
         day = self.choice([1, 3, 15, 29, 30, 31])
         return self.rarely(ODD_DATES, f"{year}-{month:0{self.choice([1, 2])}}-{day}", chance=0.2)
 
@@ -193,7 +194,8 @@ class _Generator(random.Random):
         if self.random() < 0.04:
             return self.choice(["", "NULL"])
         if field.type == "date":
-            return self.rarely(["2016-01-03" * 3], (self.date_text() or "").strip("\n"), chance=0.03)
+            text = (self.date_text() or "").strip("\n")
+            return self.rarely(["2016-01-03" * 3], text, chance=0.03)
         if field.type == "string":
             long_texts = ["x" * (field.length + 1), '"' * 3000, "a\rb"]
             return self.rarely(long_texts, self.choice(NAMES) or "", chance=0.02)

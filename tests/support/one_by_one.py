@@ -44,7 +44,8 @@ class Shop:
         for row in tables["order_items"]:
             self.lines[row["order_id"]].append(row)
         for row in tables["stocks"]:
-            self.stocks[row["store_id"], row["product_id"]].append(row | {"before": row["quantity"]})
+            row["before"] = row["quantity"]
+            self.stocks[row["store_id"], row["product_id"]].append(row)
         for order_id in self.orders:
             self._refresh_total(order_id)
         for customer_id in self.customers:
@@ -70,7 +71,8 @@ class Shop:
         for line in in_seq_order(lines):
             groups[line["order_id"] or ("alone", line["seq"])].append(line)
         for group in groups.values():
-            self.line_outcomes.update(zip((line["seq"] for line in group), self.insert_lines(group)))
+            for line, outcome in zip(group, self.insert_lines(group)):
+                self.line_outcomes[line["seq"]] = outcome
         return self
 
     def insert_lines(self, lines: Rows) -> list[str]:
@@ -90,7 +92,7 @@ class Shop:
     def insert_order(self, request: dict) -> str:
         if any(request.get(name) is None for name in ORDERS.required_columns):
             return "missing_value"
-        if any(request[field.name] not in self.known[field.parent] for field in ORDERS.foreign_keys):
+        if any(request[key.name] not in self.known[key.parent] for key in ORDERS.foreign_keys):
             return "missing_parent"
         if request["order_id"] in self.orders:
             return "duplicate_key"
@@ -170,12 +172,14 @@ class Shop:
             orders = self._orders_of(customer_id)
             spend = self._amount([line for o in orders for line in self.lines[o["order_id"]]])
             tenth = spend and (spend / 10).quantize(CENT, ROUND_HALF_UP)
-            self.customers[customer_id]["loyalty_point"] = tenth and tenth.to_integral(ROUND_HALF_EVEN)
+            points = tenth and tenth.to_integral(ROUND_HALF_EVEN)
+            self.customers[customer_id]["loyalty_point"] = points
 
     @staticmethod
     def _amount(lines: Rows) -> Decimal | None:
         factors = [(line["quantity"], line["list_price"], line["discount"]) for line in lines]
-        nets = [units * price * (1 - off) for units, price, off in factors if None not in (units, price, off)]
+        priced = [line for line in factors if None not in line]
+        nets = [quantity * price * (1 - discount) for quantity, price, discount in priced]
         return None if lines and not nets else sum(nets, Decimal(0))
 
     @staticmethod

@@ -13,7 +13,7 @@ from tillhouse.loading.jobs import import_database
 from tillhouse.loading.queries import import_database as import_counts
 from tillhouse.schema import CHANGE_FEED, IMPORT_LINES, LINE_FEED, ORDERS, TABLES
 from tillhouse.sources.extract import read_table
-from tillhouse.streaming.queries import stream_order_changes
+from tillhouse.streaming.queries import stream_all_changes, stream_order_changes
 
 
 @pytest.fixture(params=["sample tables", "awkward rows with hot groups"])
@@ -51,7 +51,7 @@ def test_whole_order_inserts(spark, data):
         for line in lines
         if outcomes[line["seq"]] not in ("accepted", "order_refused")
     }
-    expected = [(order, n, order not in failures, failures.get(order)) for order, n in sizes.items()]
+    expected = [(key, n, key not in failures, failures.get(key)) for key, n in sizes.items()]
     assert_same_rows(insert_lines_whole_order(spark, data), expected)
 
 
@@ -61,6 +61,19 @@ def test_mixed_stream_of_order_changes(spark, data):
     assert_same_rows(stream_order_changes(spark, data), tuples(expected, ORDERS.source_columns))
 
 
+def test_stream_of_both_feeds(spark, small_data):
+    tables = read_extract(small_data)
+    changes, lines = (in_seq_order(tables[feed.name]) for feed in (CHANGE_FEED, LINE_FEED))
+    shop = Shop(tables).replay(changes, lines)
+    reached = min(changes[-1]["seq"], lines[-1]["seq"])
+    expected = [
+        (seq, request.get("kind", "insert_line"), outcomes[seq] if seq <= reached else "waiting")
+        for requests, outcomes in ((changes, shop.change_outcomes), (lines, shop.line_outcomes))
+        for seq, request in zip(outcomes, requests)
+    ]
+    assert_same_rows(stream_all_changes(spark, small_data).drop("order_id"), expected)
+
+
 def test_import_counts(spark, medium_data):
     outcomes = import_outcomes(read_extract(medium_data)[IMPORT_LINES.name])
     counts = Counter((table, outcome) for (table, _, _), outcome in outcomes.items())

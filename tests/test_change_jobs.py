@@ -87,10 +87,8 @@ def test_a_batch_that_must_pass_whole_writes_all_or_nothing(warehouse, lines):
 def test_new_orders_get_the_ship_date_of_their_status(warehouse, changes):
     order = {"customer_id": 77, "staff_id": 1, "store_id": 1}
     dates = {"required_date": "2016-1-3", "shipped_date": "2016-1-9"}
-    batch = changes(
-        "insert_order",
-        *({"order_id": 10 + status, "order_status": status} | order | dates for status in (2, 4, 9)),
-    )
+    statuses = ({"order_id": 10 + status, "order_status": status} for status in (2, 4, 9))
+    batch = changes("insert_order", *(order | dates | status for status in statuses))
     jobs.insert_orders(warehouse, batch)
     added = jobs.insert_orders(warehouse, batch).orders.where("order_id > 10")
 
@@ -148,7 +146,8 @@ def test_values_left_stale_by_a_deletion_stay_until_they_are_repaired(warehouse,
 
 def test_tracked_daily_revenue_follows_every_job(warehouse, changes, lines):
     jobs.track_daily_revenue(warehouse)
-    jobs.ship_orders(warehouse, changes("update_order", {"order_id": 5, "shipped_date": "2016-5-1"}))
+    shipment = {"order_id": 5, "shipped_date": "2016-5-1"}
+    jobs.ship_orders(warehouse, changes("update_order", shipment))
     jobs.add_sold_lines(warehouse, lines(line(5, 1, None), line(1, 1, 1)))
     db = jobs.delete_orders(warehouse, changes("delete_order", {"order_id": 2}, first=2))
 

@@ -43,7 +43,7 @@ def test_a_null_foreign_key_passes(spark, shop):
 
 
 def test_a_manager_may_arrive_in_the_same_batch(spark, shop):
-    batch = frame(spark, STAFFS, [{"staff_id": 7, "manager_id": 8}, {"staff_id": 8, "manager_id": 9}])
+    batch = frame(spark, STAFFS, [{"staff_id": key, "manager_id": key + 1} for key in (7, 8)])
     found = constraints.check_foreign_keys(shop, STAFFS, batch)
     assert_same_rows(found.select("staff_id", "rule"), [(8, "missing_parent")])
 

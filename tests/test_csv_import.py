@@ -46,7 +46,10 @@ def test_fields_are_bound_by_each_files_own_header(spark, files, warehouse):
 
     assert_same_rows(
         db.products,
-        [(1, 'Wheel 16", red\\', 2016, 1549, 6, 9), (3, "  a\rb ", None, Decimal("0.01"), None, None)],
+        [
+            (1, 'Wheel 16", red\\', 2016, 1549, 6, 9),
+            (3, "  a\rb ", None, Decimal("0.01"), None, None),
+        ],
     )
     assert_same_rows(
         db["quarantine"].select("line_no", "line_text", "reason"),
@@ -72,7 +75,7 @@ def test_a_file_is_appended_once_with_defaults_for_omitted_columns(spark, files,
 
 
 def test_refusals_cascade_down_a_chain_of_managers_but_not_around_a_cycle(spark, files, warehouse):
-    managers = {1: "NULL", 2: 3, 3: 2, 4: 99} | {staff_id: staff_id - 1 for staff_id in range(5, 40)}
+    managers = {1: "NULL", 2: 3, 3: 2, 4: 99} | {key: key - 1 for key in range(5, 40)}
     folder = files(
         stores="store_id,store_name,phone,email,street,city,state,zip_code\n1,,,,,,,\n",
         staffs="staff_id,first_name,last_name,email,phone,active,store_id,manager_id\n"
@@ -87,7 +90,11 @@ def test_refusals_cascade_down_a_chain_of_managers_but_not_around_a_cycle(spark,
     assert db.products.isEmpty()
     assert_same_rows(
         db["quarantine"].groupBy("table_name", "reason").count(),
-        [("staffs", "missing_parent", 36), ("orders", "missing_parent", 1), ("orders", "duplicate_key", 1)],
+        [
+            ("staffs", "missing_parent", 36),
+            ("orders", "missing_parent", 1),
+            ("orders", "duplicate_key", 1),
+        ],
     )
 
 
@@ -98,7 +105,10 @@ def test_an_export_without_tables_is_an_error(spark, files):
 
 def test_merging_the_same_catalogue_again_changes_no_product(spark, files, warehouse):
     header = ",".join(PRODUCTS.columns)
-    folder = files(a=f"{header}\n1,Early,,,,\n5,New,,,1,1\n", b=f"{header}\n1,Late,,,,\n1,Bad,,,7,\n")
+    folder = files(
+        a=f"{header}\n1,Early,,,,\n5,New,,,1,1\n",
+        b=f"{header}\n1,Late,,,,\n1,Bad,,,7,\n",
+    )
     lines = read_csv_files(spark, folder, PRODUCTS)
 
     first, second = (jobs.merge_product_catalog(warehouse, lines) for _ in range(2))

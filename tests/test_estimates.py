@@ -42,12 +42,15 @@ def test_order_value_percentiles(spark, data):
         data,
         """
         SELECT store_id, list(total ORDER BY total)
-        FROM (SELECT store_id, order_id, round(sum(net), 2)::DOUBLE AS total FROM sales GROUP BY ALL)
+        FROM (
+            SELECT store_id, order_id, round(sum(net), 2)::DOUBLE AS total FROM sales GROUP BY ALL
+        )
         WHERE total IS NOT NULL
         GROUP BY ROLLUP (store_id)
         """,
     )
-    rows = {row.store_id: row for row in queries.approx_order_value_percentiles(spark, data).collect()}
+    percentiles = queries.approx_order_value_percentiles(spark, data)
+    rows = {row.store_id: row for row in percentiles.collect()}
     assert len(rows) == len(groups)
     for store_id, totals in groups:
         assert rows[store_id].order_count == len(totals)

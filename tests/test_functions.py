@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tests.support.one_by_one import CENT, to_date
 from tests.support.tables import rows_of
-from tillhouse.functions.csv_fields import field_text, split_fields
+from tillhouse.functions.csv_fields import split_fields, text_or_null
 from tillhouse.functions.dates import month_from_number, month_label, month_number, parse_date
 from tillhouse.functions.money import loyalty_points, percentage
 
 few_batches = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 amounts = st.decimals(-(10**15), 10**15, places=6)
+almost_dates = st.from_regex(r" ?[0-9]{3,5}-[01]?[0-9]-[0-3]?[0-9][ T\n]?", fullmatch=True)
 
 
 def evaluate(spark, schema, rows, expression):
@@ -20,7 +21,7 @@ def evaluate(spark, schema, rows, expression):
 
 
 @few_batches
-@given(st.lists(st.from_regex(r" ?[0-9]{3,5}-[01]?[0-9]-[0-3]?[0-9][ T\n]?", fullmatch=True), min_size=50))
+@given(st.lists(almost_dates, min_size=50))
 @example(["2016-1-3", "2016-02-29", "2017-02-29", "0000-01-01", "0001-01-01", "", None])
 def test_dates_parse_as_the_calendar_says(spark, texts):
     parsed = evaluate(spark, "text string", [(t,) for t in texts], parse_date(F.col("text")))
@@ -65,11 +66,10 @@ def test_quoted_fields_come_back_as_they_were(spark, records):
         return '"' + text.replace('"', '""') + '"' if set(text) & set(',"') else text
 
     lines = [(",".join(map(quoted, record)),) for record in records]
-    texts = F.transform(split_fields(F.col("line")), field_text)
-    assert evaluate(spark, "line string", lines, texts) == records
+    assert evaluate(spark, "line string", lines, split_fields(F.col("line"))) == records
 
 
 def test_stray_quotes_give_no_fields_and_null_has_four_spellings(spark):
     lines = [('a"b,c',), ('"a"b,c',), ('"a,c',), (' "a",c',), (',NULL,"","NULL",null',)]
-    texts = F.transform(split_fields(F.col("line")), field_text)
+    texts = F.transform(split_fields(F.col("line")), text_or_null)
     assert evaluate(spark, "line string", lines, texts) == [None] * 4 + [[None] * 4 + ["null"]]

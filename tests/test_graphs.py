@@ -48,7 +48,8 @@ def test_each_descendant_counts_once(spark, parents):
 def test_any_one_unbroken_chain_keeps_a_node(spark):
     chance = random.Random(5)
     links = [(node, node - 1) for node in range(200)]
-    links += [(node, chance.choice([None, *range(150, 330)])) for node in chance.choices(range(190, 320), k=150)]
+    for node in chance.choices(range(190, 320), k=150):
+        links.append((node, chance.choice([None, *range(150, 330)])))
     alive = {node for node, _ in links}
     while alive != (kept := {node for node, parent in links if parent is None or parent in alive}):
         alive = kept

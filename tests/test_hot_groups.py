@@ -12,7 +12,15 @@ from tests.support.tables import assert_same_rows, rows_of
 from tillhouse.analytics.baskets import bought_together
 from tillhouse.operators.shipping import final_states
 from tillhouse.operators.stock_claims import settle_claims
-from tillhouse.plans.ordered import MAX_GROUP_ROWS, SLICE, OrderedGroups, latest, split_hot_groups, total
+from tillhouse.plans.ordered import (
+    MAX_GROUP_ROWS,
+    SLICE,
+    OrderedGroups,
+    latest,
+    split_hot_groups,
+    top_per_group,
+    total,
+)
 from tillhouse.schema import POSITION
 
 CLAIMS = "store_id long, product_id long, stock long, seq long, request long, need long, units long"
@@ -40,14 +48,24 @@ def test_running_aggregates_carry_over_between_slices(spark, small_slices, keys)
     seen, expected = defaultdict(list), []
     for key, seq, value in rows:
         values = seen[key if keys else None]
-        expected.append((key, seq, value, sum(values) + (value or 0), values[-1] if values else None))
+        last = values[-1] if values else None
         values += [value] if value else []
+        expected.append((key, seq, value, sum(values), last))
 
-    groups = OrderedGroups.of(spark.createDataFrame(rows, "key int, seq int, value int"), keys, ["seq"])
+    table = spark.createDataFrame(rows, "key int, seq int, value int")
+    groups = OrderedGroups.of(table, keys, ["seq"])
     running = groups.through(sum=total(F.col("value"))).before(last=latest(F.col("value")))
     assert_same_rows(running.rows, expected)
 
 
+@pytest.mark.parametrize("limit", [3, 1200])
+def test_the_top_of_each_group_for_any_limit(spark, configure, limit):
+    configure({MAX_GROUP_ROWS: 500})
+    rows = spark.range(4000).withColumn("key", F.col("id") % 2)
+    top = top_per_group(rows, ["key"], ["id"], limit, "rank")
+    assert_same_rows(top, [(n, n % 2, n // 2 + 1) for n in range(2 * limit)])
+
+
 @pytest.mark.parametrize(
     "stock, quantities",
     [
@@ -85,11 +103,11 @@ def test_every_short_sequence_of_order_updates(spark):
         start = (status, to_date(shipped))
         shop.orders[order_id] = dict(zip(["order_status", "shipped_date"], start))
         for seq, (supplied, text) in enumerate(updates[:length]):
-            shop.update_order({"order_id": order_id, "order_status": supplied, "shipped_date": text})
+            shop.update_order(dict(order_id=order_id, order_status=supplied, shipped_date=text))
             rows.append((order_id, seq, supplied, to_date(text), start))
 
     state = "order_status int, shipped_date date"
-    updates = spark.createDataFrame(rows, f"order_id long, seq long, {state}, start struct<{state}>")
+    updates = spark.createDataFrame(rows, f"order_id int, seq int, {state}, start struct<{state}>")
     expected = [(order_id, *order.values()) for order_id, order in shop.orders.items()]
     assert_same_rows(final_states(updates, ["order_id"]), expected)
 
@@ -97,8 +115,9 @@ def test_every_short_sequence_of_order_updates(spark):
 @pytest.mark.parametrize("min_orders", [1, 3])
 def test_pairs_in_oversized_baskets_are_counted_exactly(spark, min_orders):
     chance = random.Random(3)
-    baskets = [chance.sample(range(40), size) for size in [40, 35, 20, 20, 9, 6] + [1, 2, 4, 5] * 15]
-    lines = [(order_id, item) for order_id, basket in enumerate(baskets) for item in basket * 2 + [None]]
+    sizes = [40, 35, 20, 20, 9, 6] + [1, 2, 4, 5] * 15
+    baskets = [chance.sample(range(40), size) for size in sizes]
+    lines = [(key, item) for key, basket in enumerate(baskets) for item in basket * 2 + [None]]
     counts = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
 
     items = spark.createDataFrame(lines, "order_id long, product_id long")

@@ -59,7 +59,8 @@ def test_demand_forecast_beats_the_yearly_mean(spark, medium_data, other_future,
         baseline[category_id] += units / 12 if month < queries.CUTOFF else 0
 
     assert len(forecast) == 6 * open_extract(spark, medium_data).categories.count()
-    assert list(forecast.actual_units) == [actual[key] for key in zip(forecast.category_id, forecast.month_start)]
+    keys = zip(forecast.category_id, forecast.month_start)
+    assert list(forecast.actual_units) == [actual[key] for key in keys]
     error = (forecast.forecast_units - forecast.actual_units).abs().sum()
     baseline_error = (forecast.category_id.map(baseline) - forecast.actual_units).abs().sum()
     assert error < 0.7 * baseline_error

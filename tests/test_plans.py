@@ -33,7 +33,8 @@ def test_month_and_store_filters_reach_the_scan(shop, plan):
 
 
 def test_an_order_lookup_filters_both_tables(shop, plan):
-    assert plan(standard.order_with_lines(shop, 2)).count("EqualTo(order_id,2)") == 2
+    scans = re.findall("FileScan .*", plan(standard.order_with_lines(shop, 2)))
+    assert len(scans) >= 2 and all("EqualTo(order_id,2)" in scan for scan in scans)
 
 
 def test_scans_read_only_the_columns_in_use(shop, plan):
@@ -67,7 +68,8 @@ def test_a_hot_key_is_split_even_between_aggregations_by_that_key(spark, configu
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS x")
+    ids = spark.range(60_000, numPartitions=8)
+    rows = ids.selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS x")
     joined = lookup(rows, rows.groupBy("key").count(), "key").groupBy("key").max("x", "count")
     joined.collect()
     assert "skew=true" in plan(joined)

@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.one_by_one import Shop
-from tests.support.tables import arrow_table, assert_same_rows, read_extract, run_sql, tuples
+from tests.support.tables import arrow_table, assert_same_rows, frame, read_extract, run_sql, tuples
 from tillhouse import Warehouse
+from tillhouse.changes.jobs import replay_feeds
 from tillhouse.functions.money import to_cents
 from tillhouse.plain_sql import plain_sql
 from tillhouse.schema import CHANGE_FEED, LINE_FEED, ORDER_ITEMS, TABLES
@@ -95,7 +96,8 @@ def test_changes_of_one_kind(tables, run_in_two_batches, kind):
     db = run_in_two_batches(partial(jobs.stream_changes, kind=kind), CHANGE_FEED, changes)
     expected = Shop(tables).replay([change for change in changes if change["kind"] == kind])
     assert_same_tables(db, expected)
-    assert_same_rows(db["change_journal"].select("seq", "outcome"), expected.change_outcomes.items())
+    outcomes = db["change_journal"].select("seq", "outcome")
+    assert_same_rows(outcomes, expected.change_outcomes.items())
 
 
 def test_mixed_order_changes(tables, run_in_two_batches):
@@ -104,6 +106,42 @@ def test_mixed_order_changes(tables, run_in_two_batches):
     assert_same_tables(db, Shop(tables).replay(changes), ["customers", "orders"])
 
 
+def test_the_faster_of_two_feeds_waits_for_the_other(
+    spark, tables, warehouse, run_with_a_stop, tmp_path
+):
+    all_changes, all_lines = tables[CHANGE_FEED.name], tables[LINE_FEED.name]
+    changes, lines = (Landing(spark, tmp_path, feed) for feed in (CHANGE_FEED, LINE_FEED))
+
+    db = run_with_a_stop(
+        partial(jobs.stream_all_changes, changes.stream, lines.stream),
+        partial(lines.deliver, all_lines),
+        partial(changes.deliver, all_changes[:250]),
+    )
+    reached = max(change["seq"] for change in all_changes[:250])
+    waiting = {(line["seq"],) for line in all_lines if line["seq"] > reached}
+    assert_same_rows(db["waiting_requests"].select("seq"), waiting)
+
+    no_lines = frame(spark, LINE_FEED, [])
+    db = replay_feeds(warehouse, frame(spark, CHANGE_FEED, all_changes), no_lines)
+    assert db["waiting_requests"].isEmpty()
+    assert_same_tables(db, Shop(tables).replay(all_changes, all_lines))
+
+
+def test_a_stream_compacts_its_tables(spark, tables, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_AFTER_EDITS", 2)
+    landing = Landing(spark, tmp_path, CHANGE_FEED)
+    for seq in range(3):
+        landing.deliver([{"seq": seq, "kind": "insert_order"}])
+    file_by_file = jobs.read_feed(spark, landing.folder, CHANGE_FEED, files_per_batch=1)
+
+    writer = jobs.stream_new_orders(file_by_file, warehouse)
+    jobs.run(writer, tmp_path / "checkpoint").awaitTermination()
+
+    db = warehouse.snapshot()
+    assert_same_rows(db["arrived_orders"].select("seq"), [(0,), (1,), (2,)])
+    assert len(db.manifest.tables["arrived_orders"].edits) == 1
+
+
 def test_new_orders_in_reverse(tables, awkward_data, run_in_two_batches):
     db = run_in_two_batches(jobs.stream_new_orders, CHANGE_FEED, tables[CHANGE_FEED.name][::-1])
     expected = run_sql(awkward_data, plain_sql(queries.stream_new_orders))

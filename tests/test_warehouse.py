@@ -72,7 +72,8 @@ def test_building_replaces_an_earlier_database(spark, shop_data, tmp_path, brand
 
 
 def test_date_text_that_does_not_parse_is_reported(spark, shop_data, tmp_path):
-    db = jobs.store_orders_with_dates(Warehouse(spark, tmp_path), read_table(spark, shop_data, ORDERS))
+    orders = read_table(spark, shop_data, ORDERS)
+    db = jobs.store_orders_with_dates(Warehouse(spark, tmp_path), orders)
     assert rows_of(db[jobs.UNPARSED_DATES]) == [(4, "shipped_date", "0000-00-00")]
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import string
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.database import Database
@@ -60,7 +60,7 @@ def rfm_scores(db: Database, as_of: date) -> DataFrame:
         .take(len(merits) * SCORE_LEVELS)
     )
 
-    def score(measure: str):
+    def score(measure: str) -> Column:
         reached = (
             F.when(merits[measure] >= threshold.merit, threshold.score)
             for threshold in thresholds
@@ -104,7 +104,8 @@ def duplicate_groups(db: Database) -> DataFrame:
     phone = F.regexp_replace("phone", "[^0-9]", "")
     # An e-mail key holds an at sign and a phone key cannot, so the two kinds never collide.
     keys = F.array(
-        F.when(F.col("email").contains("@"), email), F.when(F.length(phone) >= MIN_PHONE_DIGITS, phone)
+        F.when(F.col("email").contains("@"), email),
+        F.when(F.length(phone) >= MIN_PHONE_DIGITS, phone),
     )
     contacts = db.customers.select("customer_id", F.explode(keys).alias("key")).dropna()
     shared = (

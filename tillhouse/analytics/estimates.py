@@ -1,5 +1,4 @@
-"""Estimates from mergeable sketches, which shuffle kilobytes per group where exact answers would
-shuffle its rows."""
+"""Estimates from mergeable sketches, which shuffle kilobytes per group instead of its rows."""
 
 from __future__ import annotations
 
@@ -45,9 +44,9 @@ def distinct_buyers(db: Database) -> DataFrame:
 
 def order_value_percentiles(db: Database) -> DataFrame:
     """The median and upper percentiles of order totals per store; a null store stands for all."""
-    totals = orders_with_amount(db).select("store_id", to_cents("amount").cast("double").alias("total"))
+    totals = orders_with_amount(db).withColumn("total", to_cents("amount").cast("double"))
     estimates = F.percentile_approx("total", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
-    stores = totals.dropna().rollup("store_id")
+    stores = totals.dropna(subset="total").rollup("store_id")
     return stores.agg(F.count("*").alias("order_count"), estimates.alias("estimates")).select(
         "store_id",
         "order_count",
@@ -68,7 +67,8 @@ def frequent_products(db: Database, min_share: float = 0.005) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(product_id, {FREQUENT_ITEM_COUNTERS})").alias("sketch"),
         F.count("*").alias("lines"),
     )
-    merged = sketches.agg(
+    # Grouping by a constant gives no row for no input; Spark cannot combine zero sketches.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {FREQUENT_ITEM_COUNTERS})").alias("sketch"),
         F.sum("lines").alias("total_lines"),
     )

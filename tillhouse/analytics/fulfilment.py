@@ -55,9 +55,9 @@ def open_order_backlog(db: Database, first_month: date, last_month: date) -> Dat
     )
     first = F.greatest(month_number("order_date"), month_number(F.lit(first_month)))
     last = F.least(month_number("shipped_date") - 1, month_number(F.lit(last_month)))
-    open_months = tracked.withColumn("month", F.explode(F.when(first <= last, F.sequence(first, last))))
     return (
-        open_months.withColumn("month_end", F.last_day(month_from_number(F.col("month"))))
+        tracked.withColumn("month", F.explode(F.when(first <= last, F.sequence(first, last))))
+        .withColumn("month_end", F.last_day(month_from_number(F.col("month"))))
         .groupBy("store_id", "month_end")
         .agg(
             F.count("*").alias("open_orders"),

@@ -7,3 +7,4 @@ SELECT CASE grouping(order_year, category_id, brand_id)
 FROM (SELECT *, year(order_date)::INT AS order_year FROM sales) s
 LEFT JOIN products USING (product_id)
 GROUP BY ROLLUP (order_year, category_id, brand_id)
+HAVING count(*) > 0

@@ -11,7 +11,7 @@ from tillhouse.analytics.inventory import recent_lines
 from tillhouse.database import Database
 from tillhouse.operators.edits import Edits, appended, replacing
 from tillhouse.operators.stock import stock_positions, with_store
-from tillhouse.plans.joins import lookup, matching, union_all
+from tillhouse.plans.joins import matching, union_all
 from tillhouse.plans.ordered import OrderedGroups, latest, total
 from tillhouse.plans.scratch import materialize
 from tillhouse.schema import POSITION, STOCK_MOVEMENTS, STOCKS

@@ -37,12 +37,12 @@ def deleted_customers(db: Database) -> DataFrame:
     """Each deleted customer with the orders and lines that went, and the units that came back."""
     requests = of_kind(db[CHANGE_JOURNAL.name], DELETE_CUSTOMER)
     customers = requests.where(F.col(OUTCOME) == DELETED).select("customer_id")
-    orders = db[REMOVED_ORDERS.name].groupBy("customer_id").agg(F.count("*").alias("orders_removed"))
-    returned = F.sum(F.when(F.col("restocked"), F.col("quantity")))
+    rows, returned = F.count("*"), F.sum(F.when(F.col("restocked"), F.col("quantity")))
+    orders = db[REMOVED_ORDERS.name].groupBy("customer_id").agg(rows.alias("orders_removed"))
     lines = (
         db[REMOVED_LINES.name]
         .groupBy("customer_id")
-        .agg(F.count("*").alias("lines_removed"), returned.alias("units_returned"))
+        .agg(rows.alias("lines_removed"), returned.alias("units_returned"))
     )
     counted = customers.join(orders, "customer_id", "left").join(lines, "customer_id", "left")
     return counted.fillna({"orders_removed": 0, "lines_removed": 0, "units_returned": 0})

@@ -15,13 +15,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators import deletes, lifecycle, lines as line_rules, orders, replay, totals
+from tillhouse.operators import deletes, lifecycle, new_lines, orders, replay, totals
 from tillhouse.operators.daily_revenue import daily_revenue_table
 from tillhouse.operators.edits import Edits, appended, conform
-from tillhouse.operators.requests import not_in_journal, of_kind, once_each
+from tillhouse.operators.requests import changes_and_lines, not_in_journal, of_kind, once_each
 from tillhouse.operators.status_history import first_versions, history_edit
 from tillhouse.operators.stock import INSUFFICIENT_STOCK, batch_demand
-from tillhouse.plans.joins import unmatched
+from tillhouse.plans.joins import union_all, unmatched
 from tillhouse.plans.scratch import materialize, scratch_scope
 from tillhouse.schema import (
     CHANGE_FEED,
@@ -36,6 +36,7 @@ from tillhouse.schema import (
     STATUS_HISTORY,
     STATUS_HISTORY_JOURNAL,
     UPDATE_ORDER,
+    WAITING_REQUESTS,
     Table,
 )
 from tillhouse.warehouse import Snapshot, Warehouse
@@ -97,14 +98,14 @@ def apply_order_changes(warehouse: Warehouse, changes: DataFrame) -> Snapshot:
 
 def reserve_stock(warehouse: Warehouse, lines: DataFrame) -> Snapshot:
     """Take the stock for new lines, without adding them to their orders."""
-    return _apply_lines(warehouse, lines, line_rules.reserve_stock)
+    return _apply_lines(warehouse, lines, new_lines.reserve_stock)
 
 
 def insert_order_lines(
     warehouse: Warehouse, lines: DataFrame, whole_orders: bool = False
 ) -> Snapshot:
     """Insert new lines with all their effects, a line at a time or an order at a time."""
-    rule = partial(line_rules.insert_order_lines, whole_orders=whole_orders)
+    rule = partial(new_lines.insert_order_lines, whole_orders=whole_orders)
     return _apply_lines(warehouse, lines, rule)
 
 
@@ -120,7 +121,7 @@ def insert_all_lines_or_none(
     demand = materialize(batch_demand(db, fresh))
     accepted = demand.where(~F.col("fits")).isEmpty()
     if accepted:
-        warehouse.commit(db, line_rules.insert_covered_lines(db, fresh))
+        warehouse.commit(db, new_lines.insert_covered_lines(db, fresh))
     elif raise_on_shortage:
         raise InsufficientStockError(INSUFFICIENT_STOCK)
     stock_after = F.col("stock_before") - (F.col("units") if accepted else 0)
@@ -131,21 +132,34 @@ def insert_all_lines_or_none(
 def add_sold_lines(
     warehouse: Warehouse,
     lines: DataFrame,
-    refreshes: Sequence[line_rules.Refresh] = line_rules.TOTALS_AND_POINTS,
+    refreshes: Sequence[new_lines.Refresh] = new_lines.TOTALS_AND_POINTS,
 ) -> Snapshot:
     """Append late lines of past sales without touching stock, and refresh what depends on them."""
-    return _apply_lines(warehouse, lines, partial(line_rules.add_sold_lines, refreshes=refreshes))
+    return _apply_lines(warehouse, lines, partial(new_lines.add_sold_lines, refreshes=refreshes))
 
 
 @scratch_scope()
-def replay_feeds(warehouse: Warehouse, changes: DataFrame, lines: DataFrame) -> Snapshot:
-    """Bring all tables up to date from both feeds, as if each request were applied in turn."""
+def replay_feeds(
+    warehouse: Warehouse, changes: DataFrame, lines: DataFrame, complete: bool = True
+) -> Snapshot:
+    """Bring all tables up to date from both feeds, as if each request were applied in turn.
+
+    Unless the feeds are `complete`, the one that is behind may still bring earlier requests. Those
+    beyond its last `seq` then wait in `waiting_requests` for a later call.
+    """
     db = warehouse.snapshot()
-    changes = new_requests(db, conform(changes, CHANGE_FEED), CHANGE_JOURNAL)
-    lines = new_requests(db, conform(lines, LINE_FEED), LINE_JOURNAL)
-    if changes.isEmpty() and lines.isEmpty():
+    waiting_changes, waiting_lines = changes_and_lines(db[WAITING_REQUESTS.name])
+    changes = conform(changes, CHANGE_FEED).union(waiting_changes)
+    lines = conform(union_all([lines, waiting_lines]), LINE_FEED)
+    feeds = [new_requests(db, changes, CHANGE_JOURNAL), new_requests(db, lines, LINE_JOURNAL)]
+    reached = [feed.agg(F.max("seq")).first()[0] for feed in feeds]
+    if reached == [None, None]:
         return db
-    return warehouse.commit(db, replay.replay(db, changes, lines))
+    if not complete and None in reached:
+        return warehouse.commit(db, {WAITING_REQUESTS.name: union_all(feeds)})
+    due = F.lit(True) if complete else F.col("seq") <= min(reached)
+    edits = replay.replay(db, *(feed.where(due) for feed in feeds))
+    return warehouse.commit(db, edits | {WAITING_REQUESTS.name: union_all(feeds).where(~due)})
 
 
 @scratch_scope()

@@ -65,18 +65,18 @@ def refresh_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the new lines unchecked, and give the old and new total of each order that got one."""
     job = partial(jobs.add_sold_lines, refreshes=[totals.refresh_order_totals])
     db = _try_out(spark, data_dir, job, LINE_FEED)
-    touched = matching(db.orders, db[LINE_JOURNAL.name].where(is_accepted()), "order_id")
-    before = totals.backfill_order_totals(open_extract(spark, data_dir))
+    added = db[LINE_JOURNAL.name].where(is_accepted())
+    before = totals.backfill_order_totals(open_extract(spark, data_dir).with_orders_in(added))
     old = before.select("order_id", F.col("total_amount").alias("old_total"))
-    return with_doubles(old.join(touched.select("order_id", "total_amount"), "order_id"))
+    return with_doubles(old.join(db.orders.select("order_id", "total_amount"), "order_id"))
 
 
 def refresh_loyalty_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the new lines unchecked, and give the old and new points of each buyer."""
     job = partial(jobs.add_sold_lines, refreshes=[totals.refresh_loyalty_points])
     db = _try_out(spark, data_dir, job, LINE_FEED)
-    touched = matching(db.orders, db[LINE_JOURNAL.name].where(is_accepted()), "order_id")
-    buyers = matching(db.customers, touched, "customer_id")
+    touched = db.with_orders_in(db[LINE_JOURNAL.name].where(is_accepted()))
+    buyers = matching(db.customers, touched.orders, "customer_id")
     before = totals.backfill_loyalty_points(open_extract(spark, data_dir))
     old = before.select("customer_id", F.col("loyalty_point").alias("old_points"))
     return old.join(buyers.select("customer_id", "loyalty_point"), "customer_id")
@@ -107,8 +107,9 @@ def delete_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_all_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock before and after both feeds are applied in arrival order."""
-    job = partial(jobs.replay_feeds, lines=read_table(spark, data_dir, LINE_FEED))
-    return effects.stock_before_and_after(_try_out(spark, data_dir, job, CHANGE_FEED))
+    changes, lines = (read_table(spark, data_dir, feed) for feed in (CHANGE_FEED, LINE_FEED))
+    db = jobs.replay_feeds(Warehouse.over_extract(spark, data_dir), changes, lines)
+    return effects.stock_before_and_after(db)
 
 
 def repair_totals_and_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +121,7 @@ def repair_totals_and_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late lines and changed ship dates move the stored revenue of each day."""
-    warehouse = Warehouse.over_extract(spark, data_dir)
+    warehouse = Warehouse.over_extract(spark, data_dir, backfilled=False)
     before = jobs.track_daily_revenue(warehouse)
     jobs.ship_orders(warehouse, read_table(spark, data_dir, CHANGE_FEED))
     after = jobs.add_sold_lines(warehouse, read_table(spark, data_dir, LINE_FEED), refreshes=())
@@ -135,4 +136,5 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def _try_out(
     spark: SparkSession, data_dir: str, job: Callable[[Warehouse, DataFrame], Result], feed: Table
 ) -> Result:
-    return job(Warehouse.over_extract(spark, data_dir), read_table(spark, data_dir, feed))
+    warehouse = Warehouse.over_extract(spark, data_dir, backfilled=False)
+    return job(warehouse, read_table(spark, data_dir, feed))

@@ -10,9 +10,9 @@ from typing import get_type_hints
 
 from tillhouse.changes import jobs as change_jobs
 from tillhouse.loading import jobs as load_jobs
+from tillhouse.plans.scratch import scratch_scope
 from tillhouse.reports.facts import publish_sales_facts, republish_months
 from tillhouse.reports.pack import ReportArguments, write_report_pack
-from tillhouse.plans.scratch import scratch_scope
 from tillhouse.schema import CHANGE_FEED, LINE_FEED, PRODUCTS, STOCKS, TABLES
 from tillhouse.session import build_session
 from tillhouse.sources.csv_files import read_csv_export, read_csv_files, stream_csv_files
@@ -53,6 +53,12 @@ def merge(warehouse: Warehouse, table: str, path: str) -> None:
     MERGES[table](warehouse, read_csv_files(warehouse.spark, path, TABLES[table]))
 
 
+def backfill(warehouse: Warehouse) -> None:
+    """Fill all order totals and loyalty points, which an import leaves at 0."""
+    load_jobs.backfill_order_totals(warehouse)
+    load_jobs.backfill_loyalty_points(warehouse)
+
+
 def replay(warehouse: Warehouse, changes: str, lines: str) -> None:
     """Apply the Parquet feeds of order changes and new lines in arrival order."""
     feeds = ((CHANGE_FEED, changes), (LINE_FEED, lines))
@@ -68,7 +74,21 @@ def stream(warehouse: Warehouse, job: str, feed: str, checkpoint: str, every: st
     stream_jobs.run(writer, checkpoint, every).awaitTermination()
 
 
-def watch(warehouse: Warehouse, table: str, folder: str, checkpoint: str, every: str | None) -> None:
+def stream_both(
+    warehouse: Warehouse, changes: str, lines: str, checkpoint: str, every: str | None
+) -> None:
+    """Apply the feeds of order changes and new lines together as their files arrive."""
+    writer = stream_jobs.stream_all_changes(
+        stream_jobs.read_feed(warehouse.spark, changes, CHANGE_FEED),
+        stream_jobs.read_feed(warehouse.spark, lines, LINE_FEED),
+        warehouse,
+    )
+    stream_jobs.run(writer, checkpoint, every).awaitTermination()
+
+
+def watch(
+    warehouse: Warehouse, table: str, folder: str, checkpoint: str, every: str | None
+) -> None:
     """Append CSV files to a table as they land in a folder."""
     text = stream_csv_files(warehouse.spark, folder, TABLES[table])
     writer = stream_jobs.stream_csv_import(text, warehouse, TABLES[table])
@@ -127,27 +147,34 @@ def _parser() -> argparse.ArgumentParser:
         arguments.set_defaults(command=command)
         arguments.add_argument("warehouse", help="the warehouse folder")
         for positional, detail in positionals.items():
-            arguments.add_argument(positional, **{"help" if isinstance(detail, str) else "choices": detail})
+            if isinstance(detail, str):
+                arguments.add_argument(positional, help=detail)
+            else:
+                arguments.add_argument(positional, choices=detail)
         return arguments
 
     csv_path = "a CSV file, or a folder of them"
     checkpoint = "the folder in which the stream keeps its progress"
+    feeds = {"changes": "the feed of order changes", "lines": "the feed of new order lines"}
     add(build, extract="a folder with a Parquet file per table")
     add(import_all, folder="a folder with TABLE.csv or a TABLE folder per table")
     add(import_table, table=TABLES, path=csv_path).add_argument("--append", action="store_true")
     add(merge, table=MERGES, path=csv_path)
-    add(replay, changes="the feed of order changes", lines="the feed of new order lines")
+    add(backfill)
+    add(replay, **feeds)
     for streaming in (
         add(stream, job=STREAMS, feed="the folder of the feed", checkpoint=checkpoint),
+        add(stream_both, **feeds, checkpoint=checkpoint),
         add(watch, table=TABLES, folder="the landing folder", checkpoint=checkpoint),
     ):
-        streaming.add_argument("--every", help="such as '5 minutes'; by default stop when caught up")
+        streaming.add_argument("--every", help="such as '5 minutes'; else stop when caught up")
     add(repair)
     reporting = add(report, output="the folder for the results")
     for name, kind in get_type_hints(ReportArguments).items():
         parse = date.fromisoformat if kind is date else kind
         reporting.add_argument(f"--{name.replace('_', '-')}", type=parse, required=True)
-    add(facts, output="the folder of the table").add_argument("--months", nargs="+", metavar="YYYY-MM")
+    publishing = add(facts, output="the folder of the table")
+    publishing.add_argument("--months", nargs="+", metavar="YYYY-MM")
     add(sql, statement="the query").add_argument("--rows", type=int, default=20)
     add(compact).add_argument("--min-edits", type=int, default=1)
     return parser

@@ -8,7 +8,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 
 from tillhouse.operators.edits import EDIT, Edits, apply_edits, conform, is_edit
-from tillhouse.plans.joins import lookup
+from tillhouse.plans.joins import lookup, matching
 from tillhouse.schema import DECLARED, TABLES
 
 
@@ -55,6 +55,13 @@ class Database:
         lines = lookup(self.order_items, orders.select("order_id"), "order_id", "left_semi")
         return self.with_tables(orders=orders, order_items=lines)
 
+    def with_orders_in(self, rows: DataFrame) -> Database:
+        """This database narrowed to the orders and lines whose `order_id` occurs in `rows`."""
+        return self.with_tables(
+            orders=matching(self.orders, rows, "order_id"),
+            order_items=matching(self.order_items, rows, "order_id"),
+        )
+
     def with_edits(self, edits: Edits) -> Database:
         """This database as it would be after a rule's edits. Nothing is written."""
 

@@ -27,41 +27,38 @@ def without_carriage_return(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, still quoted; null if a quote is stray or unclosed."""
+    """The unquoted fields of a line; null if a quote is stray or unclosed."""
     terminated = F.concat(line, F.lit(","))
+    quoted_fields = F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),"))
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        terminated.rlike(rf"\A(?:(?:{_FIELD}),)*+\z"),
-        F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),")),
+        terminated.rlike(rf"\A(?:(?:{_FIELD}),)*+\z"), F.transform(quoted_fields, _unquoted)
     )
 
 
-def field_text(field: Column) -> Column:
-    """The text of one field from `split_fields`: unquoted, and null if it spells no value."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    missing = field.isin(*NULL_SPELLINGS, *(f'"{text}"' for text in NULL_SPELLINGS))
-    return F.when(missing, None).when(field.startswith('"'), inner).otherwise(field)
+def text_or_null(field: Column) -> Column:
+    """A field's text, or null if it spells a missing value."""
+    return F.when(~field.isin(*NULL_SPELLINGS), field)
 
 
 def typed_value(text: Column, field: Field) -> Column:
-    """Text as a value of the field's type; null if it is not one."""
+    """Text as a value of the field; null if it is too long, or no number or date of its type."""
     if field.type == "string":
-        return text
+        return F.when(F.length(text) <= field.length, text)
     if field.type == "date":
         return parse_date(text)
     pattern = _DECIMAL if field.type.startswith("decimal") else _INTEGER
     return F.when(text.rlike(pattern), text.try_cast(field.source_type))
 
 
-def does_not_fit(text: Column, field: Field) -> Column:
-    """Whether text is too long for the field, or no number of its type. Null fits everything."""
-    if field.length:
-        return text.isNotNull() & (F.length(text) > field.length)
-    return text.isNotNull() & typed_value(text, field).isNull()
+def broken_domain_rule(text: Column, value: Column, field: Field) -> Column:
+    """Why text has no `typed_value`: `length`, `type` or `date`. Null if it has one or is null."""
+    if field.type == "date":
+        rule = F.when(F.length(text) > field.length, "length").otherwise("date")
+    else:
+        rule = "length" if field.length else "type"
+    return F.when(text.isNotNull() & value.isNull(), rule)
 
 
-def broken_domain_rule(text: Column, field: Field) -> Column:
-    """`length`, `type` or `date` for text that gives no value of the field; otherwise null."""
-    rule = F.when(does_not_fit(text, field), "length" if field.length else "type")
-    if field.type == "date":
-        return rule.when(text.isNotNull() & parse_date(text).isNull(), "date")
-    return rule
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)

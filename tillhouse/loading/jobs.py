@@ -7,6 +7,7 @@ to the `quarantine` table with their file, line, raw text and reason.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from functools import partial
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
@@ -14,11 +15,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.database import Database
 from tillhouse.loading.merges import UNCHANGED, catalogue_changes, stock_count_differences
-from tillhouse.loading.records import ORIGIN, arrival, parse_records
+from tillhouse.loading.records import ORIGIN, arrival, parse_records, split_records, typed_records
 from tillhouse.operators import totals
 from tillhouse.operators.constraints import (
     OUTCOME,
-    check_domains,
     not_refused,
     refuse_later_duplicates,
     refuse_missing_parent,
@@ -27,10 +27,10 @@ from tillhouse.operators.edits import Edits, appended, deleted, replacing
 from tillhouse.plans.graphs import nodes_with_unbroken_chain
 from tillhouse.plans.joins import union_all, unmatched
 from tillhouse.plans.scratch import concurrently, materialize, scratch_scope
+from tillhouse.quality.stored_tables import unparsed_dates
 from tillhouse.schema import (
     CUSTOMERS,
     IMPORTED_FILES,
-    ORDER_DATES,
     ORDERS,
     PRODUCTS,
     QUARANTINE,
@@ -55,12 +55,7 @@ def build_database(warehouse: Warehouse, extract: str) -> Snapshot:
 
 def store_orders_with_dates(warehouse: Warehouse, orders: DataFrame) -> Snapshot:
     """Store orders whose dates are text with real dates, and report the text that is no date."""
-    texts = orders.select("order_id", *(F.col(name).cast("string") for name in ORDER_DATES))
-    raw_value = F.coalesce(*(F.when(F.col("column_name") == n, F.col(n)) for n in ORDER_DATES))
-    unparsed = check_domains(texts, ORDERS).select(
-        "order_id", "column_name", raw_value.alias("raw_value")
-    )
-    tables = {ORDERS.name: normalize_dates(orders), UNPARSED_DATES: unparsed}
+    tables = {ORDERS.name: normalize_dates(orders), UNPARSED_DATES: unparsed_dates(orders)}
     return warehouse.commit(warehouse.snapshot(), tables)
 
 
@@ -82,17 +77,16 @@ def import_database(warehouse: Warehouse, lines: DataFrame) -> Snapshot:
 
     A record is refused if its parent was, also along a chain of managers of any length.
     """
-    screened: dict[str, DataFrame] = {}
+    records = split_records(lines)
+    judged: dict[str, DataFrame] = {}
     for names in _parents_first():
-        done = concurrently(warehouse.spark, lambda n: _screen(lines, TABLES[n], screened), names)
-        screened.update(zip(names, done))
-    judged = {
-        name: refuse_later_duplicates(records, key, arrival()) if key else records
-        for name, records in screened.items()
-        for key in [TABLES[name].primary_key]
-    }
+        screen = partial(_screen, records, judged)
+        judged.update(zip(names, concurrently(warehouse.spark, screen, map(TABLES.get, names))))
+    for name, table in TABLES.items():
+        if table.unique:
+            judged[name] = refuse_later_duplicates(judged[name], table.primary_key, arrival())
     return warehouse.reset(
-        {name: records.where(not_refused()) for name, records in judged.items()}
+        {name: rows.where(not_refused()) for name, rows in judged.items()}
         | {QUARANTINE.name: union_all(map(_refused, judged.values()))}
         | {IMPORTED_FILES.name: _files(lines)}
     )
@@ -151,9 +145,9 @@ def _parents_first() -> Iterator[tuple[str, ...]]:
         order.done(*names)
 
 
-def _screen(lines: DataFrame, table: Table, screened: Mapping[str, DataFrame]) -> DataFrame:
+def _screen(all_records: DataFrame, screened: Mapping[str, DataFrame], table: Table) -> DataFrame:
     """A table's records with all refusals but repeated keys, given those of its parent tables."""
-    records = parse_records(lines, table)
+    records = typed_records(all_records, table)
     own_parents = [field for field in table.foreign_keys if field.parent == table.name]
     for field in table.foreign_keys:
         if field not in own_parents:

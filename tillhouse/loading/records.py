@@ -7,22 +7,23 @@ number of fields is wrong, or its file has no header that names exactly the tabl
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.conditions import any_of, is_true
+from tillhouse.functions.conditions import any_of
 from tillhouse.functions.csv_fields import (
-    does_not_fit,
-    field_text,
+    broken_domain_rule,
     split_fields,
+    text_or_null,
     typed_value,
     without_carriage_return,
 )
 from tillhouse.operators.constraints import OUTCOME, refuse_missing_values
 from tillhouse.plans.joins import lookup
+from tillhouse.plans.scratch import materialize
 from tillhouse.schema import TABLES, Table
 
 MALFORMED = "malformed"
@@ -37,76 +38,65 @@ def arrival() -> Column:
     return F.struct("file_id", "line_no")
 
 
-def parse_records(lines: DataFrame, table: Table) -> DataFrame:
-    """The records of one table with typed columns, their origin and their raw `line_text`.
+def split_records(lines: DataFrame, table_names: Collection[str] = tuple(TABLES)) -> DataFrame:
+    """The records of some tables with their file's `header` and their `fields`, null if malformed.
 
-    `outcome` is `malformed`, `bad_value` or `missing_value`, and null for a sound record.
+    The headers are written out first. Spark then knows their size and, unless there are millions
+    of files, brings them to the records instead of shuffling all the text.
     """
-    records = _split_records(lines, {table.name: table.source_columns})
-    texts = records.select(
-        *ORIGIN,
-        "line_text",
-        "well_formed",
-        *(
-            _text_at(F.col("bindings")[index]["place"]).alias(name)
-            for index, name in enumerate(table.source_columns)
-        ),
+    split = (
+        lines.where(F.col("table_name").isin(*table_names) & ~F.col("line_text").isin("", "\r"))
+        .withColumn("text", without_carriage_return(F.col("line_text")))
+        .withColumn("fields", split_fields(F.col("text")))
     )
-    unfit = any_of(does_not_fit(F.col(field.name), field) for field in table.source_fields)
-    typed = texts.select(
-        *ORIGIN,
-        "line_text",
-        F.when(~F.col("well_formed"), MALFORMED).when(unfit, BAD_VALUE).alias(OUTCOME),
-        *(typed_value(F.col(field.name), field).alias(field.name) for field in table.source_fields),
+    declared = _per_table({name: sorted(TABLES[name].source_columns) for name in table_names})
+    headers = split.where((F.col("line_no") == 1) & (F.sort_array("fields") == declared))
+    headers = materialize(headers.select("table_name", "file_id", F.col("fields").alias("header")))
+    records = lookup(split.where("line_no != 1"), headers, ["table_name", "file_id"])
+    fields = F.when(F.array_size("fields") == F.array_size("header"), F.col("fields"))
+    return records.select(*ORIGIN, "line_text", "header", fields.alias("fields"))
+
+
+def typed_records(records: DataFrame, table: Table) -> DataFrame:
+    """One table's `split_records` with typed columns, their origin and their raw `line_text`.
+
+    `outcome` is `malformed`, `bad_value` or `missing_value`, and null for a sound record.
+    """
+    texts = {field: F.col(f"_text_{field.name}") for field in table.source_fields}
+    rules = (broken_domain_rule(text, F.col(field.name), field) for field, text in texts.items())
+    # Text that fits a date column but names no day loads as null.
+    unfit = any_of(rule != "date" for rule in rules)
+    outcome = F.when(F.col("fields").isNull(), MALFORMED).when(unfit, BAD_VALUE)
+    typed = (
+        records.where(F.col("table_name") == table.name)
+        .withColumns({f"_text_{name}": _text_of(F.lit(name)) for name in table.source_columns})
+        .withColumns({field.name: typed_value(text, field) for field, text in texts.items()})
+        .select(*ORIGIN, "line_text", outcome.alias(OUTCOME), *table.source_columns)
     )
     return refuse_missing_values(typed, table)
 
 
+def parse_records(lines: DataFrame, table: Table) -> DataFrame:
+    """The `typed_records` of one table, straight from the lines."""
+    return typed_records(split_records(lines, [table.name]), table)
+
+
 def field_values(lines: DataFrame, columns: Mapping[str, Sequence[str]]) -> DataFrame:
     """One row per well-formed record and wanted column: its origin, `column_name` and `raw_value`.
 
     `columns` names the wanted columns of each table. All tables are read in one pass.
     """
-    records = _split_records(lines, columns)
-    cells = records.select(*ORIGIN, "fields", F.inline(F.when(F.col("well_formed"), F.col("bindings"))))
-    return cells.select(*ORIGIN, "column_name", _text_at(F.col("place")).alias("raw_value"))
-
-
-def _split_records(lines: DataFrame, columns: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Records with their `fields`, and `bindings` from each wanted column to its place in them."""
-    text = without_carriage_return(F.col("line_text"))
-    split = (
-        lines.where(F.col("table_name").isin(*columns) & ~F.col("line_text").isin("", "\r"))
-        .withColumn("text", text)
-        .withColumn("fields", split_fields(F.col("text")))
-    )
-    names, declared = F.col("names"), F.col("declared")
-    headers = split.where("line_no = 1").withColumns(
-        {
-            "names": F.transform("fields", field_text),
-            "declared": _per_table({name: TABLES[name].source_columns for name in columns}),
-        }
-    )
-
-    def binding(name: Column) -> Column:
-        place = F.array_position(names, name).cast("int")
-        return F.struct(name.alias("column_name"), place.alias("place"))
-
-    valid_headers = headers.where(F.sort_array(names) == F.sort_array(declared)).select(
-        "table_name",
-        "file_id",
-        F.array_size(names).alias("width"),
-        F.transform(_per_table(columns), binding).alias("bindings"),
-    )
-    records = lookup(split.where("line_no != 1"), valid_headers, ["table_name", "file_id"])
-    return records.withColumn("well_formed", is_true(F.array_size("fields") == F.col("width")))
+    wanted = F.explode(F.when(F.col("fields").isNotNull(), _per_table(columns)))
+    cells = split_records(lines, columns).withColumn("column_name", wanted)
+    return cells.select(*ORIGIN, "column_name", _text_of(F.col("column_name")).alias("raw_value"))
 
 
-def _text_at(place: Column) -> Column:
-    return field_text(F.try_element_at("fields", place))
+def _text_of(column_name: Column) -> Column:
+    place = F.array_position("header", column_name).cast("int")
+    return text_or_null(F.get("fields", place - 1))
 
 
 def _per_table(columns: Mapping[str, Sequence[str]]) -> Column:
     """The list of column names that belongs to a row's `table_name`."""
-    entries = chain.from_iterable((name, ",".join(names)) for name, names in columns.items())
-    return F.split(F.try_element_at(F.create_map(*map(F.lit, entries)), "table_name"), ",")
+    entries = ((F.lit(name), F.lit(list(names))) for name, names in columns.items())
+    return F.try_element_at(F.create_map(*chain.from_iterable(entries)), "table_name")

@@ -52,7 +52,8 @@ class LateShipmentModel:
 
     def save(self, folder: VersionedFolder) -> None:
         coefficients = self.regression.to_table(folder.spark)
-        folder.commit(folder.latest(), {COEFFICIENTS: coefficients, STORE_EFFECTS: self.store_effects})
+        tables = {COEFFICIENTS: coefficients, STORE_EFFECTS: self.store_effects}
+        folder.commit(folder.latest(), tables)
 
     def score(self, orders: DataFrame) -> DataFrame:
         """Add `late_probability`; null without an order date. An unseen store counts as average."""

@@ -7,7 +7,7 @@ model is a table with a row per word, so the vocabulary can be of any size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.plans.joins import lookup
@@ -40,9 +40,10 @@ def suggest_categories(products: DataFrame, examples: DataFrame) -> DataFrame:
 
 def _words(products: DataFrame) -> DataFrame:
     words = F.regexp_extract_all(F.lower(F.upper("product_name")), F.lit(r"[\p{L}\p{N}]+"), 0)
-    return products.select("product_id", "category_id", F.explode(F.array_distinct(words)).alias("word"))
+    word = F.explode(F.array_distinct(words)).alias("word")
+    return products.select("product_id", "category_id", word)
 
 
-def _heaviest():
+def _heaviest() -> Column:
     """The category of the row with the highest `weight`; on a tie the lower id."""
     return F.min(F.struct(-F.col("weight"), "category_id"))["category_id"].alias("category_id")

@@ -18,6 +18,7 @@ from tillhouse.database import Database
 from tillhouse.plans.joins import lookup, union_all
 from tillhouse.plans.ordered import OrderedGroups, top_per_group, total
 from tillhouse.plans.scratch import materialize
+from tillhouse.schema import POSITION
 
 PAGE_SIZE = 32
 
@@ -26,10 +27,8 @@ def recommend_products(db: Database, cutoff: date, picks: int = 10) -> DataFrame
     """Up to `picks` products per customer, best first, from the purchases before `cutoff`."""
     purchases = materialize(_purchases(db, cutoff))
     # The list of the whole chain has a null store.
-    buyers = materialize(
-        purchases.groupingSets([["store_id", "product_id"], ["product_id"]], "store_id", "product_id")
-        .agg(F.count("*").alias("buyers"))
-    )
+    lists = purchases.groupingSets([list(POSITION), ["product_id"]], *POSITION)
+    buyers = materialize(lists.agg(F.count("*").alias("buyers")))
     wanted_pages = _lists_to_read(purchases, buyers, picks).withColumn(
         "page", F.explode(F.sequence(F.lit(0), F.expr(f"(depth - 1) div {PAGE_SIZE}")))
     )
@@ -44,8 +43,13 @@ def recommend_products(db: Database, cutoff: date, picks: int = 10) -> DataFrame
         offered.withColumn("place", F.col("place") + behind),
         purchases.withColumn("place", F.lit(-1)),
     ]
-    places = union_all(parts).groupBy("customer_id", "product_id").agg(F.min("place").alias("place"))
-    ranked = top_per_group(places.where("place >= 0"), ["customer_id"], ["place"], picks, "pick_rank")
+    candidates = (
+        union_all(parts)
+        .groupBy("customer_id", "product_id")
+        .agg(F.min("place").alias("place"))
+        .where("place >= 0")
+    )
+    ranked = top_per_group(candidates, ["customer_id"], ["place"], picks, "pick_rank")
     return ranked.select("customer_id", "pick_rank", "product_id")
 
 

@@ -60,5 +60,6 @@ def order_habits(db: Database, cutoff: date) -> DataFrame:
 
 
 def _features() -> Features:
-    counts = ("days_since_last", "days_since_first", "orders", "orders_last_half_year", "orders_last_year")
-    return {f"log_{name}": F.log1p(name) for name in counts}
+    spans = ("days_since_last", "days_since_first")
+    counts = ("orders", "orders_last_half_year", "orders_last_year")
+    return {f"log_{name}": F.log1p(name) for name in (*spans, *counts)}

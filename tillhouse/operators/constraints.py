@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.database import Database
 from tillhouse.functions.conditions import any_of
-from tillhouse.functions.csv_fields import broken_domain_rule
-from tillhouse.plans.joins import lookup, matching, union_all
+from tillhouse.functions.csv_fields import broken_domain_rule, typed_value
+from tillhouse.plans.joins import lookup, union_all
 from tillhouse.schema import TABLES, Field, Table
 
 OUTCOME = "outcome"
@@ -33,11 +33,8 @@ def check_not_null(rows: DataFrame, table: Table) -> DataFrame:
 
 def check_domains(raw: DataFrame, table: Table) -> DataFrame:
     """Rows with a value that is too long, no number of its type or no date, per `column_name`."""
-    rules = {
-        field.name: broken_domain_rule(F.col(field.name).cast("string"), field)
-        for field in table.source_fields
-        if field.name in raw.columns
-    }
+    texts = {f: F.col(f.name).cast("string") for f in table.source_fields if f.name in raw.columns}
+    rules = {f.name: broken_domain_rule(text, typed_value(text, f), f) for f, text in texts.items()}
     return _violations(raw, rules)
 
 
@@ -85,20 +82,23 @@ def check_delete_restrict(db: Database, table: Table, keys: DataFrame) -> DataFr
     if key is None:
         raise ValueError(f"{table.name} has no primary key")
     requested = keys.select(key).dropna().distinct()
-    children = [
-        db[child.name].select(F.col(field.name).alias(key), F.lit(True).alias("child"))
+    stored = db[table.name].select(key, F.lit(False).alias("is_child"))
+    children = (
+        db[child.name].select(F.col(field.name).alias(key), F.lit(True).alias("is_child"))
         for child in TABLES.values()
         for field in child.foreign_keys
         if field.parent == table.name
-    ]
-    stored = db[table.name].select(key, F.lit(False).alias("child"))
-    found = matching(union_all([stored, *children]), requested, key)
-    child_rows = F.count_if("child")
-    verdict = F.when(F.count_if(~F.col("child")) == 0, "not_found").when(child_rows > 0, "blocked")
-    return (
-        union_all([found, requested])
-        .groupBy(key)
-        .agg(child_rows.alias("child_rows"), verdict.otherwise("allowed").alias("verdict"))
+    )
+    # Counting comes before the join, so a key with a billion children is one row in it.
+    uses = union_all([stored, *children]).groupBy(key)
+    counts = uses.agg(F.count_if("is_child").alias("children"), F.min("is_child").alias("absent"))
+    verdict = (
+        F.when(F.coalesce("absent", F.lit(True)), "not_found")
+        .when(F.col("children") > 0, "blocked")
+        .otherwise("allowed")
+    )
+    return requested.join(counts, key, "left").select(
+        key, F.coalesce("children", F.lit(0)).alias("child_rows"), verdict.alias("verdict")
     )
 
 

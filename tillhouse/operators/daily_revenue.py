@@ -28,8 +28,7 @@ def daily_revenue_table(db: Database) -> DataFrame:
 
 def daily_revenue_edit(db: Database, edits: Edits) -> DataFrame:
     """The edit that brings the table in line with edits of `db`'s orders and lines."""
-    touched = union_all(edit.select("order_id") for edit in edits.values())
-    before = Database(lambda name: matching(db[name], touched, "order_id"))
+    before = db.with_orders_in(union_all(edit.select("order_id") for edit in edits.values()))
     moves = _shipped_lines(before.with_edits(edits), sign=1).union(_shipped_lines(before, sign=-1))
     differences = _summed_per_day(moves).where(any_of(F.col(name) != 0 for name in _ADDITIVE))
     affected = matching(db[DAILY_REVENUE.name], differences, "shipped_date")

@@ -51,7 +51,8 @@ def delete_order_lines(db: Database, requests: DataFrame) -> Edits:
     columns = ORDER_ITEMS.columns
     removed = materialize(matching(db.order_items, requests, columns))
     kept = unmatched(db.order_items, removed, columns)
-    return {CHANGE_JOURNAL.name: _journal(requests, removed, columns)} | _remove_lines(db, kept, removed)
+    journal = {CHANGE_JOURNAL.name: _journal(requests, removed, columns)}
+    return journal | _remove_lines(db, kept, removed)
 
 
 def delete_order_lines_where(db: Database, condition: Column) -> Edits:
@@ -91,9 +92,10 @@ def _return_units(db: Database, lines: DataFrame, restock: bool) -> Edits:
     if not restock:
         return {REMOVED_LINES.name: appended(lines.withColumn("restocked", F.lit(False)))}
     lines = materialize(lines)
-    touched = db.with_tables(stocks=matching(db.stocks, lines, POSITION))
-    logged = {REMOVED_LINES.name: appended(with_restocked(touched, lines))}
-    return logged | move_stock(db, lines, F.col("quantity"))
+    db = db.with_tables(stocks=materialize(matching(db.stocks, lines, POSITION)))
+    lines = with_restocked(db, lines)
+    returns = move_stock(db, lines.where("restocked"), F.col("quantity"))
+    return {REMOVED_LINES.name: appended(lines)} | returns
 
 
 def _journal(requests: DataFrame, removed: DataFrame, keys: Keys) -> DataFrame:

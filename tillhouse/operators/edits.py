@@ -12,8 +12,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.conditions import is_true
 from tillhouse.functions.dates import parse_date
-from tillhouse.plans.joins import Keys, lookup, unmatched
+from tillhouse.plans.joins import unmatched
 from tillhouse.schema import Field, Table
 
 EDIT = "_edit"
@@ -103,7 +104,9 @@ def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column
     )
 
 
-def update_from(rows: DataFrame, source: DataFrame, keys: Keys, columns: Sequence[str]) -> DataFrame:
+def update_from(
+    rows: DataFrame, source: DataFrame, key: str | list[str], columns: Sequence[str]
+) -> DataFrame:
     """Assign columns from `source`, which has one row per key.
 
     A matched null overwrites the old value; rows without a match keep theirs.
@@ -111,25 +114,11 @@ def update_from(rows: DataFrame, source: DataFrame, keys: Keys, columns: Sequenc
     packed = source.withColumn("_new", F.struct(*columns)).drop(*columns)
     new = F.col("_new")
     updated = update_where(
-        rows.join(packed, keys, "left"), new.isNotNull(), {name: new[name] for name in columns}
+        rows.join(packed, key, "left"), new.isNotNull(), {name: new[name] for name in columns}
     )
     return updated.select(*rows.columns)
 
 
 def delete_where(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
     """The kept and the deleted rows. A row for which the condition is null is kept."""
-    return rows.where(~F.coalesce(condition, F.lit(False))), rows.where(condition)
-
-
-def merge_edits(edits: DataFrame, key: Sequence[str], version: str) -> DataFrame:
-    """One edit with the effect of several, which the `version` column puts in order."""
-    if not key:
-        return edits
-    last_removal = (
-        edits.where(F.col(EDIT) != APPEND).groupBy(*key).agg(F.max(version).alias("_removed_at"))
-    )
-    return (
-        lookup(edits, last_removal, key, match_nulls=True)
-        .where(F.col("_removed_at").isNull() | (F.col(version) >= F.col("_removed_at")))
-        .drop("_removed_at")
-    )
+    return rows.where(~is_true(condition)), rows.where(condition)

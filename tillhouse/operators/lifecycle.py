@@ -19,7 +19,7 @@ from tillhouse.operators.edits import Edits, appended, conform, deleted, replaci
 from tillhouse.operators.orders import DELETED, INSERTED, NOT_FOUND, UPDATED, screen_new_orders
 from tillhouse.operators.requests import of_kind
 from tillhouse.operators.shipping import STATE, final_states, state
-from tillhouse.plans.joins import lookup, matching, union_all
+from tillhouse.plans.joins import lookup, union_all
 from tillhouse.plans.ordered import with_last_before, with_next_after
 from tillhouse.plans.scratch import materialize
 from tillhouse.schema import (
@@ -61,14 +61,12 @@ def apply_order_changes(db: Database, changes: DataFrame) -> Edits:
 
 def trace_orders(db: Database, changes: DataFrame, also: DataFrame | None = None) -> OrderHistory:
     """Work out the lives of the orders that the changes touch, and of those named in `also`."""
-    requests = of_kind(changes, DELETE_CUSTOMER).groupBy("customer_id").agg(F.min("seq").alias("gone_at"))
-    gone = db.customers.select("customer_id").join(requests, "customer_id")
+    gone = materialize(_gone_customers(db, changes))
     inserts = materialize(screen_new_orders(db, of_kind(changes, INSERT_ORDER)))
     named = union_all(part.select("order_id") for part in (changes, also) if part is not None)
 
-    candidates = _candidate_lives(db, inserts.where(not_refused()), named, materialize(gone))
-    deletions = of_kind(changes, DELETE_ORDER)
-    lives = _accepted_lives(with_next_after(candidates, deletions, ["order_id"], "seq", "deleted_at"))
+    candidates = _candidate_lives(db, inserts.where(not_refused()), named, gone)
+    lives = _accepted_lives(candidates, of_kind(changes, DELETE_ORDER))
 
     updates = of_kind(changes, UPDATE_ORDER).select("seq", "order_id", *STATE)
     updates = within_life(updates, lives.withColumn("start", state()), "start")
@@ -99,10 +97,10 @@ def within_life(events: DataFrame, lives: DataFrame, *columns: str) -> DataFrame
     They are null if the order does not exist then. A change with the same `seq` comes first.
     """
     names = ("born_at", "ended_at", *columns)
-    births = lives.select("order_id", F.col("born_at").alias("seq"), F.struct(*names).alias("_life"))
+    births = lives.withColumns({"seq": F.col("born_at"), "_life": F.struct(*names)})
     found = with_last_before(events, births, ["order_id"], "seq", "_life")
-    over = is_true(F.col("_life.ended_at") <= F.col("seq"))
-    return found.select(*events.columns, *(F.when(~over, F.col("_life")[n]).alias(n) for n in names))
+    current = F.when(~is_true(F.col("_life.ended_at") <= F.col("seq")), F.col("_life"))
+    return found.withColumn("_life", current).select(*events.columns, "_life.*")
 
 
 def orders_edit(lives: DataFrame) -> DataFrame:
@@ -119,6 +117,13 @@ def journal_of(changes: DataFrame, outcomes: DataFrame) -> DataFrame:
     return appended(known.withColumn(OUTCOME, F.coalesce(OUTCOME, no_effect)))
 
 
+def _gone_customers(db: Database, changes: DataFrame) -> DataFrame:
+    """The stored customers who get deleted, with the `seq` of the first request as `gone_at`."""
+    requests = of_kind(changes, DELETE_CUSTOMER).groupBy("customer_id")
+    first_requests = requests.agg(F.min("seq").alias("gone_at"))
+    return db.customers.select("customer_id").join(first_requests, "customer_id")
+
+
 def _candidate_lives(
     db: Database, inserts: DataFrame, named: DataFrame, gone: DataFrame
 ) -> DataFrame:
@@ -132,19 +137,22 @@ def _candidate_lives(
     return materialize(touched.withColumn("gone_at", gone_later).drop("_named"))
 
 
-def _accepted_lives(candidates: DataFrame) -> DataFrame:
+def _accepted_lives(candidates: DataFrame, deletions: DataFrame) -> DataFrame:
     """The candidates that find their id free.
 
     Between two `delete_order` requests for an id the first candidate wins. Another can follow it
     only if its customer is deleted in between, which takes one more pass.
     """
-    waiting = candidates.withColumnRenamed("seq", "born_at").withColumn(
-        "ended_at", F.least("deleted_at", "gone_at")
+    waiting = (
+        with_next_after(candidates, deletions, ["order_id"], "seq", "deleted_at")
+        .withColumnRenamed("seq", "born_at")
+        .withColumn("ended_at", F.least("deleted_at", "gone_at"))
     )
     stretch = ["order_id", "deleted_at"]
+    first_life = F.min(F.struct("born_at", "ended_at")).alias("_first")
     winners = []
     while True:
-        firsts = waiting.groupBy(*stretch).agg(F.min(F.struct("born_at", "ended_at")).alias("_first"))
+        firsts = waiting.groupBy(*stretch).agg(first_life)
         ranked = materialize(lookup(waiting, firsts, stretch, match_nulls=True))
         winners.append(ranked.where(F.col("born_at").eqNullSafe(F.col("_first.born_at"))))
         waiting = ranked.where(F.col("born_at") > F.col("_first.ended_at")).drop("_first")

@@ -52,7 +52,7 @@ def insert_covered_lines(db: Database, lines: DataFrame) -> Edits:
 def add_sold_lines(
     db: Database, lines: DataFrame, refreshes: Sequence[Refresh] = TOTALS_AND_POINTS
 ) -> Edits:
-    """Append lines for goods that have already left the store, so stock and product go unchecked."""
+    """Append lines whose goods have already left the store. Stock and product go unchecked."""
     located = refuse(with_store(db, lines), F.col("store_id").isNull(), UNKNOWN_ORDER)
     return _append(db, materialize(accept_rest(located, ACCEPTED)), refreshes)
 

@@ -32,14 +32,15 @@ def screen_new_orders(db: Database, new_orders: DataFrame) -> DataFrame:
     """Set the ship dates, and refuse orders that lack a value or name no store or staff member."""
     rows = refuse_missing_values(with_ship_date_from_status(new_orders), ORDERS)
     for field in ORDERS.foreign_keys:
-        rows = refuse_missing_parent(rows, field, matching(db[field.parent], new_orders, field.name))
+        rows = refuse_missing_parent(rows, field, db[field.parent])
     return rows
 
 
 def insert_orders(db: Database, new_orders: DataFrame) -> Edits:
     """Append the orders that meet all constraints. A refused order does not use up its id."""
-    stored = matching(db.orders, new_orders, "order_id").select("order_id", F.lit(True).alias("taken"))
-    rows = lookup(screen_new_orders(db, new_orders), stored, "order_id")
+    stored = matching(db.orders, new_orders, "order_id")
+    taken = stored.select("order_id", F.lit(True).alias("taken"))
+    rows = lookup(screen_new_orders(db, new_orders), taken, "order_id")
     rows = materialize(refuse(rows, F.col("taken"), DUPLICATE_KEY))
     decided = accept_rest(refuse_later_duplicates(rows, "order_id", F.col("seq")), INSERTED)
     return {
@@ -49,9 +50,10 @@ def insert_orders(db: Database, new_orders: DataFrame) -> Edits:
 
 
 def ship_orders(db: Database, updates: DataFrame) -> Edits:
-    """Set ship dates and statuses. A first ship date marks an order shipped unless it is on hold."""
+    """Set ship dates and statuses. A first ship date ships an order unless it is on hold."""
     orders = matching(db.orders, updates, "order_id")
-    started = materialize(lookup(updates, orders.select("order_id", state().alias("start")), "order_id"))
+    starts = orders.select("order_id", state().alias("start"))
+    started = materialize(lookup(updates, starts, "order_id"))
     decided = accept_rest(refuse(started, F.col("start").isNull(), NOT_FOUND), UPDATED)
     states = final_states(started.where(F.col("start").isNotNull()), ["order_id"])
     return {

@@ -63,6 +63,8 @@ def replay(db: Database, changes: DataFrame, lines: DataFrame) -> Edits:
     # Every line that a touched order held at some point. `seq` is null for a stored one.
     accepted = decided.where(is_accepted())
     held = union_all([stored, accepted.select(*stored.columns, "seq")])
+    db = db.with_tables(stocks=materialize(matching(db.stocks, held, POSITION)))
+    held = with_restocked(db, held)
     removed = held.where(_is_removed())
     returned_less_taken = _is_removed().cast("bigint") - F.col("seq").isNotNull().cast("bigint")
     deletions = removed.select(F.col("removed_at").alias("seq"), F.lit(DELETED).alias(OUTCOME))
@@ -74,8 +76,8 @@ def replay(db: Database, changes: DataFrame, lines: DataFrame) -> Edits:
         ORDERS.name: orders_edit(_with_refreshed_totals(history.lives, held)),
         ORDER_ITEMS.name: union_all([remaining, appended(accepted.where(~_is_removed()))]),
         REMOVED_ORDERS.name: appended(history.lives.where(F.col("ended_at").isNotNull())),
-        REMOVED_LINES.name: appended(with_restocked(db, removed)),
-    } | move_stock(db, held, F.col("quantity") * returned_less_taken)
+        REMOVED_LINES.name: appended(removed),
+    } | move_stock(db, held.where("restocked"), F.col("quantity") * returned_less_taken)
 
 
 def _is_removed() -> Column:
@@ -90,10 +92,11 @@ def _stored_lines(db: Database, lives: DataFrame, line_deletions: DataFrame) ->
     """
     named = lives.select("order_id").union(line_deletions.select("order_id"))
     first_life = F.min(F.struct("born_at", "ended_at", *_OWNER)).alias("_life")
-    first_request = line_deletions.groupBy(ORDER_ITEMS.columns).agg(F.min("seq").alias("deleted_at"))
+    first_request = F.min("seq").alias("deleted_at")
+    deletions = line_deletions.groupBy(ORDER_ITEMS.columns).agg(first_request)
     lines = matching(db.order_items, named, "order_id")
     lines = lookup(lines, lives.groupBy("order_id").agg(first_life), "order_id")
-    lines = lookup(lines, first_request, ORDER_ITEMS.columns)
+    lines = lookup(lines, deletions, ORDER_ITEMS.columns)
     adopted = ~is_true(F.col("deleted_at") < F.col("_life.born_at"))
     return lines.select(
         *ORDER_ITEMS.columns,

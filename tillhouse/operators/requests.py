@@ -11,6 +11,11 @@ def of_kind(changes: DataFrame, *kinds: str) -> DataFrame:
     return changes.where(F.col("kind").isin(*kinds))
 
 
+def changes_and_lines(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two feeds again after a union, in which the lines got a null `kind`."""
+    return requests.where(F.col("kind").isNotNull()), requests.where(F.col("kind").isNull())
+
+
 def once_each(requests: DataFrame) -> DataFrame:
     """One row per request, however often it was delivered."""
     return requests.dropDuplicates(["seq"])

@@ -22,7 +22,8 @@ def history_edit(history: DataFrame, updates: DataFrame) -> DataFrame:
     """The edit that adds a version per update that changes something, and closes the one before."""
     current = matching(history.where(F.col("to_seq").isNull()), updates, "order_id")
     starts = current.select("order_id", "version_no", state().alias("start"))
-    started = materialize(lookup(updates.select("seq", "order_id", *STATE), starts, "order_id", "inner"))
+    updates = updates.select("seq", "order_id", *STATE)
+    started = materialize(lookup(updates, starts, "order_id", "inner"))
 
     changes = ~F.col("state").eqNullSafe(F.coalesce("state_before", "start"))
     numbered = (

@@ -70,7 +70,8 @@ def line_outcomes(screened: DataFrame, settled: DataFrame) -> DataFrame:
     """All screened lines with their final `outcome` and, if accepted, the `stock_left`."""
     decided = accept_rest(refuse(settled, falls_short(), INSUFFICIENT_STOCK), ACCEPTED)
     stock_left = F.when(~falls_short(), F.col("level") - F.col("units")).alias("stock_left")
-    return union_all([decided.select(*screened.columns, stock_left), screened.where(~not_refused())])
+    refused_outright = screened.where(~not_refused())
+    return union_all([decided.select(*screened.columns, stock_left), refused_outright])
 
 
 def is_accepted() -> Column:
@@ -129,13 +130,13 @@ def batch_demand(db: Database, lines: DataFrame) -> DataFrame:
 def move_stock(db: Database, rows: DataFrame, units: Column) -> Edits:
     """Add the `units` of each row to every stock row of its store and product, and log it.
 
-    No stock row is created, null stock stays null and null units count as 0.
+    The rows must be of stocked products. Null stock stays null and null units count as 0.
     """
     movements = rows.groupBy(*POSITION).agg(F.sum(units).alias("units")).where("units != 0")
     moved = lookup(db.stocks, movements, POSITION, "inner")
     return {
         STOCKS.name: replacing(moved.withColumn("quantity", F.col("quantity") + F.col("units"))),
-        STOCK_MOVEMENTS.name: appended(moved.select(*STOCK_MOVEMENTS.columns).distinct()),
+        STOCK_MOVEMENTS.name: appended(movements),
     }
 
 

@@ -88,9 +88,10 @@ def _next_guess(walked: DataFrame) -> DataFrame:
     judged = lookup(walked, shortages, "request")
     here, first_short, last_short = F.col(SLICE), F.col("first_short"), F.col("last_short")
     took_effect = ~F.col("vetoed") & ~is_true(here.between(first_short, last_short))
+    taken = F.sum(F.when(took_effect, F.col("units")).otherwise(0))
     margin = F.col("level") - F.col("need")
     summaries = judged.groupBy(*POSITION, SLICE, "opening").agg(
-        (F.col("opening") - F.sum(F.when(took_effect, F.col("units")).otherwise(0))).alias("closing"),
+        (F.col("opening") - taken).alias("closing"),
         F.min(F.when(took_effect, margin)).alias("spare"),
         F.min(F.when(falls_short(), -margin)).alias("shortfall"),
         F.sum(F.when(falls_short(), F.greatest("units", F.lit(0)))).alias("unmet"),

@@ -13,6 +13,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
 
+_CLAIM = ("seq", "request", "product_id", "need", "units", "opening", "vetoed")
 _LOWEST = -(2**63)
 
 
@@ -25,9 +26,8 @@ def walk_claims(group_columns: Sequence[str], batches: Batches) -> Batches:
     levels, refused, pending = {}, set(), []
     for batch in batches:
         found = []
-        groups = zip(*_columns(batch, *group_columns))
-        claims = _columns(batch, "seq", "request", "product_id", "need", "units", "opening", "vetoed")
-        for claim_group, seq, request, product, need, units, opening, vetoed in zip(groups, *claims):
+        for claim_group, claim in zip(_rows(batch, group_columns), _rows(batch, _CLAIM)):
+            seq, request, product, need, units, opening, vetoed = claim
             if claim_group != group:
                 group, levels, refused, pending = claim_group, {}, set(), []
             elif seq != turn or request != turn_request:
@@ -69,7 +69,7 @@ def _shift_passed_on(shift: int, summary: dict) -> int:
     return shift
 
 
-def _columns(batch: pa.RecordBatch, *names: str) -> list[list[int]]:
-    """Columns as lists of integers, with null as the lowest one."""
+def _rows(batch: pa.RecordBatch, names: Sequence[str]) -> Iterator[tuple[int, ...]]:
+    """Some columns as a tuple of integers per row, with null as the lowest integer."""
     integers = (batch.column(name).cast(pa.int64()).fill_null(_LOWEST) for name in names)
-    return [column.to_numpy().tolist() for column in integers]
+    return zip(*(column.to_numpy().tolist() for column in integers))

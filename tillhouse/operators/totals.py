@@ -52,8 +52,8 @@ def with_totals_and_points(db: Database) -> Database:
 
 def refresh_order_totals(db: Database, new_lines: DataFrame) -> Edits:
     """Recompute the totals of the orders that got `new_lines`, which `db` already holds."""
-    touched = db.with_tables(order_items=matching(db.order_items, new_lines, "order_id"))
-    orders = matching(db.orders, new_lines, "order_id").drop("total_amount")
+    touched = db.with_orders_in(new_lines)
+    orders = touched.orders.drop("total_amount")
     return {ORDERS.name: replacing(orders.join(_totals(touched), "order_id"))}
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import is_true
@@ -78,7 +78,7 @@ def nodes_with_unbroken_chain(links: DataFrame) -> DataFrame:
     A node may have several links. A chain that ends at a null parent or in a cycle is unbroken.
     """
     while True:
-        # A child may skip a node that has just one parent, and needs no more of one that has a null.
+        # A chain can end at a node with a null parent, and skip one with a single parent.
         skip_to = (
             F.when(F.count("parent") < F.count("*"), None)
             .when(F.min("parent") == F.max("parent"), F.min("parent"))
@@ -121,20 +121,20 @@ def _sum_over_forest(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
         )
         onward = nodes.select("node", "parent").toDF("parent", "onward")
         jumps = lookup(climbing.select("node", "parent"), onward, "parent", "inner")
-
-        def added(name: str):
-            own, extra = F.col(name), F.col("received")[name]
-            return F.coalesce(own + extra, own, extra).alias(name)
-
         nodes = materialize(
             nodes.join(received, "node", "left")
             .join(jumps.select("node", "onward"), "node", "left")
-            .select("node", F.col("onward").alias("parent"), *map(added, values))
+            .select("node", F.col("onward").alias("parent"), *map(_with_received, values))
         )
         if nodes.where(F.col("parent").isNotNull()).isEmpty():
             return nodes
 
 
+def _with_received(name: str) -> Column:
+    own, received = F.col(name), F.col("received")[name]
+    return F.coalesce(own + received, own, received).alias(name)
+
+
 def _with_lowest_around(neighbours: DataFrame) -> DataFrame:
     lowest = neighbours.groupBy("node").agg(F.least(F.min("neighbour"), "node").alias("lowest"))
     return lookup(neighbours, lowest, "node", "inner")

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 Keys = str | Sequence[str]
 
+_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
+
 
 def lookup(
     rows: DataFrame, other: DataFrame, keys: Keys, how: str = "left", match_nulls: bool = False
@@ -21,20 +23,20 @@ def lookup(
     """Join `rows`, in which a key may be hot, to `other`, which has one row per key.
 
     Adaptive execution splits an oversized partition only if both sides come straight from a
-    shuffle and no later step relies on their partitioning. That fails when `other` was just
-    aggregated by the key, or the result is about to be. Joining on the key's hash as well gives
-    the join shuffles of its own, so it can always be split.
+    shuffle and no later step relies on their partitioning. That fails next to an aggregation or
+    another join by the same key. Joining on a hash of the key and the join type as well gives
+    the join shuffles of its own.
     """
-    names = _names(keys)
+    names, types = _names(keys), dict(rows.dtypes)
     aliases = [f"_other_{name}" for name in names]
+    aligned = other.selectExpr(
+        *(f"cast({name} AS {types[name]}) AS {alias}" for name, alias in zip(names, aliases)),
+        *(f"`{name}`" for name in other.columns if name not in names),
+    )
     equals = "<=>" if match_nulls else "="
     tests = [f"{name} {equals} {alias}" for name, alias in zip(names, aliases)]
-    tests.append(f"hash({', '.join(names)}) = hash({', '.join(aliases)})")
-    key_types = rows.schema
-    aligned = other.select(
-        *(F.col(n).cast(key_types[n].dataType).alias(a) for n, a in zip(names, aliases)),
-        *(name for name in other.columns if name not in names),
-    )
+    salt = _JOIN_TYPES.index(how)
+    tests.append(f"hash({', '.join(names)}, {salt}) = hash({', '.join(aliases)}, {salt})")
     return rows.join(aligned, F.expr(" AND ".join(tests)), how).drop(*aliases)
 
 

@@ -102,7 +102,8 @@ class OrderedGroups:
 
     def with_columns(self, **columns: Column) -> OrderedGroups:
         """Add columns that depend on their own row only."""
-        cold, hot = (part and part.withColumns(columns) for part in (self.cold, self.hot))
+        parts = (self.cold, self.hot)
+        cold, hot = (None if part is None else part.withColumns(columns) for part in parts)
         return replace(self, cold=cold, hot=hot)
 
     def before(self, **columns: Running) -> OrderedGroups:
@@ -126,13 +127,13 @@ class OrderedGroups:
         slice_key = [*self.keys, SLICE]
         asked = _up_to(last_row, slice_key, self.order)
         so_far = _up_to(Window.currentRow, slice_key, self.order)
-        ends_slice = F.lead(SLICE).over(Window.partitionBy(*slice_key).orderBy(*self.order)).isNull()
+        next_row = F.lead(SLICE).over(Window.partitionBy(*slice_key).orderBy(*self.order))
         summary = F.struct(*(run.over(run.value, so_far).alias(n) for n, run in columns.items()))
         within = materialize(
             self.hot.select(
                 "*",
                 *(run.over(run.value, asked).alias(n) for n, run in columns.items()),
-                F.when(ends_slice, summary).alias("_summary"),
+                F.when(next_row.isNull(), summary).alias("_summary"),
             )
         )
         earlier_slices = _up_to(-1, self.keys, [SLICE])
@@ -155,11 +156,14 @@ def top_per_group(
 ) -> DataFrame:
     """The first `limit` rows of each group, numbered from 1 in the column `rank`.
 
-    Spark cuts every group to the limit before the shuffle, so a hot group needs no slices. It does
-    so for limits up to `spark.sql.optimizer.windowGroupLimitThreshold`, by default 1000.
+    Up to a threshold Spark cuts every group to the limit before the shuffle, so that a hot group
+    needs no slices.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(rank, place).where(F.col(rank) <= limit)
+    if limit <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return rows.withColumn(rank, place).where(F.col(rank) <= limit)
+    ranked = OrderedGroups.of(materialize(rows), keys, order).through(**{rank: total(F.lit(1))})
+    return ranked.rows.where(F.col(rank) <= limit).withColumn(rank, F.col(rank).cast("int"))
 
 
 def with_last_before(

@@ -31,18 +31,17 @@ def shared_primary_keys(lines: DataFrame) -> DataFrame:
 
 def unfit_values(lines: DataFrame) -> DataFrame:
     """One row per field that is too long, no number of its type or no date, with that `rule`."""
-    columns_of_domain = defaultdict(list)
+    # A column name means the same type and length in every table, and many names share them.
+    domains = defaultdict(set)
     for table in TABLES.values():
         for field in table.source_fields:
-            domain = replace(field, name="", required=False, parent=None)
-            columns_of_domain[domain].append(f"{table.name}.{field.name}")
-    column = F.concat_ws(".", "table_name", "column_name")
-    rule = F.coalesce(
-        *(
-            F.when(F.col("column").isin(columns), broken_domain_rule(F.col("raw_value"), domain))
-            for domain, columns in columns_of_domain.items()
-        )
+            domains[replace(field, name="", required=False, parent=None)].add(field.name)
+    text = F.col("raw_value")
+    rules = (
+        F.when(F.col("column_name").isin(*names), broken_domain_rule(text, typed_value(text, f), f))
+        for f, names in domains.items()
     )
     cells = field_values(lines, {name: table.source_columns for name, table in TABLES.items()})
-    judged = cells.withColumn("column", column).select(*cells.columns, rule.alias("rule"))
+    # Exploding keeps the filter above the expression, which Spark would otherwise copy into it.
+    judged = cells.withColumn("rule", F.explode(F.array(F.coalesce(*rules))))
     return judged.where(F.col("rule").isNotNull())

@@ -39,6 +39,16 @@ def check_delete_restrict(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.check_delete_restrict(open_extract(spark, data_dir), ORDERS, requests)
 
 
+def check_unused_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brands, categories, stores, staff, products and orders that no other row names."""
+    return stored_tables.unused_rows(open_extract(spark, data_dir))
+
+
+def check_order_date_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date text of stored orders that names no day, with its order and column."""
+    return stored_tables.unparsed_dates(read_table(spark, data_dir, ORDERS))
+
+
 def check_duplicate_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores and products with several stock rows."""
     return stored_tables.duplicate_stock(open_extract(spark, data_dir))

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.database import Database
+from tillhouse.functions.dates import parse_date
 from tillhouse.functions.money import to_cents
+from tillhouse.operators.constraints import check_delete_restrict
 from tillhouse.operators.totals import orders_with_amount
 from tillhouse.plans.joins import lookup, union_all
-from tillhouse.schema import NOT_SHIPPED, POSITION, SHIPPED, TABLES, Field, Table
+from tillhouse.schema import NOT_SHIPPED, ORDER_DATES, POSITION, SHIPPED, TABLES, Field, Table
 
 
 def missing_parents(db: Database) -> DataFrame:
@@ -33,6 +35,24 @@ def missing_parents(db: Database) -> DataFrame:
     return union_all(of_column(t, field) for t in TABLES.values() for field in t.foreign_keys)
 
 
+def unused_rows(db: Database) -> DataFrame:
+    """The keys of all parent tables that no row names, so that nothing blocks their deletion."""
+    parents = sorted({field.parent for table in TABLES.values() for field in table.foreign_keys})
+    return union_all(
+        check_delete_restrict(db, TABLES[name], db[name])
+        .where(F.col("verdict") == "allowed")
+        .select(F.lit(name).alias("table_name"), F.col(TABLES[name].primary_key).alias("key_value"))
+        for name in parents
+    )
+
+
+def unparsed_dates(orders: DataFrame) -> DataFrame:
+    """The date texts of extracted orders that name no day, and will therefore load as null."""
+    texts = orders.select("order_id", *(F.col(name).cast("string") for name in ORDER_DATES))
+    cells = texts.unpivot("order_id", list(ORDER_DATES), "column_name", "raw_value")
+    return cells.where(F.col("raw_value").isNotNull() & parse_date(F.col("raw_value")).isNull())
+
+
 def duplicate_stock(db: Database) -> DataFrame:
     """Stores and products with several stock rows. Every sale of them is refused."""
     positions = db.stocks.groupBy(*POSITION).agg(
@@ -68,5 +88,5 @@ def status_and_date_conflicts(db: Database) -> DataFrame:
         "required_before_order": F.col("required_date") < ordered,
     }
     broken = F.array(*(F.when(condition, rule) for rule, condition in conflicts.items()))
-    rules = db.orders.select("order_id", F.explode(broken).alias("rule"), "store_id", "order_status")
-    return rules.where(F.col("rule").isNotNull())
+    rules = db.orders.withColumn("rule", F.explode(broken)).where(F.col("rule").isNotNull())
+    return rules.select("order_id", "rule", "store_id", "order_status")

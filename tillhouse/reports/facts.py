@@ -13,8 +13,6 @@ from tillhouse.functions.conditions import any_of
 from tillhouse.functions.dates import in_month, month_label
 from tillhouse.functions.money import net_amount
 from tillhouse.plans.joins import lookup
-from tillhouse.schema import ddl_of
-from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.versioned import StoredTable, VersionedFolder
 
 SALES_FACTS = "sales_facts"
@@ -24,7 +22,7 @@ UNKNOWN_ORDER_LINES = "unknown_order_lines"
 Months = Collection[str | None]
 
 _UNDATED = "undated"
-_FROM_ORDER = ("customer_id", "store_id", "order_status", "order_date", "shipped_date", "store_name")
+_FROM_ORDER = ("customer_id", "store_id", "order_status", "order_date", "shipped_date")
 _FROM_PRODUCT = ("product_name", "category_name", "brand_name")
 
 
@@ -34,7 +32,7 @@ def sales_facts(db: Database) -> DataFrame:
     The small tables are joined to orders and products first, so the lines meet only two joins.
     """
     orders = lookup(db.orders, db.stores.select("store_id", "store_name"), "store_id")
-    orders = orders.select("order_id", *_FROM_ORDER, month_label("order_date").alias("order_month"))
+    orders = orders.withColumn("order_month", month_label("order_date"))
     products = lookup(lookup(db.products, db.categories, "category_id"), db.brands, "brand_id")
     lines = lookup(db.order_items, products.select("product_id", *_FROM_PRODUCT), "product_id")
     return lookup(lines, orders, "order_id", "inner").select(
@@ -43,6 +41,7 @@ def sales_facts(db: Database) -> DataFrame:
         "quantity",
         net_amount().alias("net_amount"),
         *_FROM_ORDER,
+        "store_name",
         *_FROM_PRODUCT,
         "order_month",
     )
@@ -77,12 +76,9 @@ def read_sales_facts(output: VersionedFolder, months: Months | None = None) -> D
 
 
 def _write_months(facts: DataFrame, output: VersionedFolder, directory: str) -> StoredTable:
-    target = Folder(output.spark, f"{output.path}/{directory}")
     by_month = facts.withColumn("month", F.coalesce("order_month", F.lit(_UNDATED)))
     # Rebalancing gives a small month one file and spreads a large one over many tasks.
-    by_month.hint("rebalance", "month").write.partitionBy("month").parquet(target.path)
-    folders = [f"{directory}/{name}" for name in target.names("month=*")]
-    return StoredTable(ddl_of(facts.dtypes), rows=folders)
+    return output.write(by_month.hint("rebalance", "month"), directory, split_by="month")
 
 
 def _month_of(path: str) -> str | None:

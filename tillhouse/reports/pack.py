@@ -54,7 +54,9 @@ def report_pack(db: Database, arguments: ReportArguments) -> dict[str, DataFrame
     }
 
 
-def write_report_pack(db: Database, arguments: ReportArguments, output: VersionedFolder) -> Manifest:
-    """Write each result set to a folder of its own. Together they replace those of an earlier run."""
-    with scratch_scope():
-        return output.commit(output.latest(), report_pack(db, arguments))
+@scratch_scope()
+def write_report_pack(
+    db: Database, arguments: ReportArguments, output: VersionedFolder
+) -> Manifest:
+    """Write each result set to its own folder. Together they replace those of an earlier run."""
+    return output.commit(output.latest(), report_pack(db, arguments))

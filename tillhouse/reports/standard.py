@@ -15,7 +15,7 @@ from tillhouse.database import Database
 from tillhouse.functions.dates import in_month, month_label, month_start
 from tillhouse.functions.money import net_amount, percentage, to_cents
 from tillhouse.operators.totals import orders_with_amount
-from tillhouse.plans.joins import lookup
+from tillhouse.plans.joins import lookup, union_all, unmatched
 from tillhouse.plans.ordered import top_per_group
 from tillhouse.plans.scratch import materialize
 from tillhouse.schema import ORDER_DATES, ORDERS, PRODUCTS, SHIPPED
@@ -179,7 +179,10 @@ def top_customers_in_month(db: Database, day: date, limit: int) -> DataFrame:
 def order_with_lines(db: Database, order_id: int) -> DataFrame:
     """One order, repeated for each of its lines; with null line columns if it has none."""
     order = db.orders.where(F.col("order_id") == order_id).select(*ORDERS.source_columns)
-    return order.join(db.order_items, "order_id", "left")
+    lines = db.order_items.where(F.col("order_id") == order_id)
+    # Spark cannot split the right side of a left join, which is where a huge order's lines are.
+    rows = [unmatched(order, lines, "order_id"), lookup(lines, order, "order_id", "inner")]
+    return union_all(rows)
 
 
 def stock_of_product(db: Database, product_id: int) -> DataFrame:

@@ -46,15 +46,15 @@ class Field:
 class Table:
     """A table's columns and the `key` by which its rows are replaced or deleted.
 
-    The key is a primary key only if `unique` is set; otherwise several rows may share it. A table
-    is written in ranges of its `sorted_by` columns, so that filters on them skip most files.
+    The key is a primary key only if `unique` is set; otherwise several rows may share it. Files
+    are sorted by the `sorted_by` column, so that a filter on it skips most Parquet pages.
     """
 
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
     unique: bool = False
-    sorted_by: tuple[str, ...] = ()
+    sorted_by: str | None = None
 
     def __getitem__(self, name: str) -> Field:
         return self.fields[self.columns.index(name)]
@@ -97,7 +97,7 @@ def ddl_of(columns: Iterable[tuple[str, str]]) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns)
 
 
-def _entity(name: str, key: str, *fields: Field, sorted_by: tuple[str, ...] = ()) -> Table:
+def _entity(name: str, key: str, *fields: Field, sorted_by: str | None = None) -> Table:
     return Table(name, (Field(key, ID, required=True), *fields), (key,), True, sorted_by)
 
 
@@ -154,7 +154,7 @@ ORDERS = _entity(
     Field("total_amount", MONEY, derived=True),
     Field("staff_id", ID, required=True, parent="staffs"),
     Field("store_id", ID, required=True, parent="stores"),
-    sorted_by=("order_date", "order_id"),
+    sorted_by="order_date",
 )
 STOCKS = Table(
     "stocks",
@@ -225,6 +225,8 @@ LINE_JOURNAL = Table(
     (*LINE_FEED.fields, Field("outcome", "string"), Field("stock_left", "bigint")),
 )
 CHANGE_JOURNAL = Table("change_journal", (*CHANGE_FEED.fields, Field("outcome", "string")))
+# Requests of one feed that wait for the other feed to catch up. Lines have a null `kind`.
+WAITING_REQUESTS = Table("waiting_requests", CHANGE_FEED.fields)
 STOCK_MOVEMENTS = Table(
     "stock_movements", (Field("store_id", ID), Field("product_id", ID), Field("units", "bigint"))
 )
@@ -304,6 +306,7 @@ DECLARED = TABLES | {
     for table in (
         LINE_JOURNAL,
         CHANGE_JOURNAL,
+        WAITING_REQUESTS,
         STOCK_MOVEMENTS,
         REMOVED_ORDERS,
         REMOVED_LINES,

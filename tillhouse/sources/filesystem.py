@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 def escape_glob(path: str) -> str:
     """A pattern that matches exactly `path`."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
 
 
 class Folder:

@@ -20,7 +20,9 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.edits import EDIT, apply_edits, is_edit, merge_edits
+from tillhouse.functions.conditions import is_true
+from tillhouse.operators.edits import APPEND, DELETE, EDIT, REPLACE, is_edit
+from tillhouse.plans.joins import lookup
 from tillhouse.plans.scratch import concurrently
 from tillhouse.schema import ddl_of
 from tillhouse.sources.filesystem import Folder, escape_glob
@@ -41,6 +43,9 @@ class StoredTable:
     rows: Sequence[str] = ()
     edits: Sequence[str] = ()
 
+    def edits_of(self, *kinds: str) -> list[str]:
+        return [directory for directory in self.edits if directory.rpartition("=")[2] in kinds]
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -48,7 +53,7 @@ class Manifest:
 
     version: int = 0
     tables: Mapping[str, StoredTable] = field(default_factory=dict)
-    properties: Mapping[str, str] = field(default_factory=dict)
+    properties: Mapping[str, str | bool] = field(default_factory=dict)
 
     def emptied(self) -> Manifest:
         """The starting point for a commit that replaces everything."""
@@ -57,7 +62,7 @@ class Manifest:
 
 def empty_table(spark: SparkSession, ddl: str) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins with it fall away."""
-    return spark.range(0).select(F.from_json(F.lit("{}"), ddl).alias("row")).select("row.*").limit(0)
+    return spark.sql(f"SELECT r.* FROM (SELECT cast(NULL AS STRUCT<{ddl}>) AS r) LIMIT 0")
 
 
 class VersionedFolder:
@@ -81,14 +86,23 @@ class VersionedFolder:
         return self.read(self.latest().tables[name])
 
     def read(self, table: StoredTable, unedited: DataFrame | None = None) -> DataFrame:
-        """A table with its edits applied. `unedited` stands in for rows that lie elsewhere."""
+        """A table with its edits applied. `unedited` stands in for rows that lie elsewhere.
+
+        However many edits there are, this takes one join with the keys they removed, or none.
+        """
         rows = self._scan(table.rows, table.ddl) if unedited is None else unedited
         if not table.edits:
             return rows
-        edits = self._scan(table.edits, f"{table.ddl}, {EDIT} string, {_VERSION} bigint")
-        if len(table.edits) > 1:
-            edits = merge_edits(edits, table.key, _VERSION)
-        return apply_edits(rows, edits, table.key)
+        ddl = f"{table.ddl}, {_VERSION} bigint"
+        added = self._scan(table.edits_of(APPEND, REPLACE), ddl)
+        if removing := table.edits_of(REPLACE, DELETE):
+            by_key = self._scan(removing, ddl).groupBy(*table.key)
+            removals = by_key.agg(F.max(_VERSION).alias("_removed_in"))
+            rows = lookup(rows, removals, table.key, "left_anti", match_nulls=True)
+            added = lookup(added, removals, table.key, match_nulls=True).where(
+                ~is_true(F.col("_removed_in") > F.col(_VERSION))
+            )
+        return rows.unionByName(added.select(*rows.columns))
 
     def commit(
         self,
@@ -108,16 +122,24 @@ class VersionedFolder:
             key = (keys or {}).get(name, ())
             if not is_edit(rows):
                 return replace(self.write(rows, target), key=key)
-            self.write(rows.withColumn(_VERSION, F.lit(base.version + 1).cast("bigint")), target)
             stored = base.tables.get(name) or StoredTable(ddl_of(rows.drop(EDIT).dtypes), key)
-            return replace(stored, edits=[*stored.edits, target])
+            edit = rows.withColumn(_VERSION, F.lit(base.version + 1).cast("bigint"))
+            return replace(stored, edits=[*stored.edits, *self.write(edit, target, EDIT).rows])
 
         return self.publish(base, dict(zip(tables, concurrently(self.spark, store, tables))))
 
-    def write(self, rows: DataFrame, directory: str) -> StoredTable:
-        """Write a table under `new_directory`. It stays invisible until it is published."""
-        rows.write.parquet(f"{self.path}/{directory}")
-        return StoredTable(ddl_of(rows.dtypes), rows=[directory])
+    def write(self, rows: DataFrame, directory: str, split_by: str | None = None) -> StoredTable:
+        """Write a table under `new_directory`. It stays invisible until it is published.
+
+        A `split_by` column is not stored but gives each of its values a subdirectory.
+        """
+        target = Folder(self.spark, f"{self.path}/{directory}")
+        if split_by is None:
+            rows.write.parquet(target.path)
+            return StoredTable(ddl_of(rows.dtypes), rows=[directory])
+        rows.write.partitionBy(split_by).parquet(target.path)
+        parts = [f"{directory}/{name}" for name in target.names(f"{split_by}=*")]
+        return StoredTable(ddl_of(rows.drop(split_by).dtypes), rows=parts)
 
     def new_directory(self, base: Manifest) -> str:
         """An unused relative path for the files of the version after `base`."""

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillhouse.changes import jobs as batch_jobs
 from tillhouse.loading.jobs import append_from_csv
 from tillhouse.operators.edits import appended, conform
-from tillhouse.operators.requests import of_kind
+from tillhouse.operators.requests import changes_and_lines, of_kind
 from tillhouse.operators.shipping import with_ship_date_from_status
 from tillhouse.plans.joins import union_all
 from tillhouse.plans.scratch import materialize, scratch_scope
@@ -40,6 +40,9 @@ from tillhouse.warehouse import Warehouse
 
 BatchJob = Callable[[Warehouse, DataFrame], object]
 
+# Each batch adds an edit or two to a table, and every read has to apply them all.
+COMPACT_AFTER_EDITS = 200
+
 JOB_OF_KIND: dict[str, BatchJob] = {
     INSERT_ORDER: batch_jobs.insert_orders,
     UPDATE_ORDER: batch_jobs.ship_orders,
@@ -94,6 +97,17 @@ def stream_order_changes(changes: DataFrame, warehouse: Warehouse) -> DataStream
     return _each_batch(changes, warehouse, batch_jobs.apply_order_changes)
 
 
+def stream_all_changes(
+    changes: DataFrame, lines: DataFrame, warehouse: Warehouse
+) -> DataStreamWriter:
+    """Apply both feeds with every rule, each request as soon as both have reached its `seq`."""
+
+    def replay(warehouse: Warehouse, batch: DataFrame) -> None:
+        batch_jobs.replay_feeds(warehouse, *changes_and_lines(batch), complete=False)
+
+    return _each_batch(union_all([changes, lines]), warehouse, replay)
+
+
 def stream_daily_demand(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep `daily_demand`: the lines, units and value requested per store and day of sending."""
 
@@ -106,17 +120,16 @@ def stream_daily_demand(lines: DataFrame, warehouse: Warehouse) -> DataStreamWri
 def stream_line_matches(
     lines: DataFrame, changes: DataFrame, warehouse: Warehouse
 ) -> DataStreamWriter:
-    """Keep `line_matches`: lines of orders not stored yet, each with its header once that arrives."""
-    headers = of_kind(changes, INSERT_ORDER).select("seq", "order_id", "store_id", "customer_id")
-    both = union_all([lines.select("seq", "order_id"), headers.withColumn("is_header", F.lit(True))])
+    """Keep `line_matches`: lines of orders not stored yet, each with its header once it comes."""
+    both = union_all([of_kind(changes, INSERT_ORDER), lines]).where(F.col("order_id").isNotNull())
 
     def match(warehouse: Warehouse, batch: DataFrame) -> None:
         db = warehouse.snapshot()
-        arrived = materialize(batch.distinct())
-        edits = line_match_edits(db, arrived.where("is_header IS NULL"), arrived.where("is_header"))
-        warehouse.commit(db, edits)
+        headers, new_lines = changes_and_lines(materialize(batch))
+        warehouse.commit(db, line_match_edits(db, new_lines, headers))
 
-    return _each_batch(both.where(F.col("order_id").isNotNull()), warehouse, match)
+    needed = both.select("seq", "kind", "order_id", "store_id", "customer_id")
+    return _each_batch(needed, warehouse, match)
 
 
 def stream_csv_import(text: DataFrame, warehouse: Warehouse, table: Table) -> DataStreamWriter:
@@ -132,5 +145,6 @@ def _each_batch(stream: DataFrame, warehouse: Warehouse, job: BatchJob) -> DataS
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             job(warehouse, batch)
+        warehouse.compact(min_edits=COMPACT_AFTER_EDITS)
 
     return stream.writeStream.foreachBatch(apply_batch)

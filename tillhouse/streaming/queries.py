@@ -32,6 +32,7 @@ from tillhouse.schema import (
     LINE_MATCHES,
     ORDERS,
     UPDATE_ORDER,
+    WAITING_REQUESTS,
     Table,
 )
 from tillhouse.sources.extract import read_table, table_path
@@ -45,7 +46,7 @@ def stream_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert arriving lines, and give each order that got some with its total and buyer's points."""
+    """Insert arriving lines, and give each order that got some with its total and points."""
     db = _catch_up(spark, data_dir, jobs.stream_order_lines, LINE_FEED)
     accepted = db[LINE_JOURNAL.name].where(is_accepted())
     counts = accepted.groupBy("order_id").agg(F.count("*").alias("accepted_lines"))
@@ -69,7 +70,7 @@ def stream_customer_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_order_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete orders as requested, and give the orders, lines and stock that each store is left with."""
+    """Delete orders as requested, and give each store's remaining orders, lines and stock."""
     db = _catch_up_on(spark, data_dir, DELETE_ORDER)
     parts = [
         read_table(spark, data_dir, ORDERS).select("store_id"),
@@ -95,6 +96,14 @@ def stream_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return db.orders.select(*ORDERS.source_columns)
 
 
+def stream_all_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply both feeds as they arrive, and give each request's outcome or that it is `waiting`."""
+    db = _catch_up(spark, data_dir, jobs.stream_all_changes, CHANGE_FEED, LINE_FEED)
+    requests = union_all(db[log.name] for log in (CHANGE_JOURNAL, LINE_JOURNAL, WAITING_REQUESTS))
+    named = requests.fillna({"kind": "insert_line", OUTCOME: "waiting"})
+    return named.select("seq", "kind", "order_id", OUTCOME)
+
+
 def stream_daily_store_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines, units and value requested per store and day, late lines included."""
     demand = _catch_up(spark, data_dir, jobs.stream_daily_demand, LINE_FEED)[DAILY_DEMAND.name]
@@ -110,7 +119,7 @@ def stream_match_lines_to_orders(spark: SparkSession, data_dir: str) -> DataFram
 def _catch_up(
     spark: SparkSession, data_dir: str, job: Callable[..., DataStreamWriter], *feeds: Table
 ) -> Snapshot:
-    warehouse = Warehouse.over_extract(spark, data_dir)
+    warehouse = Warehouse.over_extract(spark, data_dir, backfilled=False)
     streams = (jobs.read_feed(spark, table_path(data_dir, feed), feed) for feed in feeds)
     jobs.run(job(*streams, warehouse), scratch_folder(spark)).awaitTermination()
     return warehouse.snapshot()

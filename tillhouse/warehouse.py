@@ -16,8 +16,6 @@ from tillhouse.schema import DAILY_REVENUE, DECLARED, TABLES
 from tillhouse.sources.extract import open_extract
 from tillhouse.sources.versioned import Manifest, StoredTable, VersionedFolder
 
-_EXTRACT = "extract"
-
 
 class Snapshot(Database):
     """One version of a warehouse. Later commits do not change what it reads.
@@ -36,11 +34,13 @@ class Snapshot(Database):
 
     def _read(self, name: str) -> DataFrame:
         stored = self.manifest.tables.get(name) or _empty(name)
-        extract = self.manifest.properties.get(_EXTRACT)
-        if extract and name in TABLES and not stored.rows:
-            source = with_totals_and_points(open_extract(self._folder.spark, extract))
-            return self._folder.read(stored, conform(source[name], TABLES[name]))
-        return self._folder.read(stored)
+        origin = self.manifest.properties
+        if "extract" not in origin or name not in TABLES or stored.rows:
+            return self._folder.read(stored)
+        extract = open_extract(self._folder.spark, origin["extract"])
+        if origin["backfilled"]:
+            extract = with_totals_and_points(extract)
+        return self._folder.read(stored, conform(extract[name], TABLES[name]))
 
 
 class Warehouse:
@@ -56,14 +56,18 @@ class Warehouse:
         return cls(spark, scratch_folder(spark))
 
     @classmethod
-    def over_extract(cls, spark: SparkSession, extract: str, path: str | None = None) -> Warehouse:
+    def over_extract(
+        cls, spark: SparkSession, extract: str, path: str | None = None, backfilled: bool = True
+    ) -> Warehouse:
         """A warehouse that starts as a Parquet extract, without copying it.
 
-        Jobs see the extract with typed dates, totals and points, and write only their changes to
-        `path`, by default a new scratch folder. This tries out a feed at the cost of the feed.
+        Jobs write only their changes to `path`, by default a new scratch folder, so a feed can be
+        tried out cheaply. Totals and points are computed whenever they are read, or start at 0 if
+        the warehouse is not `backfilled`.
         """
         warehouse = cls(spark, path) if path else cls.in_scratch(spark)
-        start = replace(warehouse.folder.latest().emptied(), properties={_EXTRACT: str(extract)})
+        origin = {"extract": str(extract), "backfilled": backfilled}
+        start = replace(warehouse.folder.latest().emptied(), properties=origin)
         warehouse.folder.publish(start, {})
         return warehouse
 
@@ -97,16 +101,14 @@ def _empty(name: str) -> StoredTable:
 
 
 def _as_stored(name: str, rows: DataFrame) -> DataFrame:
-    """A declared table's rows with its stored types and, unless they are an edit, its sort order."""
+    """A declared table's rows in its stored types and, unless they are an edit, its order."""
     table = DECLARED.get(name)
     if table is None:
         return rows
     if is_edit(rows):
         return conform(rows, table, keep=[EDIT])
     rows = conform(rows, table)
-    if table.sorted_by:
-        rows = rows.repartitionByRange(*table.sorted_by).sortWithinPartitions(*table.sorted_by)
-    return rows
+    return rows.sortWithinPartitions(table.sorted_by) if table.sorted_by else rows
 
 
 def _with_daily_revenue(base: Snapshot, tables: Mapping[str, DataFrame]) -> Mapping[str, DataFrame]:
