@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.database import Database
 from tillhouse.functions.conditions import any_of
 from tillhouse.functions.money import net_amount, to_cents
-from tillhouse.operators.edits import DELETE, EDIT, REPLACE, Edits
+from tillhouse.operators.edits import Edits, replacing_or_deleted
 from tillhouse.plans.joins import lookup, matching, union_all
 from tillhouse.schema import DAILY_REVENUE, ORDER_ITEMS, ORDERS
 
@@ -33,7 +33,7 @@ def daily_revenue_edit(db: Database, edits: Edits) -> DataFrame:
     differences = _summed_per_day(moves).where(any_of(F.col(name) != 0 for name in _ADDITIVE))
     affected = matching(db[DAILY_REVENUE.name], differences, "shipped_date")
     merged = _summed_per_day(affected.unionByName(differences))
-    return merged.withColumn(EDIT, F.when(F.col("line_count") == 0, DELETE).otherwise(REPLACE))
+    return replacing_or_deleted(merged, gone=F.col("line_count") == 0)
 
 
 def _shipped_lines(db: Database, sign: int) -> DataFrame:

@@ -38,6 +38,11 @@ def deleted(keys: DataFrame) -> DataFrame:
     return keys.withColumn(EDIT, F.lit(DELETE))
 
 
+def replacing_or_deleted(rows: DataFrame, gone: Column) -> DataFrame:
+    """An edit that is `deleted` for the rows that are `gone` and `replacing` for the others."""
+    return rows.withColumn(EDIT, F.when(gone, DELETE).otherwise(REPLACE))
+
+
 def is_edit(rows: DataFrame) -> bool:
     """Whether `rows` is an edit rather than a whole table."""
     return EDIT in rows.columns

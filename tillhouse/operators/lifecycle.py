@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from tillhouse.database import Database
 from tillhouse.functions.conditions import is_true
 from tillhouse.operators.constraints import DUPLICATE_KEY, OUTCOME, not_refused
-from tillhouse.operators.edits import Edits, appended, conform, deleted, replacing, update_where
+from tillhouse.operators.edits import (
+    Edits,
+    appended,
+    conform,
+    deleted,
+    replacing_or_deleted,
+    update_where,
+)
 from tillhouse.operators.orders import DELETED, INSERTED, NOT_FOUND, UPDATED, screen_new_orders
 from tillhouse.operators.requests import of_kind
 from tillhouse.operators.shipping import STATE, final_states, state
@@ -106,8 +113,7 @@ def within_life(events: DataFrame, lives: DataFrame, *columns: str) -> DataFrame
 def orders_edit(lives: DataFrame) -> DataFrame:
     """The edit that leaves each touched order id with its lasting life, if it has one."""
     ended = F.col("ended_at").isNotNull()
-    removed = lives.where(ended & F.col("born_at").isNull()).select("order_id")
-    return union_all([replacing(lives.where(~ended)), deleted(removed)])
+    return replacing_or_deleted(lives.where(~ended | F.col("born_at").isNull()), gone=ended)
 
 
 def journal_of(changes: DataFrame, outcomes: DataFrame) -> DataFrame:
