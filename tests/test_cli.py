@@ -36,6 +36,11 @@ def test_from_an_extract_through_a_stream_to_reports(spark, run, shop_data, tmp_
     assert read_sales_facts(output).count() == 8
 
 
+def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(run):
+    with pytest.raises(SystemExit, match="no warehouse"):
+        run("repair")
+
+
 def test_from_csv_files(spark, run, tmp_path):
     (tmp_path / "export" / "brands").mkdir(parents=True)
     (tmp_path / "export" / "brands" / "a.csv").write_text("brand_id,brand_name\n1,Acme\n")

@@ -74,6 +74,15 @@ def test_a_file_is_appended_once_with_defaults_for_omitted_columns(spark, files,
     )
 
 
+def test_replacing_a_table_forgets_the_files_it_came_from(spark, files, warehouse):
+    folder = files(old="brand_id,brand_name\n2,Old\nx,Bad\n", new="brand_id,brand_name\n3,New\n")
+    old, new = (read_csv_files(spark, f"{folder}/{name}.csv", BRANDS) for name in ("old", "new"))
+    jobs.append_from_csv(warehouse, BRANDS, old)
+
+    assert jobs.replace_from_csv(warehouse, BRANDS, new)["quarantine"].isEmpty()
+    assert_same_rows(jobs.append_from_csv(warehouse, BRANDS, old).brands, [(2, "Old"), (3, "New")])
+
+
 def test_refusals_cascade_down_a_chain_of_managers_but_not_around_a_cycle(spark, files, warehouse):
     managers = {1: "NULL", 2: 3, 3: 2, 4: 99} | {key: key - 1 for key in range(5, 40)}
     folder = files(

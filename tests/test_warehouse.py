@@ -44,6 +44,16 @@ def test_edits_apply_in_order_and_survive_compaction(warehouse, brands):
     assert_same_rows(versions[0].brands, [(1, "Acme"), (2, "b"), (3, "c")])
 
 
+def test_only_replaced_tables_are_listed_as_unused(warehouse, shop, brands):
+    first = warehouse.reset({"brands": shop.brands, "stores": shop.stores})
+    second = warehouse.commit(first, {"brands": brands((2, "b"))})
+    folder = warehouse.folder
+    folder.write(shop.stores, f"{folder.new_directory(second.manifest)}/stores")
+
+    [replaced] = first.manifest.tables["brands"].rows
+    assert folder.unused_directories() == [f"{folder.path}/{replaced}"]
+
+
 def test_a_commit_that_fails_midway_shows_nothing(warehouse, brands):
     db = warehouse.snapshot()
     failing = db.stocks.withColumn("quantity", F.raise_error("stopped"))

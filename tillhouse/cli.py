@@ -131,6 +131,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(argv))
     command = options.pop("command")
     warehouse = Warehouse(build_session(options.pop("master")), options.pop("warehouse"))
+    starts_one = command in (build, import_all, import_table, watch)
+    if not starts_one and warehouse.folder.latest().version == 0:
+        raise SystemExit(f"There is no warehouse in {warehouse.folder.path}")
     with scratch_scope():
         command(warehouse, **options)
 

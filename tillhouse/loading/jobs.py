@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.database import Database
 from tillhouse.loading.merges import UNCHANGED, catalogue_changes, stock_count_differences
-from tillhouse.loading.records import ORIGIN, arrival, parse_records, split_records, typed_records
+from tillhouse.loading.records import arrival, parse_records, split_records, typed_records
 from tillhouse.operators import totals
 from tillhouse.operators.constraints import (
     OUTCOME,
@@ -23,7 +23,7 @@ from tillhouse.operators.constraints import (
     refuse_later_duplicates,
     refuse_missing_parent,
 )
-from tillhouse.operators.edits import Edits, appended, deleted, replacing
+from tillhouse.operators.edits import Edits, appended, conform, deleted, replacing
 from tillhouse.plans.graphs import nodes_with_unbroken_chain
 from tillhouse.plans.joins import union_all, unmatched
 from tillhouse.plans.scratch import concurrently, materialize, scratch_scope
@@ -95,9 +95,11 @@ def import_database(warehouse: Warehouse, lines: DataFrame) -> Snapshot:
 @scratch_scope()
 def replace_from_csv(warehouse: Warehouse, table: Table, lines: DataFrame) -> Snapshot:
     """Replace one table by the sound records of its files. Keys and parents are not checked."""
+    db = warehouse.snapshot()
     records = materialize(parse_records(lines, table))
-    tables = {table.name: records.where(not_refused())} | _import_logs(records)
-    return warehouse.commit(warehouse.snapshot(), tables)
+    earlier_files = db[IMPORTED_FILES.name].where(F.col("table_name") == table.name)
+    logs = _import_logs(records, forget=earlier_files)
+    return warehouse.commit(db, {table.name: records.where(not_refused())} | logs)
 
 
 @scratch_scope()
@@ -121,7 +123,7 @@ def merge_product_catalog(warehouse: Warehouse, lines: DataFrame) -> Snapshot:
         PRODUCTS.name: replacing(changes.where(F.col("action") != UNCHANGED)),
         CATALOGUE_CHANGES: changes,
     }
-    return warehouse.commit(db, tables | _import_logs(records))
+    return warehouse.commit(db, tables | _import_logs(records, forget=_files(records)))
 
 
 @scratch_scope()
@@ -131,7 +133,7 @@ def merge_stock_counts(warehouse: Warehouse, lines: DataFrame) -> Snapshot:
     records = _screen_against(db, lines, STOCKS)
     counts = materialize(stock_count_differences(db.stocks, records.where(not_refused())))
     tables = {STOCKS.name: replacing(counts), STOCK_COUNT_DIFFERENCES: counts}
-    return warehouse.commit(db, tables | _import_logs(records))
+    return warehouse.commit(db, tables | _import_logs(records, forget=_files(records)))
 
 
 def _parents_first() -> Iterator[tuple[str, ...]]:
@@ -170,19 +172,16 @@ def _screen_against(db: Database, lines: DataFrame, table: Table) -> DataFrame:
     return materialize(records)
 
 
-def _import_logs(records: DataFrame) -> Edits:
-    """Note the files as imported, and put their refused records in place of any earlier ones."""
-    files = _files(records)
-    return {
-        IMPORTED_FILES.name: replacing(files),
-        QUARANTINE.name: union_all([appended(_refused(records)), deleted(files)]),
-    }
+def _import_logs(records: DataFrame, forget: DataFrame | None = None) -> Edits:
+    """Log the files and their refused records, in place of the entries of the files to `forget`."""
+    entries = {IMPORTED_FILES.name: _files(records), QUARANTINE.name: _refused(records)}
+    dropped = [] if forget is None else [deleted(forget)]
+    return {name: union_all([appended(rows), *dropped]) for name, rows in entries.items()}
 
 
 def _files(lines: DataFrame) -> DataFrame:
-    return lines.select(*IMPORTED_FILES.key).distinct()
+    return conform(lines, IMPORTED_FILES).distinct()
 
 
 def _refused(records: DataFrame) -> DataFrame:
-    refused = records.where(~not_refused())
-    return refused.select(*ORIGIN, "line_text", F.col(OUTCOME).alias("reason"))
+    return conform(records.where(~not_refused()).withColumnRenamed(OUTCOME, "reason"), QUARANTINE)

@@ -14,6 +14,7 @@ from tillhouse.functions.conditions import any_of
 from tillhouse.functions.money import net_amount, to_cents
 from tillhouse.operators.edits import Edits, replacing_or_deleted
 from tillhouse.plans.joins import lookup, matching, union_all
+from tillhouse.plans.scratch import materialize
 from tillhouse.schema import DAILY_REVENUE, ORDER_ITEMS, ORDERS
 
 SOURCE_TABLES = (ORDERS.name, ORDER_ITEMS.name)
@@ -28,9 +29,15 @@ def daily_revenue_table(db: Database) -> DataFrame:
 
 def daily_revenue_edit(db: Database, edits: Edits) -> DataFrame:
     """The edit that brings the table in line with edits of `db`'s orders and lines."""
-    before = db.with_orders_in(union_all(edit.select("order_id") for edit in edits.values()))
+    edits = {name: materialize(edit) for name, edit in edits.items()}
+    touched = db.with_orders_in(union_all(edit.select("order_id") for edit in edits.values()))
+    before = Database.of(
+        orders=materialize(touched.orders.select("order_id", "shipped_date")),
+        order_items=materialize(touched.order_items),
+    )
     moves = _shipped_lines(before.with_edits(edits), sign=1).union(_shipped_lines(before, sign=-1))
-    differences = _summed_per_day(moves).where(any_of(F.col(name) != 0 for name in _ADDITIVE))
+    differs = any_of(F.col(name) != 0 for name in _ADDITIVE)
+    differences = materialize(_summed_per_day(moves).where(differs))
     affected = matching(db[DAILY_REVENUE.name], differences, "shipped_date")
     merged = _summed_per_day(affected.unionByName(differences))
     return replacing_or_deleted(merged, gone=F.col("line_count") == 0)

@@ -156,14 +156,21 @@ class VersionedFolder:
         return manifest
 
     def unused_directories(self) -> list[str]:
-        """Data directories that the newest version does not read, for a retention policy."""
-        used = {
-            part.split("/")[1]
-            for table in self.latest().tables.values()
-            for part in (*table.rows, *table.edits)
-        }
+        """The table directories that a retention policy may remove once older readers are done.
+
+        Those of a commit that may still be under way are left out.
+        """
+        manifest = self.latest()
+        parts = (part for table in manifest.tables.values() for part in (*table.rows, *table.edits))
+        used = {tuple(part.split("/")[1:3]) for part in parts}
         data = Folder(self.spark, f"{self.path}/data")
-        return [f"{data.path}/{name}" for name in data.names("*") if name not in used]
+        return [
+            f"{data.path}/{commit}/{name}"
+            for commit in data.names("[0-9]*-*")
+            if int(commit.partition("-")[0]) <= manifest.version
+            for name in data.names(f"{commit}/*")
+            if (commit, name) not in used
+        ]
 
     def _scan(self, directories: Iterable[str], ddl: str) -> DataFrame:
         paths = [escape_glob(f"{self.path}/{directory}") for directory in directories]

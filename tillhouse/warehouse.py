@@ -11,7 +11,7 @@ from tillhouse.database import Database
 from tillhouse.operators.daily_revenue import SOURCE_TABLES, daily_revenue_edit, daily_revenue_table
 from tillhouse.operators.edits import EDIT, conform, is_edit
 from tillhouse.operators.totals import with_totals_and_points
-from tillhouse.plans.scratch import materialize, scratch_folder, scratch_scope
+from tillhouse.plans.scratch import scratch_folder, scratch_scope
 from tillhouse.schema import DAILY_REVENUE, DECLARED, TABLES
 from tillhouse.sources.extract import open_extract
 from tillhouse.sources.versioned import Manifest, StoredTable, VersionedFolder
@@ -80,20 +80,23 @@ class Warehouse:
         empty = replace(self.folder.latest().emptied(), tables={n: _empty(n) for n in TABLES})
         return self.commit(Snapshot(self.folder, empty), tables or {})
 
+    @scratch_scope()
     def commit(self, base: Snapshot, tables: Mapping[str, DataFrame]) -> Snapshot:
         """Publish edits and whole tables, which were computed from `base`, as the next version."""
-        with scratch_scope():
-            if DAILY_REVENUE.name in base:
-                tables = _with_daily_revenue(base, tables)
-            typed = {name: _as_stored(name, rows) for name, rows in tables.items()}
-            keys = {name: table.key for name, table in DECLARED.items()}
-            return Snapshot(self.folder, self.folder.commit(base.manifest, typed, keys))
+        if DAILY_REVENUE.name in base:
+            tables = _with_daily_revenue(base, tables)
+        return self._store(base, tables)
 
     def compact(self, min_edits: int = 1) -> Snapshot:
         """Rewrite the tables that have gathered at least `min_edits` edits, to speed up reads."""
         db = self.snapshot()
         due = [name for name, table in db.manifest.tables.items() if len(table.edits) >= min_edits]
-        return self.commit(db, {name: db[name] for name in due}) if due else db
+        return self._store(db, {name: db[name] for name in due}) if due else db
+
+    def _store(self, base: Snapshot, tables: Mapping[str, DataFrame]) -> Snapshot:
+        typed = {name: _as_stored(name, rows) for name, rows in tables.items()}
+        keys = {name: table.key for name, table in DECLARED.items()}
+        return Snapshot(self.folder, self.folder.commit(base.manifest, typed, keys))
 
 
 def _empty(name: str) -> StoredTable:
@@ -113,11 +116,11 @@ def _as_stored(name: str, rows: DataFrame) -> DataFrame:
 
 def _with_daily_revenue(base: Snapshot, tables: Mapping[str, DataFrame]) -> Mapping[str, DataFrame]:
     """Add the change to the daily revenue table that follows from those to orders and lines."""
-    sources = {name: materialize(tables[name]) for name in SOURCE_TABLES if name in tables}
+    sources = {name: tables[name] for name in SOURCE_TABLES if name in tables}
     if not sources:
         return tables
     if all(map(is_edit, sources.values())):
         revenue = daily_revenue_edit(base, sources)
     else:
         revenue = daily_revenue_table(base.with_edits(sources))
-    return {**tables, **sources, DAILY_REVENUE.name: revenue}
+    return {**tables, DAILY_REVENUE.name: revenue}
