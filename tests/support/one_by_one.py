@@ -46,7 +46,9 @@ class Shop:
         for row in tables["stocks"]:
             row["before"] = row["quantity"]
             self.stocks[row["store_id"], row["product_id"]].append(row)
-        for order_id in self.orders:
+        self.ever_ordered = defaultdict(set)
+        for order_id, order in self.orders.items():
+            self.ever_ordered[order["customer_id"]].add(order_id)
             self._refresh_total(order_id)
         for customer_id in self.customers:
             self._refresh_points(customer_id)
@@ -97,6 +99,7 @@ class Shop:
         if request["order_id"] in self.orders:
             return "duplicate_key"
         order = self.orders[request["order_id"]] = self._dated(request) | {"total_amount": 0}
+        self.ever_ordered[order["customer_id"]].add(order["order_id"])
         if order["order_status"] in (1, 2, 3, 4):
             order["shipped_date"] = order["required_date"] if order["order_status"] == 4 else None
         return "inserted"
@@ -161,7 +164,8 @@ class Shop:
                 row["quantity"] += sign * (line["quantity"] or 0)
 
     def _orders_of(self, customer_id: int) -> Rows:
-        return [order for order in self.orders.values() if order["customer_id"] == customer_id]
+        orders = (self.orders.get(order_id) for order_id in self.ever_ordered[customer_id])
+        return [order for order in orders if order and order["customer_id"] == customer_id]
 
     def _refresh_total(self, order_id: int) -> None:
         amount = self._amount(self.lines[order_id])

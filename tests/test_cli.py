@@ -28,9 +28,11 @@ def test_from_an_extract_through_a_stream_to_reports(spark, run, shop_data, tmp_
     run("compact")
     run("report", tmp_path / "out", *options)
     run("facts", tmp_path / "out")
-    run("sql", "SELECT total_amount FROM orders WHERE order_id = 5")
+    run("sql", "SELECT total_amount FROM orders JOIN line_journal USING (order_id)")
+    run("check", tmp_path / "out")
 
-    assert "70.00" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert all(text in printed for text in ("70.00", "orphan_orders: 1", "missing_parents: 0"))
     output = VersionedFolder(spark, tmp_path / "out")
     assert_same_rows(output.table("store_stock"), [(1, "Road", 25), (1, "Kids", 0)])
     assert read_sales_facts(output).count() == 8

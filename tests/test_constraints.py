@@ -3,7 +3,8 @@ import pytest
 from tests.support.small_shop import line
 from tests.support.tables import assert_same_rows, frame
 from tillhouse.operators import constraints
-from tillhouse.schema import ORDER_ITEMS, ORDERS, PRODUCTS, STAFFS, STOCKS, TABLES
+from tillhouse.quality.stored_tables import all_findings
+from tillhouse.schema import BRANDS, ORDER_ITEMS, ORDERS, PRODUCTS, STAFFS, STOCKS, TABLES
 
 
 def test_the_declared_constraints():
@@ -22,6 +23,13 @@ def test_sound_tables_have_no_violations(shop, table):
     assert not table.unique or constraints.check_primary_key(rows, table).isEmpty()
 
 
+def test_findings_name_the_faulty_table(spark, shop):
+    faulty = shop.brands.union(frame(spark, BRANDS, [{"brand_id": 1}, {}, {}]))
+    findings = all_findings(shop.with_tables(brands=faulty))
+    assert_same_rows(findings["missing_values"], [("brands", "brand_id", 2)])
+    assert_same_rows(findings["repeated_keys"], [("brands", 1, 2)])
+
+
 def test_each_missing_value_is_listed(spark):
     batch = frame(spark, STOCKS, [{"quantity": 1}, {"store_id": 1, "product_id": 1}])
     found = constraints.check_not_null(batch, STOCKS).select("quantity", "column_name", "rule")

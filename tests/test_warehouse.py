@@ -1,4 +1,5 @@
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -87,6 +88,14 @@ def test_date_text_that_does_not_parse_is_reported(spark, shop_data, tmp_path):
     assert rows_of(db[jobs.UNPARSED_DATES]) == [(4, "shipped_date", "0000-00-00")]
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    shared = {"spark.checkpoint.dir": "hdfs:///shared"}
+    assert shared_root(SimpleNamespace(sparkContext=cluster, conf=shared)) == "hdfs:///shared"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(SimpleNamespace(sparkContext=cluster, conf={}))
+
+
 def test_a_scope_removes_its_own_scratch_tables_only(spark):
     def files(rows):
         return [Path(name.removeprefix("file://")) for name in rows.inputFiles()]

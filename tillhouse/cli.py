@@ -11,6 +11,7 @@ from typing import get_type_hints
 from tillhouse.changes import jobs as change_jobs
 from tillhouse.loading import jobs as load_jobs
 from tillhouse.plans.scratch import scratch_scope
+from tillhouse.quality.stored_tables import all_findings
 from tillhouse.reports.facts import publish_sales_facts, republish_months
 from tillhouse.reports.pack import ReportArguments, write_report_pack
 from tillhouse.schema import CHANGE_FEED, LINE_FEED, PRODUCTS, STOCKS, TABLES
@@ -95,6 +96,15 @@ def watch(
     stream_jobs.run(writer, checkpoint, every).awaitTermination()
 
 
+def check(warehouse: Warehouse, output: str) -> None:
+    """Write the findings of every check of the stored tables, and print how many each has."""
+    folder = VersionedFolder(warehouse.spark, output)
+    findings = all_findings(warehouse.snapshot())
+    folder.commit(folder.latest(), findings)
+    for name in findings:
+        print(f"{name}: {folder.table(name).count()}")
+
+
 def repair(warehouse: Warehouse) -> None:
     """Recompute the order totals and loyalty points that do not match the lines."""
     change_jobs.repair_totals_and_points(warehouse)
@@ -116,7 +126,7 @@ def facts(warehouse: Warehouse, output: str, months: list[str] | None) -> None:
 
 
 def sql(warehouse: Warehouse, statement: str, rows: int) -> None:
-    """Show the first rows of a Spark SQL query over the nine tables."""
+    """Show the first rows of a Spark SQL query over the tables and logs."""
     warehouse.snapshot().create_views()
     warehouse.spark.sql(statement).show(rows, truncate=False)
 
@@ -171,6 +181,7 @@ def _parser() -> argparse.ArgumentParser:
         add(watch, table=TABLES, folder="the landing folder", checkpoint=checkpoint),
     ):
         streaming.add_argument("--every", help="such as '5 minutes'; else stop when caught up")
+    add(check, output="the folder for the findings")
     add(repair)
     reporting = add(report, output="the folder for the results")
     for name, kind in get_type_hints(ReportArguments).items():

@@ -40,6 +40,9 @@ class Database:
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
 
+    def table_names(self) -> list[str]:
+        return list(TABLES)
+
     def lines_with(self, *columns: str, **computed: Column) -> DataFrame:
         """The lines of known orders, with columns of their order or computed from it."""
         named = (column.alias(name) for name, column in computed.items())
@@ -76,6 +79,6 @@ class Database:
         return Database(open_table)
 
     def create_views(self, prefix: str = "") -> None:
-        """Make the nine tables queryable by name in Spark SQL."""
-        for name in TABLES:
+        """Make the tables queryable by name in Spark SQL."""
+        for name in self.table_names():
             self[name].createOrReplaceTempView(prefix + name)

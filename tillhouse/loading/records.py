@@ -39,7 +39,7 @@ def arrival() -> Column:
 
 
 def split_records(lines: DataFrame, table_names: Collection[str] = tuple(TABLES)) -> DataFrame:
-    """The records of some tables with their file's `header` and their `fields`, null if malformed.
+    """The records of some tables with their `texts` in declared column order; null if malformed.
 
     The headers are written out first. Spark then knows their size and, unless there are millions
     of files, brings them to the records instead of shuffling all the text.
@@ -49,12 +49,15 @@ def split_records(lines: DataFrame, table_names: Collection[str] = tuple(TABLES)
         .withColumn("text", without_carriage_return(F.col("line_text")))
         .withColumn("fields", split_fields(F.col("text")))
     )
-    declared = _per_table({name: sorted(TABLES[name].source_columns) for name in table_names})
-    headers = split.where((F.col("line_no") == 1) & (F.sort_array("fields") == declared))
-    headers = materialize(headers.select("table_name", "file_id", F.col("fields").alias("header")))
+    declared = _declared_columns(table_names)
+    places = F.transform(declared, lambda name: _index_of(name, F.col("fields"))).alias("places")
+    is_header = (F.col("line_no") == 1) & (F.sort_array("fields") == F.sort_array(declared))
+    headers = materialize(split.where(is_header).select("table_name", "file_id", places))
+
     records = lookup(split.where("line_no != 1"), headers, ["table_name", "file_id"])
-    fields = F.when(F.array_size("fields") == F.array_size("header"), F.col("fields"))
-    return records.select(*ORIGIN, "line_text", "header", fields.alias("fields"))
+    texts = F.transform("places", lambda place: text_or_null(F.get("fields", place)))
+    well_formed = F.array_size("fields") == F.array_size("places")
+    return records.select(*ORIGIN, "line_text", F.when(well_formed, texts).alias("texts"))
 
 
 def typed_records(records: DataFrame, table: Table) -> DataFrame:
@@ -62,14 +65,13 @@ def typed_records(records: DataFrame, table: Table) -> DataFrame:
 
     `outcome` is `malformed`, `bad_value` or `missing_value`, and null for a sound record.
     """
-    texts = {field: F.col(f"_text_{field.name}") for field in table.source_fields}
+    texts = {field: F.get("texts", index) for index, field in enumerate(table.source_fields)}
     rules = (broken_domain_rule(text, F.col(field.name), field) for field, text in texts.items())
     # Text that fits a date column but names no day loads as null.
     unfit = any_of(rule != "date" for rule in rules)
-    outcome = F.when(F.col("fields").isNull(), MALFORMED).when(unfit, BAD_VALUE)
+    outcome = F.when(F.col("texts").isNull(), MALFORMED).when(unfit, BAD_VALUE)
     typed = (
         records.where(F.col("table_name") == table.name)
-        .withColumns({f"_text_{name}": _text_of(F.lit(name)) for name in table.source_columns})
         .withColumns({field.name: typed_value(text, field) for field, text in texts.items()})
         .select(*ORIGIN, "line_text", outcome.alias(OUTCOME), *table.source_columns)
     )
@@ -86,14 +88,18 @@ def field_values(lines: DataFrame, columns: Mapping[str, Sequence[str]]) -> Data
 
     `columns` names the wanted columns of each table. All tables are read in one pass.
     """
-    wanted = F.explode(F.when(F.col("fields").isNotNull(), _per_table(columns)))
+    wanted = F.explode(F.when(F.col("texts").isNotNull(), _per_table(columns)))
     cells = split_records(lines, columns).withColumn("column_name", wanted)
-    return cells.select(*ORIGIN, "column_name", _text_of(F.col("column_name")).alias("raw_value"))
+    index = _index_of(F.col("column_name"), _declared_columns(columns))
+    return cells.select(*ORIGIN, "column_name", F.get("texts", index).alias("raw_value"))
+
+
+def _index_of(name: Column, names: Column) -> Column:
+    return F.array_position(names, name).cast("int") - 1
 
 
-def _text_of(column_name: Column) -> Column:
-    place = F.array_position("header", column_name).cast("int")
-    return text_or_null(F.get("fields", place - 1))
+def _declared_columns(table_names: Collection[str]) -> Column:
+    return _per_table({name: TABLES[name].source_columns for name in table_names})
 
 
 def _per_table(columns: Mapping[str, Sequence[str]]) -> Column:

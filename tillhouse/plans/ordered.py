@@ -136,6 +136,7 @@ class OrderedGroups:
                 F.when(next_row.isNull(), summary).alias("_summary"),
             )
         )
+        # This window sees one row per slice, so it stays small even when there are no keys.
         earlier_slices = _up_to(-1, self.keys, [SLICE])
         carried = F.struct(
             *(r.over(F.col("_summary")[n], earlier_slices).alias(n) for n, r in columns.items())

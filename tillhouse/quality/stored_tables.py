@@ -8,12 +8,35 @@ from pyspark.sql import functions as F
 from tillhouse.database import Database
 from tillhouse.functions.dates import parse_date
 from tillhouse.functions.money import to_cents
-from tillhouse.operators.constraints import check_delete_restrict
+from tillhouse.operators.constraints import check_delete_restrict, check_not_null, check_primary_key
 from tillhouse.operators.totals import orders_with_amount
 from tillhouse.plans.joins import lookup, union_all
 from tillhouse.schema import NOT_SHIPPED, ORDER_DATES, POSITION, SHIPPED, TABLES, Field, Table
 
 
+def all_findings(db: Database) -> dict[str, DataFrame]:
+    """The result of every check for faults, by name. Sound tables give no rows in any."""
+    missing_values = (
+        check_not_null(db[name], table).select(F.lit(name).alias("table_name"), "column_name")
+        for name, table in TABLES.items()
+    )
+    repeated_keys = (
+        check_primary_key(db[name], table).select(
+            F.lit(name).alias("table_name"), F.col(table.primary_key).alias("key_value"), "copies"
+        )
+        for name, table in TABLES.items()
+        if table.unique
+    )
+    return {
+        "missing_values": union_all(missing_values).groupBy("table_name", "column_name").count(),
+        "repeated_keys": union_all(repeated_keys).distinct(),
+        "missing_parents": missing_parents(db),
+        "duplicate_stock": duplicate_stock(db),
+        "orphan_orders": orphan_orders(db),
+        "status_and_date_conflicts": status_and_date_conflicts(db),
+    }
+
+
 def missing_parents(db: Database) -> DataFrame:
     """Each foreign key value that names no parent, with the number of rows that hold it.
 

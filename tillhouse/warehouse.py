@@ -32,6 +32,10 @@ class Snapshot(Database):
         """Whether the table has been written."""
         return name in self.manifest.tables
 
+    def table_names(self) -> list[str]:
+        """The nine tables, and the logs and results that have been written."""
+        return list({**TABLES, **self.manifest.tables})
+
     def _read(self, name: str) -> DataFrame:
         stored = self.manifest.tables.get(name) or _empty(name)
         origin = self.manifest.properties
