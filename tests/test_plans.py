@@ -8,6 +8,7 @@ import pytest
 from tests.support.small_shop import line, numbered
 from tests.support.tables import frame
 from tillhouse.changes import jobs
+from tillhouse.operators.edits import replacing
 from tillhouse.plans.joins import lookup
 from tillhouse.reports import standard
 from tillhouse.reports.pack import report_pack
@@ -47,6 +48,11 @@ def test_reports_need_no_python_and_no_cross_join(shop, plan):
         assert not re.search("EvalPython|InArrow|InPandas|Cartesian|NestedLoop", plan(report))
 
 
+def test_edits_of_a_table_that_began_empty_need_no_nested_loop(shop, warehouse, plan):
+    db = warehouse.commit(warehouse.reset(), {"brands": replacing(shop.brands)})
+    assert "NestedLoop" not in plan(db.brands)
+
+
 @pytest.mark.parametrize("report", [standard.best_sellers, standard.top_customers])
 def test_rankings_are_cut_before_the_shuffle(shop, plan, report):
     assert re.search("WindowGroupLimit .* Partial", plan(report(shop)))
