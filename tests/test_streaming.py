@@ -1,5 +1,7 @@
 """However a feed is cut into batches and whenever its job stops, the tables end up the same."""
 
+import os
+import time
 from functools import partial
 from itertools import count
 
@@ -18,8 +20,13 @@ from tillhouse.sources.csv_files import stream_csv_files
 from tillhouse.streaming import jobs, queries
 
 
+def backdate(path, days):
+    modified = time.time() - days * 86_400
+    os.utime(path, (modified, modified))
+
+
 class Landing:
-    """A folder in which the files of a feed arrive."""
+    """A folder in which the files of a feed arrive, each 30 days older than the one before."""
 
     def __init__(self, spark, parent, feed):
         self.folder, self.feed, self.numbers = parent / feed.name, feed, count()
@@ -27,7 +34,10 @@ class Landing:
         self.stream = jobs.read_feed(spark, self.folder, feed)
 
     def deliver(self, rows):
-        pq.write_table(arrow_table(self.feed, rows), self.folder / f"{next(self.numbers)}.parquet")
+        number = next(self.numbers)
+        path = self.folder / f"{number}.parquet"
+        pq.write_table(arrow_table(self.feed, rows), path)
+        backdate(path, days=30 * number)
 
 
 class StopsAfterCommit(Warehouse):
@@ -181,10 +191,14 @@ def test_each_csv_file_is_loaded_once(spark, warehouse, run_with_a_stop, tmp_pat
     text = "product_id,order_id,quantity,list_price,discount\n2,1,3,4,0\n2,1,3,4,0\n2,1\n"
     arriving = stream_csv_files(spark, str(folder), ORDER_ITEMS)
 
+    def deliver_an_old_file():
+        (folder / "b.csv").write_text(text)
+        backdate(folder / "b.csv", days=30)
+
     db = run_with_a_stop(
         partial(jobs.stream_csv_import, arriving, table=ORDER_ITEMS),
         partial((folder / "a.csv").write_text, text),
-        partial((folder / "b.csv").write_text, text),
+        deliver_an_old_file,
     )
     assert_same_rows(db.order_items, [(1, 2, 3, 4, 0)] * 4)
     assert_same_rows(db["quarantine"].select("line_no", "line_text"), [(4, "2,1")] * 2)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.plans.joins import lookup, union_all
 from tillhouse.plans.scratch import materialize
 from tillhouse.schema import TABLES, Table
-from tillhouse.sources.filesystem import Folder, escape_glob
+from tillhouse.sources.filesystem import FILES_OF_ANY_AGE, Folder, escape_glob
 
 # Only a line feed ends a line, so that a carriage return inside a field stays there.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -36,8 +36,12 @@ def read_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_csv_files(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """The lines of files as they land in a folder. Pass each batch through `number_lines`."""
-    return _with_origin(spark.readStream.options(**_TEXT_OPTIONS).text(folder), table)
+    """The lines of files as they land in a folder. Pass each batch through `number_lines`.
+
+    Spark's file stream knows a file by its path, so each needs a name of its own.
+    """
+    reader = spark.readStream.options(**_TEXT_OPTIONS, **FILES_OF_ANY_AGE)
+    return _with_origin(reader.text(folder), table)
 
 
 def number_lines(text: DataFrame) -> DataFrame:

@@ -7,6 +7,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# By default a file stream skips files a week older than the newest, and moved files keep their age.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def escape_glob(path: str) -> str:
     """A pattern that matches exactly `path`."""

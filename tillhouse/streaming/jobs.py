@@ -34,7 +34,7 @@ from tillhouse.schema import (
     Table,
 )
 from tillhouse.sources.csv_files import number_lines
-from tillhouse.sources.filesystem import escape_glob
+from tillhouse.sources.filesystem import FILES_OF_ANY_AGE, escape_glob
 from tillhouse.streaming.running_tables import daily_demand_edits, line_match_edits
 from tillhouse.warehouse import Warehouse
 
@@ -56,7 +56,7 @@ def read_feed(
     spark: SparkSession, path: str, feed: Table, files_per_batch: int | None = None
 ) -> DataFrame:
     """A feed as a stream, from one Parquet file or a folder in which its files land."""
-    reader = spark.readStream.schema(feed.source_ddl)
+    reader = spark.readStream.schema(feed.source_ddl).options(**FILES_OF_ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a folder or a pattern but no plain file, so this names it by pattern.
