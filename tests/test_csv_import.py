@@ -74,6 +74,13 @@ def test_a_file_is_appended_once_with_defaults_for_omitted_columns(spark, files,
     )
 
 
+def test_new_content_under_a_known_file_name_is_loaded_once(spark, files, warehouse):
+    for record in ("2,Monday", "3,Tuesday", "3,Tuesday"):
+        folder = files(daily=f"brand_id,brand_name\n{record}\n")
+        db = jobs.append_from_csv(warehouse, BRANDS, read_csv_files(spark, folder, BRANDS))
+    assert_same_rows(db.brands, [(1, "Acme"), (2, "Monday"), (3, "Tuesday")])
+
+
 def test_replacing_a_table_forgets_the_files_it_came_from(spark, files, warehouse):
     folder = files(old="brand_id,brand_name\n2,Old\nx,Bad\n", new="brand_id,brand_name\n3,New\n")
     old, new = (read_csv_files(spark, f"{folder}/{name}.csv", BRANDS) for name in ("old", "new"))

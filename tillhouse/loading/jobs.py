@@ -14,18 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.database import Database
+from tillhouse.loading.import_log import files_of, import_logs, not_yet_imported, refused_records
 from tillhouse.loading.merges import UNCHANGED, catalogue_changes, stock_count_differences
 from tillhouse.loading.records import arrival, parse_records, split_records, typed_records
 from tillhouse.operators import totals
 from tillhouse.operators.constraints import (
-    OUTCOME,
     not_refused,
     refuse_later_duplicates,
     refuse_missing_parent,
 )
-from tillhouse.operators.edits import Edits, appended, conform, deleted, replacing
+from tillhouse.operators.edits import appended, replacing
 from tillhouse.plans.graphs import nodes_with_unbroken_chain
-from tillhouse.plans.joins import union_all, unmatched
+from tillhouse.plans.joins import union_all
 from tillhouse.plans.scratch import concurrently, materialize, scratch_scope
 from tillhouse.quality.stored_tables import unparsed_dates
 from tillhouse.schema import (
@@ -87,8 +87,8 @@ def import_database(warehouse: Warehouse, lines: DataFrame) -> Snapshot:
             judged[name] = refuse_later_duplicates(judged[name], table.primary_key, arrival())
     return warehouse.reset(
         {name: rows.where(not_refused()) for name, rows in judged.items()}
-        | {QUARANTINE.name: union_all(map(_refused, judged.values()))}
-        | {IMPORTED_FILES.name: _files(lines)}
+        | {QUARANTINE.name: union_all(map(refused_records, judged.values()))}
+        | {IMPORTED_FILES.name: files_of(lines, TABLES)}
     )
 
 
@@ -98,18 +98,20 @@ def replace_from_csv(warehouse: Warehouse, table: Table, lines: DataFrame) -> Sn
     db = warehouse.snapshot()
     records = materialize(parse_records(lines, table))
     earlier_files = db[IMPORTED_FILES.name].where(F.col("table_name") == table.name)
-    logs = _import_logs(records, forget=earlier_files)
+    logs = import_logs(files_of(lines, [table.name]), records, forget=earlier_files)
     return warehouse.commit(db, {table.name: records.where(not_refused())} | logs)
 
 
 @scratch_scope()
 def append_from_csv(warehouse: Warehouse, table: Table, lines: DataFrame) -> Snapshot:
-    """Append the sound records of files not imported before. Keys and parents are not checked."""
+    """Append the sound records of files not imported before. Keys and parents are not checked.
+
+    A file is known by its path and content together, so a daily `orders.csv` loads every day.
+    """
     db = warehouse.snapshot()
-    named = lines.withColumn("file_id", F.col("file_id").cast("string"))
-    new_lines = unmatched(named, db[IMPORTED_FILES.name], IMPORTED_FILES.key)
+    files, new_lines = not_yet_imported(db, lines, [table.name])
     records = materialize(parse_records(new_lines, table))
-    edits = {table.name: appended(records.where(not_refused()))} | _import_logs(records)
+    edits = {table.name: appended(records.where(not_refused()))} | import_logs(files, records)
     return warehouse.commit(db, edits)
 
 
@@ -123,7 +125,8 @@ def merge_product_catalog(warehouse: Warehouse, lines: DataFrame) -> Snapshot:
         PRODUCTS.name: replacing(changes.where(F.col("action") != UNCHANGED)),
         CATALOGUE_CHANGES: changes,
     }
-    return warehouse.commit(db, tables | _import_logs(records, forget=_files(records)))
+    files = files_of(lines, [PRODUCTS.name])
+    return warehouse.commit(db, tables | import_logs(files, records, forget=files))
 
 
 @scratch_scope()
@@ -133,7 +136,8 @@ def merge_stock_counts(warehouse: Warehouse, lines: DataFrame) -> Snapshot:
     records = _screen_against(db, lines, STOCKS)
     counts = materialize(stock_count_differences(db.stocks, records.where(not_refused())))
     tables = {STOCKS.name: replacing(counts), STOCK_COUNT_DIFFERENCES: counts}
-    return warehouse.commit(db, tables | _import_logs(records, forget=_files(records)))
+    files = files_of(lines, [STOCKS.name])
+    return warehouse.commit(db, tables | import_logs(files, records, forget=files))
 
 
 def _parents_first() -> Iterator[tuple[str, ...]]:
@@ -170,18 +174,3 @@ def _screen_against(db: Database, lines: DataFrame, table: Table) -> DataFrame:
     for field in table.foreign_keys:
         records = refuse_missing_parent(records, field, db[field.parent])
     return materialize(records)
-
-
-def _import_logs(records: DataFrame, forget: DataFrame | None = None) -> Edits:
-    """Log the files and their refused records, in place of the entries of the files to `forget`."""
-    entries = {IMPORTED_FILES.name: _files(records), QUARANTINE.name: _refused(records)}
-    dropped = [] if forget is None else [deleted(forget)]
-    return {name: union_all([appended(rows), *dropped]) for name, rows in entries.items()}
-
-
-def _files(lines: DataFrame) -> DataFrame:
-    return conform(lines, IMPORTED_FILES).distinct()
-
-
-def _refused(records: DataFrame) -> DataFrame:
-    return conform(records.where(~not_refused()).withColumnRenamed(OUTCOME, "reason"), QUARANTINE)

@@ -241,7 +241,9 @@ REMOVED_LINES = Table(
     ),
 )
 _IMPORT_FILE = (Field("table_name", "string"), Field("file_id", "string"))
-IMPORTED_FILES = Table("imported_files", _IMPORT_FILE, key=("table_name", "file_id"))
+IMPORTED_FILES = Table(
+    "imported_files", (*_IMPORT_FILE, Field("digest", "bigint")), key=("table_name", "file_id")
+)
 QUARANTINE = Table(
     "quarantine",
     (
