@@ -33,6 +33,22 @@ def test_month_and_store_filters_reach_the_scan(shop, plan):
     assert "EqualTo(store_id,1)" in text
 
 
+@pytest.mark.parametrize(
+    "report, arguments",
+    [
+        (standard.revenue_on, [date(2016, 1, 3)]),
+        (standard.monthly_revenue_of_store, [1]),
+        (standard.best_sellers_of_store, [1, 1, 2016]),
+        (standard.top_customers_in_month, [date(2016, 1, 3), 5]),
+    ],
+)
+def test_a_single_case_joins_orders_to_lines_once(shop, plan, configure, report, arguments):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    text = plan(report(shop, *arguments))
+    assert len(re.findall(r"Join \[order_id#\w+\]", text)) == 1
+    assert (text.count("/orders]"), text.count("/order_items]")) == (1, 1)
+
+
 def test_an_order_lookup_filters_both_tables(shop, plan):
     scans = re.findall("FileScan .*", plan(standard.order_with_lines(shop, 2)))
     assert len(scans) >= 2 and all("EqualTo(order_id,2)" in scan for scan in scans)

@@ -47,7 +47,7 @@ class Database:
         """The lines of known orders, with columns of their order or computed from it."""
         named = (column.alias(name) for name, column in computed.items())
         orders = self.orders.select("order_id", *columns, *named)
-        return lookup(self.order_items, orders, "order_id", "inner")
+        return self.order_items.join(orders, "order_id")
 
     def with_tables(self, **tables: DataFrame) -> Database:
         """This database with some tables exchanged."""

@@ -1,14 +1,15 @@
 """The eight standard reports.
 
-Most come in two forms: one over all stores, days or months, and one for a single case. The second
-narrows the orders first, so that only their lines are aggregated, and then calls the first.
+Most come in two forms, which both join orders to lines once. The form over all stores, days or
+months sums the lines per order first, so that fewer rows are shuffled. The form for a single case
+narrows the orders first, so that only their lines are summed.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.database import Database
@@ -29,13 +30,13 @@ def daily_revenue(db: Database) -> DataFrame:
 
 def revenue_on(db: Database, shipped_date: date) -> DataFrame:
     """The revenue shipped on one day: always one row, null if nothing shipped."""
-    that_day = daily_revenue(_narrowed(db, F.col("shipped_date") == shipped_date))
-    return that_day.agg(F.max("total_revenue").alias("total_revenue"))
+    lines = db.lines_with("shipped_date").where(F.col("shipped_date") == shipped_date)
+    return lines.agg(to_cents(F.sum(net_amount())).alias("total_revenue"))
 
 
 def product_sales(db: Database, start: date, end: date) -> DataFrame:
     """Units, revenue and share of revenue per product ordered from `start` to `end`, by units."""
-    lines = _narrowed(db, F.col("order_date").between(start, end)).order_items
+    lines = db.lines_with("order_date").where(F.col("order_date").between(start, end))
     sold = lines.groupBy("product_id").agg(
         F.sum("quantity").alias("total_quantity_sold"),
         F.sum(net_amount()).alias("total_sales_amount"),
@@ -55,26 +56,14 @@ def monthly_revenue(db: Database) -> DataFrame:
     form a null month, which comes first.
     """
     bills = db.order_items.groupBy("order_id").agg(F.sum(to_cents(net_amount())).alias("bill"))
-    months = (
-        db.orders.where(F.col("order_status") == SHIPPED)
-        .join(bills, "order_id")
-        .groupBy("store_id", month_start("shipped_date").alias("month"))
-        .agg(F.sum("bill").alias("total_revenue"))
-    )
-    previous = F.lag("total_revenue", 1, 0).over(Window.partitionBy("store_id").orderBy("month"))
-    change = percentage(F.col("total_revenue") - F.col("prev_revenue"), F.col("prev_revenue"))
-    return months.select(
-        "store_id",
-        month_label("month").alias("time"),
-        "total_revenue",
-        previous.alias("prev_revenue"),
-    ).withColumn("percent_change", change)
+    return _revenue_by_month(db.orders.join(bills, "order_id"))
 
 
 def monthly_revenue_of_store(db: Database, store_id: int) -> DataFrame:
     """One store's rows of `monthly_revenue`, in month order."""
-    months = monthly_revenue(_narrowed(db, F.col("store_id") == store_id))
-    return months.drop("store_id").orderBy("time")
+    lines = db.lines_with("store_id", "order_status", "shipped_date")
+    bills = lines.where(F.col("store_id") == store_id).withColumn("bill", to_cents(net_amount()))
+    return _revenue_by_month(bills).drop("store_id").orderBy("time")
 
 
 def best_sellers(db: Database, limit: int = 5) -> DataFrame:
@@ -107,7 +96,7 @@ def best_sellers_of_store(
 ) -> DataFrame:
     """One store's best sellers of one month, best first."""
     orders = (F.col("store_id") == store_id) & in_month("order_date", year, month)
-    ranked = best_sellers(_narrowed(db, orders), limit)
+    ranked = best_sellers(db.with_tables(orders=db.orders.where(orders)), limit)
     return ranked.orderBy("sales_rank").select(*PRODUCTS.columns, "total_quantity")
 
 
@@ -153,26 +142,13 @@ def top_customers(db: Database, limit: int = 5) -> DataFrame:
 
     Names are looked up after the ranking, so an unknown customer takes a place and leaves a gap.
     """
-    spend = (
-        orders_with_amount(db)
-        .where(F.col("order_date").isNotNull())
-        .groupBy(month_start("order_date").alias("month_start"), "customer_id")
-        .agg(F.sum("amount").alias("spend"))
-    )
-    order = [F.desc_nulls_last("spend"), "customer_id"]
-    ranked = top_per_group(spend, ["month_start"], order, limit, "spend_rank")
-    return ranked.join(db.customers, "customer_id").select(
-        "month_start",
-        "spend_rank",
-        "first_name",
-        "last_name",
-        to_cents("spend").alias("total_spent"),
-    )
+    return _top_spenders(db, orders_with_amount(db), limit)
 
 
 def top_customers_in_month(db: Database, day: date, limit: int) -> DataFrame:
     """The highest spenders of the month that holds `day`, highest first."""
-    ranked = top_customers(_narrowed(db, in_month("order_date", day.year, day.month)), limit)
+    lines = db.lines_with("customer_id", "order_date").withColumn("amount", net_amount())
+    ranked = _top_spenders(db, lines.where(in_month("order_date", day.year, day.month)), limit)
     return ranked.orderBy("spend_rank").select("first_name", "last_name", "total_spent")
 
 
@@ -190,5 +166,34 @@ def stock_of_product(db: Database, product_id: int) -> DataFrame:
     return db.stocks.where(F.col("product_id") == product_id)
 
 
-def _narrowed(db: Database, condition: Column) -> Database:
-    return db.with_orders(db.orders.where(condition))
+def _revenue_by_month(bills: DataFrame) -> DataFrame:
+    months = (
+        bills.where(F.col("order_status") == SHIPPED)
+        .groupBy("store_id", month_start("shipped_date").alias("month"))
+        .agg(F.sum("bill").alias("total_revenue"))
+    )
+    previous = F.lag("total_revenue", 1, 0).over(Window.partitionBy("store_id").orderBy("month"))
+    change = percentage(F.col("total_revenue") - F.col("prev_revenue"), F.col("prev_revenue"))
+    return months.select(
+        "store_id",
+        month_label("month").alias("time"),
+        "total_revenue",
+        previous.alias("prev_revenue"),
+    ).withColumn("percent_change", change)
+
+
+def _top_spenders(db: Database, amounts: DataFrame, limit: int) -> DataFrame:
+    spend = (
+        amounts.where(F.col("order_date").isNotNull())
+        .groupBy(month_start("order_date").alias("month_start"), "customer_id")
+        .agg(F.sum("amount").alias("spend"))
+    )
+    order = [F.desc_nulls_last("spend"), "customer_id"]
+    ranked = top_per_group(spend, ["month_start"], order, limit, "spend_rank")
+    return ranked.join(db.customers, "customer_id").select(
+        "month_start",
+        "spend_rank",
+        "first_name",
+        "last_name",
+        to_cents("spend").alias("total_spent"),
+    )
