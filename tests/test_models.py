@@ -8,10 +8,12 @@ import pandas as pd
 import pytest
 
 from tests.support.one_by_one import to_date
+from tests.support.small_shop import SMALL_SHOP, line
 from tests.support.tables import read_extract, rows_of, run_sql, write_extract
 from tillhouse import open_extract
 from tillhouse.analytics.queries import customer_rfm_scores
 from tillhouse.models import queries
+from tillhouse.models.demand_forecast import forecast_demand
 from tillhouse.models.late_shipment import LateShipmentModel
 from tillhouse.models.segments import MEASURES
 from tillhouse.plain_sql import plain_sql, with_shared_views
@@ -70,6 +72,22 @@ def test_demand_forecast_beats_the_yearly_mean(spark, medium_data, other_future,
     assert_same_estimates(forecast, again, ["category_id", "month_start"], "forecast_units")
 
 
+def test_the_forecast_follows_a_trend_that_only_the_oldest_year_shows(spark, tmp_path):
+    def july_forecast(orders_per_july):
+        years = [year for year, orders in enumerate(orders_per_july, 2015) for _ in range(orders)]
+        tables = SMALL_SHOP | {
+            "orders": [{"order_id": n, "order_date": f"{y}-7-1"} for n, y in enumerate(years)],
+            "order_items": [line(n, 1, 1) for n in range(len(years))],
+        }
+        data = write_extract(tmp_path / str(len(years)), tables)
+        forecast = forecast_demand(open_extract(spark, data), queries.CUTOFF, months=1)
+        return forecast.where("category_id = 1").first().forecast_units
+
+    assert july_forecast([1000, 1000, 1000]) == pytest.approx(1000)
+    assert july_forecast([500, 1000, 1000]) == pytest.approx(1490, rel=0.01)
+    assert july_forecast([300, 900, 2700]) == pytest.approx(8100, rel=0.01)
+
+
 def test_late_shipments(spark, medium_data, other_future, shop, tmp_path):
     scored = queries.predict_late_shipment(spark, medium_data, output_dir=tmp_path).toPandas()
     assert area_under_curve(scored.is_late, scored.late_probability) >= 0.75

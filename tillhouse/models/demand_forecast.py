@@ -1,14 +1,15 @@
-"""Monthly units per category, forecast from the last two years.
+"""Monthly units per category, forecast from a level, a trend and a season over all earlier months.
 
-The forecast for a month is the category's yearly units, grown at the chain's rate, times the share
-of the year that the month has had. Shares are taken from the number of orders, which a few bulk
-purchases cannot distort, and a small category's shares lean on those of the whole chain.
+The chain grows by a steady factor per month, and each calendar month has its share of the sales.
+Both are taken from the number of orders, which a few bulk purchases cannot distort, and a small
+category's shares lean on those of the whole chain.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +20,8 @@ from tillhouse.plans.scratch import materialize
 
 # A category's own season is blended with this many orders that follow the chain's.
 PRIOR_ORDERS = 500
-# Growth outside these bounds points to a partial first year rather than to a trend.
-LEAST_GROWTH, MOST_GROWTH = 0.5, 2.0
+# The monthly growth that is plausible before any order is seen. It steadies a very short history.
+PRIOR_GROWTH_SPREAD = 0.05
 
 
 def forecast_demand(db: Database, first_month: date, months: int = 6) -> DataFrame:
@@ -35,15 +36,15 @@ def forecast_demand(db: Database, first_month: date, months: int = 6) -> DataFra
     offset, units, orders = F.col("offset"), F.col("units"), F.col("orders")
     lines = db.lines_with(offset=month_number("order_date") - month_number(start))
     monthly = materialize(
-        lookup(lines.where(offset.between(-24, months - 1)), db.products, "product_id", "inner")
+        lookup(lines.where(offset < months), db.products, "product_id", "inner")
         .groupBy("category_id", "offset")
         .agg(F.sum("quantity").alias("units"), F.count_distinct("order_id").alias("orders"))
     )
-    growth, chain_shares = _chain_pattern(monthly)
+    chain_shares, projections = _chain_pattern(monthly)
 
     years = monthly.groupBy("category_id").agg(
         F.sum(F.when(offset.between(-12, -1), units)).alias("last_year"),
-        F.sum(F.when(offset < -12, units)).alias("year_before"),
+        F.sum(F.when(offset < 0, units)).alias("all_units"),
         F.sum(F.when(offset < 0, orders)).alias("all_orders"),
     )
     seasons = monthly.groupBy("category_id", F.pmod(offset, F.lit(12)).alias("offset")).agg(
@@ -56,15 +57,14 @@ def forecast_demand(db: Database, first_month: date, months: int = 6) -> DataFra
         .join(seasons, ["category_id", "offset"], "left")
         .fillna(0)
     )
-    last_year, year_before = F.col("last_year"), F.col("year_before")
-    level = (last_year * growth + year_before * growth**2) / 2 if growth else last_year
     chain_share = F.lit(chain_shares)[offset]
     share = (orders + PRIOR_ORDERS * chain_share) / (F.col("all_orders") + PRIOR_ORDERS)
+    forecast = F.col("all_units") * share * F.lit(projections)[offset]
     return grid.select(
         "category_id",
         F.add_months(start, offset).alias("month_start"),
-        F.greatest(level * share, F.lit(0.0)).alias("forecast_units"),
-        (last_year / 12).alias("baseline_units"),
+        F.greatest(forecast, F.lit(0.0)).alias("forecast_units"),
+        (F.col("last_year") / 12).alias("baseline_units"),
         "actual_units",
     )
 
@@ -78,14 +78,39 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
     )
 
 
-def _chain_pattern(monthly: DataFrame) -> tuple[float | None, list[float]]:
-    """The chain's yearly growth, if two years show it, and each coming month's share of a year."""
-    past = monthly.where("offset < 0").groupBy("offset").sum("units", "orders")
-    yearly_units, monthly_orders = [0] * 2, [0] * 12
-    for offset, units, orders in past.take(24):
-        year, month = divmod(offset + 24, 12)
-        yearly_units[year] += units or 0
-        monthly_orders[month] += orders
-    growth = yearly_units[1] / max(yearly_units[0], 1)
-    shares = [orders / max(sum(monthly_orders), 1) for orders in monthly_orders]
-    return (growth if LEAST_GROWTH <= growth <= MOST_GROWTH else None), shares
+def _chain_pattern(monthly: DataFrame) -> tuple[list[float], list[float]]:
+    """Two figures for each of the next twelve months, from one row per earlier month.
+
+    The first is its calendar month's share of all orders so far. The second is what it will sell
+    against the sum of that calendar month in all earlier years.
+    """
+    history = monthly.where("offset < 0").groupBy("offset").sum("orders")
+    offsets, orders = np.array(sorted(history.collect()), np.int64).reshape(-1, 2).T
+    seasons = [offsets % 12 == month for month in range(12)]
+    growth = _monthly_growth([(offsets[same], orders[same]) for same in seasons if same.any()])
+    shares = [float(orders[same].sum() / max(orders.sum(), 1)) for same in seasons]
+    projections = [
+        float(np.exp(-np.logaddexp.reduce(growth * (offsets[same] - month)))) if same.any() else 0.0
+        for month, same in enumerate(seasons)
+    ]
+    return shares, projections
+
+
+def _monthly_growth(seasons: list[tuple[np.ndarray, np.ndarray]]) -> float:
+    """The log growth of a Poisson regression of orders on time, with a level per calendar month.
+
+    At the best fit the model's orders are on average as old as the real ones.
+    """
+
+    def slope_of_likelihood(growth: float) -> float:
+        slope = -growth / PRIOR_GROWTH_SPREAD**2
+        for offsets, orders in seasons:
+            fitted = orders.sum() * np.exp(growth * offsets - np.logaddexp.reduce(growth * offsets))
+            slope += (orders - fitted) @ offsets
+        return slope
+
+    low, high = -10.0, 10.0
+    while high - low > 1e-12:
+        middle = (low + high) / 2
+        low, high = (middle, high) if slope_of_likelihood(middle) > 0 else (low, middle)
+    return low

@@ -17,8 +17,6 @@ STORE_EFFECTS = "store_effects"
 
 # A store's record is blended with this many orders at the chain's share of late ones.
 PRIOR_ORDERS = 30
-# Beyond this many days, more time to ship makes no further difference.
-LONGEST_LEAD_DAYS = 14
 
 
 @dataclass(frozen=True)
@@ -56,18 +54,17 @@ class LateShipmentModel:
         folder.commit(folder.latest(), tables)
 
     def score(self, orders: DataFrame) -> DataFrame:
-        """Add `late_probability`; null without an order date. An unseen store counts as average."""
+        """Add `late_probability`; null if either date is. An unseen store counts as average."""
         probability = self.regression.probability(_features()).alias("late_probability")
         return lookup(orders, self.store_effects, "store_id").select(*orders.columns, probability)
 
 
 def _features() -> Features:
-    lead = F.datediff("required_date", "order_date")
-    lead_days = F.greatest(F.least(lead, F.lit(LONGEST_LEAD_DAYS)), F.lit(0))
+    lead_days = F.datediff("required_date", "order_date")
     season = F.month("order_date") * (math.tau / 12)
     return {
         "lead_days": lead_days,
-        "log_lead_days": F.log1p(lead_days),
+        "log_lead_days": F.signum(lead_days) * F.log1p(F.abs(lead_days)),
         "season_sine": F.sin(season),
         "season_cosine": F.cos(season),
         "store_effect": F.coalesce("store_effect", F.lit(0.0)),

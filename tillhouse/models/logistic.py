@@ -31,11 +31,10 @@ class LogisticModel:
     def fit(cls, examples: DataFrame, features: Features, label: str) -> LogisticModel:
         """Fit to a boolean label. Without both outcomes the model gives their smoothed share.
 
-        Features are rounded to one decimal and equal examples merged into one with a weight, so
-        the optimizer's passes run over those cells and not over all examples.
+        Equal examples are merged into one with a weight, which leaves the fit as it is.
         """
-        rounded = [F.round(value.cast("double"), 1).alias(name) for name, value in features.items()]
-        cells = materialize(examples.groupBy(*rounded, label).count())
+        values = [value.cast("double").alias(name) for name, value in features.items()]
+        cells = materialize(examples.groupBy(*values, label).count())
         outcomes = dict(cells.groupBy(label).sum("count").take(2))
         if len(outcomes) < 2:
             return cls(math.log((outcomes.get(True, 0) + 1) / (outcomes.get(False, 0) + 1)), {})
