@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.money import with_doubles
 from tillhouse.operators import constraints
 from tillhouse.operators.requests import of_kind
+from tillhouse.plans.scratch import scratch_folder
 from tillhouse.quality import import_files, stored_tables
 from tillhouse.schema import CHANGE_FEED, DELETE_ORDER, IMPORT_LINES, ORDERS
 from tillhouse.sources.extract import FILE_NAMES, open_extract, read_table
+from tillhouse.sources.versioned import VersionedFolder
 
 
 def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,9 +29,17 @@ def check_value_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     return import_files.unfit_values(read_table(spark, data_dir, IMPORT_LINES))
 
 
-def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Foreign key values that name no parent row, under the table names of the extract."""
-    missing = stored_tables.missing_parents(open_extract(spark, data_dir))
+def check_foreign_keys(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Foreign key values that name no parent row, under the table names of the extract.
+
+    The violating rows themselves are published in `output_dir`, by default a scratch folder.
+    """
+    findings = stored_tables.broken_references(open_extract(spark, data_dir))
+    missing = findings.pop(stored_tables.MISSING_PARENTS)
+    output = VersionedFolder(spark, output_dir or scratch_folder(spark))
+    output.commit(output.latest(), findings)
     return missing.replace(FILE_NAMES, subset="table_name")
 
 

@@ -10,7 +10,7 @@ UNION ALL
 SELECT 'staffs', staff_id
 FROM staffs s
 ANTI JOIN store_orders USING (staff_id)
-ANTI JOIN staffs r ON r.manager_id = s.staff_id
+ANTI JOIN staffs r ON r.manager_id = s.staff_id AND r.staff_id <> s.staff_id
 UNION ALL
 SELECT 'stores', store_id
 FROM stores

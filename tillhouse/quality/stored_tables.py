@@ -8,11 +8,19 @@ from pyspark.sql import functions as F
 from tillhouse.database import Database
 from tillhouse.functions.dates import parse_date
 from tillhouse.functions.money import to_cents
-from tillhouse.operators.constraints import check_delete_restrict, check_not_null, check_primary_key
+from tillhouse.operators.constraints import (
+    MISSING_PARENT,
+    check_delete_restrict,
+    check_not_null,
+    check_primary_key,
+)
 from tillhouse.operators.totals import orders_with_amount
 from tillhouse.plans.joins import lookup, union_all
+from tillhouse.plans.scratch import materialize
 from tillhouse.schema import NOT_SHIPPED, ORDER_DATES, POSITION, SHIPPED, TABLES, Field, Table
 
+MISSING_PARENTS = "missing_parents"
+
 
 def all_findings(db: Database) -> dict[str, DataFrame]:
     """The result of every check for faults, by name. Sound tables give no rows in any."""
@@ -30,18 +38,38 @@ def all_findings(db: Database) -> dict[str, DataFrame]:
     return {
         "missing_values": union_all(missing_values).groupBy("table_name", "column_name").count(),
         "repeated_keys": union_all(repeated_keys).distinct(),
-        "missing_parents": missing_parents(db),
+        **broken_references(db),
         "duplicate_stock": duplicate_stock(db),
         "orphan_orders": orphan_orders(db),
         "status_and_date_conflicts": status_and_date_conflicts(db),
     }
 
 
+def broken_references(db: Database) -> dict[str, DataFrame]:
+    """`missing_parents`, and as `<table>_without_parent` each child table's violating rows.
+
+    A row is there once per broken `column_name`, with the `rule`.
+    """
+    missing = materialize(missing_parents(db))
+
+    def violations(table: Table, field: Field) -> DataFrame:
+        named = (F.col("table_name") == table.name) & (F.col("column_name") == field.name)
+        values = missing.where(named).select(F.col("missing_id").alias(field.name))
+        rows = db[table.name].join(values, field.name, "left_semi")
+        return rows.withColumns({"column_name": F.lit(field.name), "rule": F.lit(MISSING_PARENT)})
+
+    return {MISSING_PARENTS: missing} | {
+        f"{name}_without_parent": union_all(violations(table, key) for key in table.foreign_keys)
+        for name, table in TABLES.items()
+        if table.foreign_keys
+    }
+
+
 def missing_parents(db: Database) -> DataFrame:
     """Each foreign key value that names no parent, with the number of rows that hold it.
 
     Values are counted before they meet their parents, so a hot one is a single row in the join.
-    `constraints.check_foreign_keys` gives the violating rows themselves.
+    `constraints.check_foreign_keys` checks an incoming batch.
     """
 
     def of_column(table: Table, field: Field) -> DataFrame:
@@ -59,7 +87,9 @@ def missing_parents(db: Database) -> DataFrame:
 
 
 def unused_rows(db: Database) -> DataFrame:
-    """The keys of all parent tables that no row names, so that nothing blocks their deletion."""
+    """The keys of all parent tables that no other row names."""
+    other_manager = F.nullif("manager_id", "staff_id")
+    db = db.with_tables(staffs=db.staffs.withColumn("manager_id", other_manager))
     parents = sorted({field.parent for table in TABLES.values() for field in table.foreign_keys})
     return union_all(
         check_delete_restrict(db, TABLES[name], db[name])
