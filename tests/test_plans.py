@@ -4,12 +4,16 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.small_shop import line, numbered
-from tests.support.tables import frame
+from tests.support.tables import frame, rows_of
+from tillhouse import Warehouse
 from tillhouse.changes import jobs
+from tillhouse.operators import totals
 from tillhouse.operators.edits import replacing
 from tillhouse.plans.joins import lookup
+from tillhouse.plans.scratch import materialize
 from tillhouse.reports import standard
 from tillhouse.reports.pack import report_pack
 from tillhouse.reports.queries import EXAMPLE_ARGUMENTS
@@ -103,3 +107,26 @@ def test_a_small_batch_writes_only_the_rows_it_changes(spark, warehouse):
         stored = db.manifest.tables[name]
         assert not stored.rows
         assert spark.read.parquet(f"{warehouse.folder.path}/{stored.edits[0]}").count() == 1
+
+
+def test_a_refresh_reads_orders_and_lines_once(spark, shop, plan, monkeypatch):
+    steps = []
+    monkeypatch.setattr(totals, "materialize", lambda rows: steps.append(rows) or materialize(rows))
+    sold = frame(spark, LINE_FEED, [line(5, 2, 3)]).withColumn("customer_id", F.lit(1))
+    edits = totals.refresh_after_sales(shop, sold)
+    text = "".join(map(plan, [*steps, *edits.values()]))
+    assert (text.count("/orders]"), text.count("/order_items]")) == (1, 1)
+
+
+def test_a_change_of_one_order_reads_only_its_partition(spark, shop, plan, tmp_path):
+    spread = F.col("order_id") * 2**20
+    tables = {name: shop[name].withColumn("order_id", spread) for name in ("orders", "order_items")}
+    warehouse = Warehouse(spark, tmp_path)
+    warehouse.reset(tables)
+    batch = frame(spark, LINE_FEED, numbered([line(3 * 2**20, 1, 7)]))
+
+    touched = jobs.add_sold_lines(warehouse, batch).with_orders_in(batch)
+    for name in tables:
+        assert re.search(r"PartitionFilters: \[[^]]*partition_no#\d+ = 3", plan(touched[name]))
+    assert sorted(rows_of(touched.order_items, "quantity")) == [(3,), (7,)]
+    assert [float(total) for (total,) in rows_of(touched.orders, "total_amount")] == [2319.97]

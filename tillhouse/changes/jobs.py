@@ -9,7 +9,7 @@ Requests need a `seq`, a `kind` if they are changes, and the columns that their
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -132,7 +132,7 @@ def insert_all_lines_or_none(
 def add_sold_lines(
     warehouse: Warehouse,
     lines: DataFrame,
-    refreshes: Sequence[new_lines.Refresh] = new_lines.TOTALS_AND_POINTS,
+    refreshes: Collection[str] = totals.TOTALS_AND_POINTS,
 ) -> Snapshot:
     """Append late lines of past sales without touching stock, and refresh what depends on them."""
     return _apply_lines(warehouse, lines, partial(new_lines.add_sold_lines, refreshes=refreshes))

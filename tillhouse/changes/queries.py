@@ -17,6 +17,7 @@ from tillhouse.functions.money import with_doubles
 from tillhouse.operators import totals
 from tillhouse.operators.stock import is_accepted
 from tillhouse.plans.joins import matching
+from tillhouse.plans.scratch import materialize
 from tillhouse.schema import (
     CHANGE_FEED,
     CHANGE_JOURNAL,
@@ -63,7 +64,7 @@ def reserve_stock_atomic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the new lines unchecked, and give the old and new total of each order that got one."""
-    job = partial(jobs.add_sold_lines, refreshes=[totals.refresh_order_totals])
+    job = partial(jobs.add_sold_lines, refreshes=[totals.TOTALS])
     db = _try_out(spark, data_dir, job, LINE_FEED)
     added = db[LINE_JOURNAL.name].where(is_accepted())
     before = totals.backfill_order_totals(open_extract(spark, data_dir).with_orders_in(added))
@@ -73,13 +74,15 @@ def refresh_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_loyalty_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the new lines unchecked, and give the old and new points of each buyer."""
-    job = partial(jobs.add_sold_lines, refreshes=[totals.refresh_loyalty_points])
+    job = partial(jobs.add_sold_lines, refreshes=[totals.POINTS])
     db = _try_out(spark, data_dir, job, LINE_FEED)
     touched = db.with_orders_in(db[LINE_JOURNAL.name].where(is_accepted()))
-    buyers = matching(db.customers, touched.orders, "customer_id")
-    before = totals.backfill_loyalty_points(open_extract(spark, data_dir))
-    old = before.select("customer_id", F.col("loyalty_point").alias("old_points"))
-    return old.join(buyers.select("customer_id", "loyalty_point"), "customer_id")
+    points = db.customers.select("customer_id", "loyalty_point")
+    buyers = materialize(matching(points, touched.orders, "customer_id"))
+    extract = open_extract(spark, data_dir).with_tables(customers=buyers)
+    before = extract.with_orders(matching(extract.orders, buyers, "customer_id"))
+    old = totals.backfill_loyalty_points(before).toDF("customer_id", "old_points")
+    return old.join(buyers, "customer_id")
 
 
 def ship_orders(spark: SparkSession, data_dir: str) -> DataFrame:

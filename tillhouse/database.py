@@ -58,11 +58,16 @@ class Database:
         lines = lookup(self.order_items, orders.select("order_id"), "order_id", "left_semi")
         return self.with_tables(orders=orders, order_items=lines)
 
+    def near_orders(self, rows: DataFrame) -> Database:
+        """This database without the stored partitions that hold no `order_id` of `rows`."""
+        return self
+
     def with_orders_in(self, rows: DataFrame) -> Database:
         """This database narrowed to the orders and lines whose `order_id` occurs in `rows`."""
+        near = self.near_orders(rows)
         return self.with_tables(
-            orders=matching(self.orders, rows, "order_id"),
-            order_items=matching(self.order_items, rows, "order_id"),
+            orders=matching(near.orders, rows, "order_id"),
+            order_items=matching(near.order_items, rows, "order_id"),
         )
 
     def with_edits(self, edits: Edits) -> Database:

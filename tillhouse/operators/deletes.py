@@ -14,7 +14,7 @@ from tillhouse.operators.constraints import OUTCOME
 from tillhouse.operators.edits import Edits, appended, delete_where, deleted
 from tillhouse.operators.orders import DELETED, NOT_FOUND
 from tillhouse.operators.stock import move_stock
-from tillhouse.plans.joins import Keys, lookup, matching, union_all, unmatched
+from tillhouse.plans.joins import Keys, lookup, matching, union_all
 from tillhouse.plans.scratch import materialize
 from tillhouse.schema import (
     CHANGE_JOURNAL,
@@ -41,7 +41,7 @@ def delete_customers(db: Database, requests: DataFrame, restock: bool = True) ->
 
 def delete_orders(db: Database, requests: DataFrame, restock: bool = True) -> Edits:
     """Delete orders with their lines, whatever their status."""
-    orders = materialize(matching(db.orders.select(*_OWNER), requests, "order_id"))
+    orders = materialize(db.with_orders_in(requests).orders.select(*_OWNER))
     journal = {CHANGE_JOURNAL.name: _journal(requests, orders, "order_id")}
     return journal | _remove_orders(db, orders, restock)
 
@@ -49,8 +49,9 @@ def delete_orders(db: Database, requests: DataFrame, restock: bool = True) -> Ed
 def delete_order_lines(db: Database, requests: DataFrame) -> Edits:
     """Delete all lines that equal a request in the five line columns. A null equals nothing."""
     columns = ORDER_ITEMS.columns
-    removed = materialize(matching(db.order_items, requests, columns))
-    kept = unmatched(db.order_items, removed, columns)
+    requested = requests.select(*columns).distinct().withColumn("requested", F.lit(True))
+    touched = materialize(lookup(db.with_orders_in(requests).order_items, requested, columns))
+    kept, removed = delete_where(touched, F.col("requested"))
     journal = {CHANGE_JOURNAL.name: _journal(requests, removed, columns)}
     return journal | _remove_lines(db, kept, removed)
 
@@ -74,7 +75,7 @@ def without_lines(kept: DataFrame, removed: DataFrame) -> DataFrame:
 
 
 def _remove_orders(db: Database, orders: DataFrame, restock: bool) -> Edits:
-    lines = lookup(db.order_items, orders, "order_id", "inner")
+    lines = lookup(db.near_orders(orders).order_items, orders, "order_id", "inner")
     return {
         ORDERS.name: deleted(orders.select("order_id")),
         ORDER_ITEMS.name: deleted(orders.select("order_id")),
@@ -83,7 +84,7 @@ def _remove_orders(db: Database, orders: DataFrame, restock: bool) -> Edits:
 
 
 def _remove_lines(db: Database, kept: DataFrame, removed: DataFrame) -> Edits:
-    owners = matching(db.orders.select(*_OWNER), removed, "order_id")
+    owners = db.with_orders_in(removed).orders.select(*_OWNER)
     returns = _return_units(db, lookup(removed, owners, "order_id"), restock=True)
     return {ORDER_ITEMS.name: without_lines(kept, removed)} | returns
 

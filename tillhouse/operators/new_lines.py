@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,14 +19,10 @@ from tillhouse.operators.stock import (
     take_stock,
     with_store,
 )
-from tillhouse.operators.totals import refresh_loyalty_points, refresh_order_totals
+from tillhouse.operators.totals import TOTALS_AND_POINTS, refresh_after_sales
 from tillhouse.plans.scratch import materialize
 from tillhouse.schema import LINE_JOURNAL, ORDER_ITEMS
 
-Refresh = Callable[[Database, DataFrame], Edits]
-
-TOTALS_AND_POINTS: Sequence[Refresh] = (refresh_order_totals, refresh_loyalty_points)
-
 
 def reserve_stock(db: Database, lines: DataFrame) -> Edits:
     """Take each line's units from the stock of its order's store, or refuse the line."""
@@ -50,17 +46,14 @@ def insert_covered_lines(db: Database, lines: DataFrame) -> Edits:
 
 
 def add_sold_lines(
-    db: Database, lines: DataFrame, refreshes: Sequence[Refresh] = TOTALS_AND_POINTS
+    db: Database, lines: DataFrame, refreshes: Collection[str] = TOTALS_AND_POINTS
 ) -> Edits:
     """Append lines whose goods have already left the store. Stock and product go unchecked."""
     located = refuse(with_store(db, lines), F.col("store_id").isNull(), UNKNOWN_ORDER)
     return _append(db, materialize(accept_rest(located, ACCEPTED)), refreshes)
 
 
-def _append(db: Database, decided: DataFrame, refreshes: Sequence[Refresh]) -> Edits:
+def _append(db: Database, decided: DataFrame, refreshes: Collection[str]) -> Edits:
     accepted = decided.where(is_accepted())
     edits = {LINE_JOURNAL.name: appended(decided), ORDER_ITEMS.name: appended(accepted)}
-    with_lines = db.with_edits(edits)
-    for refresh in refreshes:
-        edits = edits | refresh(with_lines, accepted)
-    return edits
+    return edits | refresh_after_sales(db, accepted, refreshes)

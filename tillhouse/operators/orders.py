@@ -17,7 +17,7 @@ from tillhouse.operators.constraints import (
 )
 from tillhouse.operators.edits import Edits, appended, replacing
 from tillhouse.operators.shipping import STATE, final_states, state, with_ship_date_from_status
-from tillhouse.plans.joins import lookup, matching
+from tillhouse.plans.joins import lookup
 from tillhouse.plans.scratch import materialize
 from tillhouse.schema import CHANGE_JOURNAL, ORDERS
 
@@ -38,7 +38,7 @@ def screen_new_orders(db: Database, new_orders: DataFrame) -> DataFrame:
 
 def insert_orders(db: Database, new_orders: DataFrame) -> Edits:
     """Append the orders that meet all constraints. A refused order does not use up its id."""
-    stored = matching(db.orders, new_orders, "order_id")
+    stored = db.with_orders_in(new_orders).orders
     taken = stored.select("order_id", F.lit(True).alias("taken"))
     rows = lookup(screen_new_orders(db, new_orders), taken, "order_id")
     rows = materialize(refuse(rows, F.col("taken"), DUPLICATE_KEY))
@@ -51,7 +51,7 @@ def insert_orders(db: Database, new_orders: DataFrame) -> Edits:
 
 def ship_orders(db: Database, updates: DataFrame) -> Edits:
     """Set ship dates and statuses. A first ship date ships an order unless it is on hold."""
-    orders = matching(db.orders, updates, "order_id")
+    orders = db.with_orders_in(updates).orders
     starts = orders.select("order_id", state().alias("start"))
     started = materialize(lookup(updates, starts, "order_id"))
     decided = accept_rest(refuse(started, F.col("start").isNull(), NOT_FOUND), UPDATED)

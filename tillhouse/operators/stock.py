@@ -39,8 +39,8 @@ def stock_positions(stocks: DataFrame) -> DataFrame:
 
 
 def with_store(db: Database, lines: DataFrame) -> DataFrame:
-    """Add the `store_id` of each line's order; null if there is no such order."""
-    orders = matching(db.orders.select("order_id", "store_id"), lines, "order_id")
+    """Add the `store_id` and `customer_id` of each line's order; null if there is no such order."""
+    orders = db.with_orders_in(lines).orders.select("order_id", "store_id", "customer_id")
     return lookup(lines, orders, "order_id")
 
 

@@ -6,17 +6,20 @@ the stored values would let them drift.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.database import Database
 from tillhouse.functions.money import loyalty_points, net_amount, to_cents
 from tillhouse.operators.edits import Edits, add_column, replacing, update_from
-from tillhouse.plans.joins import matching
+from tillhouse.plans.joins import matching, union_all
 from tillhouse.plans.scratch import materialize
 from tillhouse.schema import CUSTOMERS, MONEY, ORDERS
 
 REPAIRS = "repairs"
+TOTALS, POINTS = TOTALS_AND_POINTS = ("total_amount", "loyalty_point")
 
 
 def order_amounts(lines: DataFrame) -> DataFrame:
@@ -41,7 +44,7 @@ def backfill_order_totals(db: Database) -> DataFrame:
 def backfill_loyalty_points(db: Database) -> DataFrame:
     """The customers table with `loyalty_point` last; 0 for a customer without lines."""
     customers = add_column(db.customers, "loyalty_point", "bigint", 0)
-    return update_from(customers, _points(db), "customer_id", ["loyalty_point"])
+    return update_from(customers, _points(orders_with_amount(db)), "customer_id", ["loyalty_point"])
 
 
 def with_totals_and_points(db: Database) -> Database:
@@ -50,19 +53,36 @@ def with_totals_and_points(db: Database) -> Database:
     return Database(lambda name: backfills[name](db) if name in backfills else db[name])
 
 
-def refresh_order_totals(db: Database, new_lines: DataFrame) -> Edits:
-    """Recompute the totals of the orders that got `new_lines`, which `db` already holds."""
-    touched = db.with_orders_in(new_lines)
-    orders = touched.orders.drop("total_amount")
-    return {ORDERS.name: replacing(orders.join(_totals(touched), "order_id"))}
-
+def refresh_after_sales(
+    db: Database, sold: DataFrame, columns: Collection[str] = TOTALS_AND_POINTS
+) -> Edits:
+    """Recompute the totals of the orders that get the `sold` lines, their buyers' points, or both.
 
-def refresh_loyalty_points(db: Database, new_lines: DataFrame) -> Edits:
-    """Recompute the points of the customers who bought `new_lines`, which `db` already holds."""
-    buyers = matching(db.orders, new_lines, "order_id")
-    touched = db.with_orders(matching(db.orders, buyers, "customer_id"))
-    customers = db.customers.drop("loyalty_point")
-    return {CUSTOMERS.name: replacing(customers.join(_points(touched), "customer_id"))}
+    The lines carry their order's `customer_id` and are not in `db` yet. Orders and lines are each
+    read once: a buyer's points and their orders' totals come from the same sums per order.
+    """
+    if not columns:
+        return {}
+    if POINTS in columns:
+        orders = materialize(matching(db.orders.drop(TOTALS), sold, "customer_id"))
+    else:
+        orders = materialize(db.with_orders_in(sold).orders.drop(TOTALS))
+    owners = orders.select("order_id", "customer_id")
+    stored = db.near_orders(orders).order_items.join(owners, "order_id")
+    lines = union_all([stored, sold.select(*stored.columns, F.lit(True).alias("is_new"))])
+    amounts = materialize(
+        lines.groupBy("order_id", "customer_id").agg(
+            F.sum(net_amount()).alias("amount"), F.max("is_new").alias("has_new")
+        )
+    )
+    edits = {}
+    if TOTALS in columns:
+        totals = amounts.where("has_new").select("order_id", to_cents("amount").alias(TOTALS))
+        edits[ORDERS.name] = replacing(orders.join(totals, "order_id"))
+    if POINTS in columns:
+        customers = db.customers.drop(POINTS)
+        edits[CUSTOMERS.name] = replacing(customers.join(_points(amounts), "customer_id"))
+    return edits
 
 
 def repair_totals_and_points(db: Database) -> Edits:
@@ -94,8 +114,8 @@ def _totals(db: Database) -> DataFrame:
     return amounts.select("order_id", to_cents("amount").alias("total_amount"))
 
 
-def _points(db: Database) -> DataFrame:
-    by_customer = orders_with_amount(db).groupBy("customer_id")
+def _points(amounts: DataFrame) -> DataFrame:
+    by_customer = amounts.groupBy("customer_id")
     return by_customer.agg(loyalty_points(F.sum("amount")).alias("loyalty_point"))
 
 

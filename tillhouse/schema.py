@@ -47,7 +47,8 @@ class Table:
     """A table's columns and the `key` by which its rows are replaced or deleted.
 
     The key is a primary key only if `unique` is set; otherwise several rows may share it. Files
-    are sorted by the `sorted_by` column, so that a filter on it skips most Parquet pages.
+    are sorted by the `sorted_by` column, so that a filter on it skips most Parquet pages, and lie
+    in folders by ranges of the `partitioned_by` column.
     """
 
     name: str
@@ -55,6 +56,7 @@ class Table:
     key: tuple[str, ...] = ()
     unique: bool = False
     sorted_by: str | None = None
+    partitioned_by: str | None = None
 
     def __getitem__(self, name: str) -> Field:
         return self.fields[self.columns.index(name)]
@@ -97,8 +99,8 @@ def ddl_of(columns: Iterable[tuple[str, str]]) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns)
 
 
-def _entity(name: str, key: str, *fields: Field, sorted_by: str | None = None) -> Table:
-    return Table(name, (Field(key, ID, required=True), *fields), (key,), True, sorted_by)
+def _entity(name: str, key: str, *fields: Field, **layout: str) -> Table:
+    return Table(name, (Field(key, ID, required=True), *fields), (key,), True, **layout)
 
 
 def _text(name: str, length: int = 50) -> Field:
@@ -155,6 +157,7 @@ ORDERS = _entity(
     Field("staff_id", ID, required=True, parent="staffs"),
     Field("store_id", ID, required=True, parent="stores"),
     sorted_by="order_date",
+    partitioned_by="order_id",
 )
 STOCKS = Table(
     "stocks",
@@ -175,6 +178,7 @@ ORDER_ITEMS = Table(
         Field("discount", FRACTION),
     ),
     key=("order_id",),
+    partitioned_by="order_id",
 )
 
 # Parents come before their children.

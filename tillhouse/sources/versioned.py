@@ -27,6 +27,9 @@ from tillhouse.plans.scratch import concurrently
 from tillhouse.schema import ddl_of
 from tillhouse.sources.filesystem import Folder, escape_glob
 
+# A table with a column of this name is written with Spark's `partitionBy` on it.
+PARTITION = "partition_no"
+
 _VERSION = "_version"
 
 
@@ -135,7 +138,7 @@ class VersionedFolder:
         """
         target = Folder(self.spark, f"{self.path}/{directory}")
         if split_by is None:
-            rows.write.parquet(target.path)
+            rows.write.partitionBy(*{PARTITION} & set(rows.columns)).parquet(target.path)
             return StoredTable(ddl_of(rows.dtypes), rows=[directory])
         rows.write.partitionBy(split_by).parquet(target.path)
         parts = [f"{directory}/{name}" for name in target.names(f"{split_by}=*")]

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.database import Database
 from tillhouse.operators.daily_revenue import SOURCE_TABLES, daily_revenue_edit, daily_revenue_table
@@ -14,7 +15,11 @@ from tillhouse.operators.totals import with_totals_and_points
 from tillhouse.plans.scratch import scratch_folder, scratch_scope
 from tillhouse.schema import DAILY_REVENUE, DECLARED, TABLES
 from tillhouse.sources.extract import open_extract
-from tillhouse.sources.versioned import Manifest, StoredTable, VersionedFolder
+from tillhouse.sources.versioned import PARTITION, Manifest, StoredTable, VersionedFolder
+
+# Ranges of 2^20 ids share a partition. The numbers wrap around, which bounds how many there are.
+_RANGE_BITS = 20
+_MAX_PARTITIONS = 4096
 
 
 class Snapshot(Database):
@@ -24,7 +29,7 @@ class Snapshot(Database):
     """
 
     def __init__(self, folder: VersionedFolder, manifest: Manifest):
-        super().__init__(self._read)
+        super().__init__(lambda name: self._read(name).drop(PARTITION))
         self.manifest = manifest
         self._folder = folder
 
@@ -36,6 +41,14 @@ class Snapshot(Database):
         """The nine tables, and the logs and results that have been written."""
         return list({**TABLES, **self.manifest.tables})
 
+    def near_orders(self, rows: DataFrame) -> Database:
+        names = [name for name, table in self.manifest.tables.items() if PARTITION in table.ddl]
+        if not names:
+            return self
+        touched = [n for (n,) in rows.select(_partition_of("order_id")).distinct().collect()]
+        near = {name: self._read(name).where(F.col(PARTITION).isin(touched)) for name in names}
+        return self.with_tables(**{name: rows.drop(PARTITION) for name, rows in near.items()})
+
     def _read(self, name: str) -> DataFrame:
         stored = self.manifest.tables.get(name) or _empty(name)
         origin = self.manifest.properties
@@ -98,7 +111,8 @@ class Warehouse:
         return self._store(db, {name: db[name] for name in due}) if due else db
 
     def _store(self, base: Snapshot, tables: Mapping[str, DataFrame]) -> Snapshot:
-        typed = {name: _as_stored(name, rows) for name, rows in tables.items()}
+        stored = base.manifest.tables
+        typed = {name: _as_stored(name, rows, stored.get(name)) for name, rows in tables.items()}
         keys = {name: table.key for name, table in DECLARED.items()}
         return Snapshot(self.folder, self.folder.commit(base.manifest, typed, keys))
 
@@ -107,15 +121,25 @@ def _empty(name: str) -> StoredTable:
     return StoredTable(DECLARED[name].ddl, DECLARED[name].key)
 
 
-def _as_stored(name: str, rows: DataFrame) -> DataFrame:
-    """A declared table's rows in its stored types and, unless they are an edit, its order."""
+def _partition_of(key: str) -> Column:
+    return F.pmod(F.shiftright(key, _RANGE_BITS), F.lit(_MAX_PARTITIONS)).cast("int")
+
+
+def _as_stored(name: str, rows: DataFrame, stored: StoredTable | None) -> DataFrame:
+    """A declared table's rows, or an edit of what is `stored`, in its types and layout."""
     table = DECLARED.get(name)
     if table is None:
         return rows
     if is_edit(rows):
-        return conform(rows, table, keep=[EDIT])
-    rows = conform(rows, table)
-    return rows.sortWithinPartitions(table.sorted_by) if table.sorted_by else rows
+        rows = conform(rows, table, keep=[EDIT])
+        if stored and PARTITION in stored.ddl:
+            return rows.withColumn(PARTITION, _partition_of(table.partitioned_by))
+        return rows
+    rows, order = conform(rows, table), [table.sorted_by] if table.sorted_by else []
+    if table.partitioned_by:
+        rows = rows.withColumn(PARTITION, _partition_of(table.partitioned_by))
+        rows, order = rows.hint("rebalance", PARTITION), [PARTITION, *order]
+    return rows.sortWithinPartitions(*order) if order else rows
 
 
 def _with_daily_revenue(base: Snapshot, tables: Mapping[str, DataFrame]) -> Mapping[str, DataFrame]:
