@@ -137,8 +137,8 @@ def test_the_faster_of_two_feeds_waits_for_the_other(
     assert_same_tables(db, Shop(tables).replay(all_changes, all_lines))
 
 
-def test_a_stream_compacts_its_tables(spark, tables, warehouse, tmp_path, monkeypatch):
-    monkeypatch.setattr(jobs, "COMPACT_AFTER_EDITS", 2)
+def test_a_stream_merges_its_edits_and_rewrites_no_table(spark, tables, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "MERGE_AFTER_EDITS", 2)
     landing = Landing(spark, tmp_path, CHANGE_FEED)
     for seq in range(3):
         landing.deliver([{"seq": seq, "kind": "insert_order"}])
@@ -149,7 +149,8 @@ def test_a_stream_compacts_its_tables(spark, tables, warehouse, tmp_path, monkey
 
     db = warehouse.snapshot()
     assert_same_rows(db["arrived_orders"].select("seq"), [(0,), (1,), (2,)])
-    assert len(db.manifest.tables["arrived_orders"].edits) == 1
+    stored = db.manifest.tables["arrived_orders"]
+    assert (len(stored.rows), len(stored.edits)) == (0, 2)
 
 
 def test_new_orders_in_reverse(tables, awkward_data, run_in_two_batches):

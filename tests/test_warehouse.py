@@ -45,6 +45,23 @@ def test_edits_apply_in_order_and_survive_compaction(warehouse, brands):
     assert_same_rows(versions[0].brands, [(1, "Acme"), (2, "b"), (3, "c")])
 
 
+def test_merging_edits_leaves_the_base_files_and_earlier_merges_alone(warehouse, brands):
+    base = warehouse.reset({"brands": brands((1, "a"), (2, "b"))}).manifest.tables["brands"]
+
+    def merged_after(*edits):
+        for edit in edits:
+            warehouse.commit(warehouse.snapshot(), {"brands": edit})
+        return warehouse.merge_recent_edits(min_edits=3).manifest.tables["brands"]
+
+    first = merged_after(*(appended(brands((key, "new"))) for key in (3, 4, 5)))
+    second = merged_after(
+        deleted(brands((1,), (3,))), appended(brands((1, "again"))), replacing(brands((4, "other")))
+    )
+    assert (second.rows, second.edits[:1], len(second.edits)) == (base.rows, first.edits, 3)
+    expected = [(1, "again"), (2, "b"), (4, "other"), (5, "new")]
+    assert_same_rows(warehouse.snapshot().brands, expected)
+
+
 def test_only_replaced_tables_are_listed_as_unused(warehouse, shop, brands):
     first = warehouse.reset({"brands": shop.brands, "stores": shop.stores})
     second = warehouse.commit(first, {"brands": brands((2, "b"))})

@@ -49,6 +49,9 @@ class StoredTable:
     def edits_of(self, *kinds: str) -> list[str]:
         return [directory for directory in self.edits if directory.rpartition("=")[2] in kinds]
 
+    def edits_after(self, version: int) -> list[str]:
+        return [directory for directory in self.edits if directory >= f"data/{version + 1:010d}"]
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -56,7 +59,7 @@ class Manifest:
 
     version: int = 0
     tables: Mapping[str, StoredTable] = field(default_factory=dict)
-    properties: Mapping[str, str | bool] = field(default_factory=dict)
+    properties: Mapping[str, str | int] = field(default_factory=dict)
 
     def emptied(self) -> Manifest:
         """The starting point for a commit that replaces everything."""

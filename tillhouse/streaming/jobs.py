@@ -41,7 +41,7 @@ from tillhouse.warehouse import Warehouse
 BatchJob = Callable[[Warehouse, DataFrame], object]
 
 # Each batch adds an edit or two to a table, and every read has to apply them all.
-COMPACT_AFTER_EDITS = 200
+MERGE_AFTER_EDITS = 200
 
 JOB_OF_KIND: dict[str, BatchJob] = {
     INSERT_ORDER: batch_jobs.insert_orders,
@@ -145,6 +145,6 @@ def _each_batch(stream: DataFrame, warehouse: Warehouse, job: BatchJob) -> DataS
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             job(warehouse, batch)
-        warehouse.compact(min_edits=COMPACT_AFTER_EDITS)
+        warehouse.merge_recent_edits(min_edits=MERGE_AFTER_EDITS)
 
     return stream.writeStream.foreachBatch(apply_batch)

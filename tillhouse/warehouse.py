@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.database import Database
 from tillhouse.operators.daily_revenue import SOURCE_TABLES, daily_revenue_edit, daily_revenue_table
-from tillhouse.operators.edits import EDIT, conform, is_edit
+from tillhouse.operators.edits import DELETE, EDIT, REPLACE, appended, conform, deleted, is_edit
 from tillhouse.operators.totals import with_totals_and_points
+from tillhouse.plans.joins import union_all
 from tillhouse.plans.scratch import scratch_folder, scratch_scope
 from tillhouse.schema import DAILY_REVENUE, DECLARED, TABLES
 from tillhouse.sources.extract import open_extract
@@ -110,6 +111,30 @@ class Warehouse:
         due = [name for name, table in db.manifest.tables.items() if len(table.edits) >= min_edits]
         return self._store(db, {name: db[name] for name in due}) if due else db
 
+    def merge_recent_edits(self, min_edits: int) -> Snapshot:
+        """Fold a table's edits since its last merge into one, once there are `min_edits` of them.
+
+        Unlike `compact`, this reads and writes only those edits, however large the table is.
+        """
+        db = self.snapshot()
+        tables, properties, merged = dict(db.manifest.tables), dict(db.manifest.properties), {}
+        for name, table in db.manifest.tables.items():
+            last_merge = properties.get(f"{name} merged in", 0)
+            recent = replace(table, rows=(), edits=table.edits_after(last_merge))
+            if len(recent.edits) >= min_edits:
+                merged[name] = self._as_one_edit(recent)
+                tables[name] = replace(table, edits=table.edits[: -len(recent.edits)])
+                properties[f"{name} merged in"] = db.manifest.version + 1
+        without_recent = Snapshot(self.folder, Manifest(db.manifest.version, tables, properties))
+        return self._store(without_recent, merged) if merged else db
+
+    def _as_one_edit(self, edits: StoredTable) -> DataFrame:
+        parts = [appended(self.folder.read(edits))]
+        if removing := edits.edits_of(REPLACE, DELETE):
+            removed = self.folder.read(StoredTable(edits.ddl, rows=removing))
+            parts.append(deleted(removed.select(*edits.key).distinct()))
+        return union_all(parts)
+
     def _store(self, base: Snapshot, tables: Mapping[str, DataFrame]) -> Snapshot:
         stored = base.manifest.tables
         typed = {name: _as_stored(name, rows, stored.get(name)) for name, rows in tables.items()}
