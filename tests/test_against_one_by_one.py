@@ -65,9 +65,8 @@ def test_stream_of_both_feeds(spark, small_data):
     tables = read_extract(small_data)
     changes, lines = (in_seq_order(tables[feed.name]) for feed in (CHANGE_FEED, LINE_FEED))
     shop = Shop(tables).replay(changes, lines)
-    reached = min(changes[-1]["seq"], lines[-1]["seq"])
     expected = [
-        (seq, request.get("kind", "insert_line"), outcomes[seq] if seq <= reached else "waiting")
+        (seq, request.get("kind", "insert_line"), outcomes[seq])
         for requests, outcomes in ((changes, shop.change_outcomes), (lines, shop.line_outcomes))
         for seq, request in zip(outcomes, requests)
     ]

@@ -76,6 +76,8 @@ def test_a_batch_that_must_pass_whole_writes_all_or_nothing(warehouse, lines):
     assert_same_rows(verdicts.select("product_id", "fits"), [(1, True), (2, False)])
     with pytest.raises(jobs.InsufficientStockError, match=INSUFFICIENT_STOCK):
         jobs.insert_all_lines_or_none(warehouse, too_much, raise_on_shortage=True)
+    with pytest.raises(jobs.BatchRefusedError, match="unknown_order"):
+        jobs.insert_all_lines_or_none(warehouse, lines(line(77, 1, 1)), raise_on_shortage=True)
     assert warehouse.snapshot().manifest.version == version
 
     verdicts = jobs.insert_all_lines_or_none(warehouse, lines(line(5, 2, -1), line(5, 2, 6)))
@@ -84,6 +86,22 @@ def test_a_batch_that_must_pass_whole_writes_all_or_nothing(warehouse, lines):
     assert (stock(db), totals(db)) == (STOCK | {(1, 2): 0}, TOTALS | {5: 50})
 
 
+def test_a_line_that_only_took_stock_is_not_passed_over_as_stored(warehouse, lines):
+    batch = lines(line(5, 1, 3))
+    for _ in range(2):
+        db = jobs.reserve_stock(warehouse, batch)
+    with pytest.raises(jobs.PartlyAppliedError, match="Request 1 .* order_items"):
+        jobs.add_sold_lines(warehouse, batch)
+    assert stock(db) == STOCK | {(1, 1): 24}
+
+
+def test_an_order_that_went_without_its_lines_is_not_passed_over_as_deleted(warehouse, changes):
+    batch = changes("delete_order", {"order_id": 1})
+    jobs.apply_order_changes(warehouse, batch)
+    with pytest.raises(jobs.PartlyAppliedError, match="order_items, stocks"):
+        jobs.delete_orders(warehouse, batch)
+
+
 def test_new_orders_get_the_ship_date_of_their_status(warehouse, changes):
     order = {"customer_id": 77, "staff_id": 1, "store_id": 1}
     dates = {"required_date": "2016-1-3", "shipped_date": "2016-1-9"}

@@ -10,9 +10,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.one_by_one import Shop
+from tests.support.small_shop import line
 from tests.support.tables import arrow_table, assert_same_rows, frame, read_extract, run_sql, tuples
 from tillhouse import Warehouse
-from tillhouse.changes.jobs import replay_feeds
+from tillhouse.changes.jobs import apply_waiting_requests, replay_feeds
 from tillhouse.functions.money import to_cents
 from tillhouse.plain_sql import plain_sql
 from tillhouse.schema import CHANGE_FEED, LINE_FEED, ORDER_ITEMS, TABLES
@@ -137,6 +138,22 @@ def test_the_faster_of_two_feeds_waits_for_the_other(
     assert_same_tables(db, Shop(tables).replay(all_changes, all_lines))
 
 
+def test_a_heartbeat_and_the_end_of_input_release_waiting_lines(spark, shop_data, tmp_path):
+    warehouse = Warehouse.over_extract(spark, shop_data, tmp_path / "shop")
+    changes, lines = (Landing(spark, tmp_path, feed) for feed in (CHANGE_FEED, LINE_FEED))
+
+    def accepted_after(landing, rows):
+        landing.deliver(rows)
+        writer = jobs.stream_all_changes(changes.stream, lines.stream, warehouse)
+        jobs.run(writer, tmp_path / "checkpoint").awaitTermination()
+        return warehouse.snapshot()["line_journal"].where("outcome = 'accepted'").count()
+
+    assert accepted_after(lines, [line(5, 1, 1, seq=seq) for seq in (1, 2, 4)]) == 0
+    assert accepted_after(changes, [{"seq": 3, "kind": "heartbeat"}]) == 2
+    db = apply_waiting_requests(warehouse)
+    assert db.order_items.where("order_id = 5").count() == 3 and db["waiting_requests"].isEmpty()
+
+
 def test_a_stream_merges_its_edits_and_rewrites_no_table(spark, tables, warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr(jobs, "MERGE_AFTER_EDITS", 2)
     landing = Landing(spark, tmp_path, CHANGE_FEED)

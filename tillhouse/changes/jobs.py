@@ -3,6 +3,7 @@
 A job commits the changed tables together with a journal entry per request, and skips requests
 that the journal already has. Repeated deliveries, reruns and restarts therefore change nothing.
 Refused requests are in `line_journal` and `change_journal` with the reason as their `outcome`.
+A job that would have to complete what another job did in part raises `PartlyAppliedError`.
 
 Requests need a `seq`, a `kind` if they are changes, and the columns that their kind uses.
 """
@@ -16,11 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import deletes, lifecycle, new_lines, orders, replay, totals
+from tillhouse.operators.constraints import OUTCOME, not_refused
 from tillhouse.operators.daily_revenue import daily_revenue_table
 from tillhouse.operators.edits import Edits, appended, conform
-from tillhouse.operators.requests import changes_and_lines, not_in_journal, of_kind, once_each
+from tillhouse.operators.requests import changes_and_lines, entries_around, of_kind, once_each
 from tillhouse.operators.status_history import first_versions, history_edit
-from tillhouse.operators.stock import INSUFFICIENT_STOCK, batch_demand
+from tillhouse.operators.stock import INSUFFICIENT_STOCK, batch_demand, screen_lines
 from tillhouse.plans.joins import union_all, unmatched
 from tillhouse.plans.scratch import materialize, scratch_scope
 from tillhouse.schema import (
@@ -33,8 +35,10 @@ from tillhouse.schema import (
     INSERT_ORDER,
     LINE_FEED,
     LINE_JOURNAL,
+    ORDER_ITEMS,
     STATUS_HISTORY,
     STATUS_HISTORY_JOURNAL,
+    STOCKS,
     UPDATE_ORDER,
     WAITING_REQUESTS,
     Table,
@@ -44,23 +48,48 @@ from tillhouse.warehouse import Snapshot, Warehouse
 Rule = Callable[[Snapshot, DataFrame], Edits]
 
 
-class InsufficientStockError(RuntimeError):
-    """A batch that had to pass as a whole could not."""
+class BatchRefusedError(RuntimeError):
+    """A batch that had to pass as a whole could not. The message is the reason."""
 
 
-def new_requests(db: Snapshot, requests: DataFrame, journal: Table) -> DataFrame:
-    """The requests that a journal does not have yet, once each."""
+class InsufficientStockError(BatchRefusedError):
+    """The batch was refused for lack of stock."""
+
+
+class PartlyAppliedError(RuntimeError):
+    """Another job has handled a request without some of this job's effects. Nothing was written."""
+
+
+def new_requests(
+    db: Snapshot, requests: DataFrame, journal: Table, skips: Sequence[str] = ()
+) -> DataFrame:
+    """The requests that a journal does not have yet, once each, for a job that `skips` effects."""
     if journal.name in db:
-        requests = not_in_journal(requests, db[journal.name])
+        entries = entries_around(db[journal.name], requests)
+        if "skipped" in entries.columns:
+            _refuse_partly_applied(entries.join(requests, "seq", "left_semi"), skips)
+        requests = requests.join(entries, "seq", "left_anti")
     return materialize(once_each(requests))
 
 
 @scratch_scope()
-def apply_once(warehouse: Warehouse, requests: DataFrame, journal: Table, rule: Rule) -> Snapshot:
-    """Commit a rule's edits for the new requests. The rule must add them to the journal."""
+def apply_once(
+    warehouse: Warehouse, requests: DataFrame, journal: Table, rule: Rule, skips: Sequence[str] = ()
+) -> Snapshot:
+    """Commit a rule's edits for the new requests. The rule must add them to the journal.
+
+    `skips` names the effects that the rule leaves out of a sale or a deletion.
+    """
     db = warehouse.snapshot()
-    fresh = new_requests(db, requests, journal)
-    return db if fresh.isEmpty() else warehouse.commit(db, rule(db, fresh))
+    fresh = new_requests(db, requests, journal, skips)
+    if fresh.isEmpty():
+        return db
+    edits = rule(db, fresh)
+    if skips:
+        incomplete = F.lit(journal == LINE_JOURNAL) | (F.col(OUTCOME) == orders.DELETED)
+        skipped = F.when(incomplete, F.lit(list(skips)))
+        edits[journal.name] = edits[journal.name].withColumn("skipped", skipped)
+    return warehouse.commit(db, edits)
 
 
 def insert_orders(warehouse: Warehouse, changes: DataFrame) -> Snapshot:
@@ -76,13 +105,13 @@ def ship_orders(warehouse: Warehouse, changes: DataFrame) -> Snapshot:
 def delete_customers(warehouse: Warehouse, changes: DataFrame, restock: bool = True) -> Snapshot:
     """Apply the `delete_customer` requests, with or without returning the units to stock."""
     rule = partial(deletes.delete_customers, restock=restock)
-    return _apply_changes(warehouse, changes, [DELETE_CUSTOMER], rule)
+    return _apply_changes(warehouse, changes, [DELETE_CUSTOMER], rule, _stock_unless(restock))
 
 
 def delete_orders(warehouse: Warehouse, changes: DataFrame, restock: bool = True) -> Snapshot:
     """Apply the `delete_order` requests, with or without returning the units to stock."""
     rule = partial(deletes.delete_orders, restock=restock)
-    return _apply_changes(warehouse, changes, [DELETE_ORDER], rule)
+    return _apply_changes(warehouse, changes, [DELETE_ORDER], rule, _stock_unless(restock))
 
 
 def delete_order_lines(warehouse: Warehouse, changes: DataFrame) -> Snapshot:
@@ -93,12 +122,14 @@ def delete_order_lines(warehouse: Warehouse, changes: DataFrame) -> Snapshot:
 def apply_order_changes(warehouse: Warehouse, changes: DataFrame) -> Snapshot:
     """Apply inserts, updates and deletes in order, to the orders and customers tables only."""
     kinds = [INSERT_ORDER, UPDATE_ORDER, DELETE_ORDER, DELETE_CUSTOMER]
-    return _apply_changes(warehouse, changes, kinds, lifecycle.apply_order_changes)
+    skips = [ORDER_ITEMS.name, STOCKS.name]
+    return _apply_changes(warehouse, changes, kinds, lifecycle.apply_order_changes, skips)
 
 
 def reserve_stock(warehouse: Warehouse, lines: DataFrame) -> Snapshot:
     """Take the stock for new lines, without adding them to their orders."""
-    return _apply_lines(warehouse, lines, new_lines.reserve_stock)
+    skips = [ORDER_ITEMS.name, *totals.TOTALS_AND_POINTS]
+    return _apply_lines(warehouse, lines, new_lines.reserve_stock, skips)
 
 
 def insert_order_lines(
@@ -115,6 +146,7 @@ def insert_all_lines_or_none(
     """Insert a batch of lines only if every one passes; otherwise nothing is written.
 
     Returns, per store and product requested, whether it `fits` and its stock before and after.
+    With `raise_on_shortage`, a refused batch raises a `BatchRefusedError` instead.
     """
     db = warehouse.snapshot()
     fresh = new_requests(db, conform(lines, LINE_FEED), LINE_JOURNAL)
@@ -123,7 +155,10 @@ def insert_all_lines_or_none(
     if accepted:
         warehouse.commit(db, new_lines.insert_covered_lines(db, fresh))
     elif raise_on_shortage:
-        raise InsufficientStockError(INSUFFICIENT_STOCK)
+        faulty = screen_lines(db, fresh).where(~not_refused())
+        reason = faulty.agg(F.min_by(OUTCOME, "seq")).first()[0] or INSUFFICIENT_STOCK
+        error = InsufficientStockError if reason == INSUFFICIENT_STOCK else BatchRefusedError
+        raise error(reason)
     stock_after = F.col("stock_before") - (F.col("units") if accepted else 0)
     verdict = {"batch_accepted": F.lit(accepted), "stock_after": stock_after}
     return demand.withColumns(verdict).drop("units")
@@ -135,7 +170,9 @@ def add_sold_lines(
     refreshes: Collection[str] = totals.TOTALS_AND_POINTS,
 ) -> Snapshot:
     """Append late lines of past sales without touching stock, and refresh what depends on them."""
-    return _apply_lines(warehouse, lines, partial(new_lines.add_sold_lines, refreshes=refreshes))
+    rule = partial(new_lines.add_sold_lines, refreshes=refreshes)
+    stale = [column for column in totals.TOTALS_AND_POINTS if column not in refreshes]
+    return _apply_lines(warehouse, lines, rule, [STOCKS.name, *stale])
 
 
 @scratch_scope()
@@ -162,6 +199,11 @@ def replay_feeds(
     return warehouse.commit(db, edits | {WAITING_REQUESTS.name: union_all(feeds).where(~due)})
 
 
+def apply_waiting_requests(warehouse: Warehouse) -> Snapshot:
+    """Apply what `replay_feeds` has held back, once both feeds are known to have ended."""
+    return replay_feeds(warehouse, *changes_and_lines(warehouse.snapshot()[WAITING_REQUESTS.name]))
+
+
 @scratch_scope()
 def repair_totals_and_points(warehouse: Warehouse) -> Snapshot:
     """Correct stale order totals and loyalty points, and list them in the `repairs` table."""
@@ -194,12 +236,29 @@ def record_status_history(warehouse: Warehouse, changes: DataFrame) -> Snapshot:
     return apply_once(warehouse, updates, STATUS_HISTORY_JOURNAL, rule)
 
 
+def _refuse_partly_applied(entries: DataFrame, skips: Sequence[str]) -> None:
+    missed = F.array_except("skipped", F.lit(list(skips)).cast("array<string>"))
+    partly = entries.where(F.col("skipped").isNotNull() & (F.size(missed) > 0))
+    if entry := partly.select("seq", F.array_join(missed, ", ")).first():
+        raise PartlyAppliedError("Request {} was applied without changing {}".format(*entry))
+
+
+def _stock_unless(restock: bool) -> list[str]:
+    return [] if restock else [STOCKS.name]
+
+
 def _apply_changes(
-    warehouse: Warehouse, changes: DataFrame, kinds: Sequence[str], rule: Rule
+    warehouse: Warehouse,
+    changes: DataFrame,
+    kinds: Sequence[str],
+    rule: Rule,
+    skips: Sequence[str] = (),
 ) -> Snapshot:
     requests = conform(of_kind(changes, *kinds), CHANGE_FEED)
-    return apply_once(warehouse, requests, CHANGE_JOURNAL, rule)
+    return apply_once(warehouse, requests, CHANGE_JOURNAL, rule, skips)
 
 
-def _apply_lines(warehouse: Warehouse, lines: DataFrame, rule: Rule) -> Snapshot:
-    return apply_once(warehouse, conform(lines, LINE_FEED), LINE_JOURNAL, rule)
+def _apply_lines(
+    warehouse: Warehouse, lines: DataFrame, rule: Rule, skips: Sequence[str] = ()
+) -> Snapshot:
+    return apply_once(warehouse, conform(lines, LINE_FEED), LINE_JOURNAL, rule, skips)

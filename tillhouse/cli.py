@@ -87,6 +87,11 @@ def stream_both(
     stream_jobs.run(writer, checkpoint, every).awaitTermination()
 
 
+def drain(warehouse: Warehouse) -> None:
+    """Apply the requests that stream-both still holds back, once both feeds have ended."""
+    change_jobs.apply_waiting_requests(warehouse)
+
+
 def watch(
     warehouse: Warehouse, table: str, folder: str, checkpoint: str, every: str | None
 ) -> None:
@@ -181,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
         add(watch, table=TABLES, folder="the landing folder", checkpoint=checkpoint),
     ):
         streaming.add_argument("--every", help="such as '5 minutes'; else stop when caught up")
+    add(drain)
     add(check, output="the folder for the findings")
     add(repair)
     reporting = add(report, output="the folder for the results")

@@ -21,12 +21,10 @@ def once_each(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["seq"])
 
 
-def not_in_journal(requests: DataFrame, journal: DataFrame) -> DataFrame:
-    """The requests whose `seq` the journal lacks.
+def entries_around(journal: DataFrame, requests: DataFrame) -> DataFrame:
+    """The journal's entries in a batch's range of `seq`.
 
-    Only the journal's entries in the batch's range of `seq` are compared. Parquet statistics then
-    skip the rest, so the cost follows the batch and not the age of the journal.
+    Parquet statistics skip the rest, so the cost follows the batch and not the age of the journal.
     """
     lowest, highest = requests.agg(F.min("seq"), F.max("seq")).first()
-    seen = journal.where(F.col("seq").between(lowest, highest)).select("seq")
-    return requests.join(seen, "seq", "left_anti")
+    return journal.where(F.col("seq").between(lowest, highest))

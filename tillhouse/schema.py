@@ -223,12 +223,11 @@ IMPORT_LINES = Table(
     ),
 )
 
-# Logs, committed together with the changes they describe.
-LINE_JOURNAL = Table(
-    "line_journal",
-    (*LINE_FEED.fields, Field("outcome", "string"), Field("stock_left", "bigint")),
-)
-CHANGE_JOURNAL = Table("change_journal", (*CHANGE_FEED.fields, Field("outcome", "string")))
+# Logs, committed together with the changes they describe. `skipped` names the tables and derived
+# columns that a request would have changed, but that the job which handled it leaves alone.
+_RESULT = (Field("outcome", "string"), Field("skipped", "array<string>"))
+LINE_JOURNAL = Table("line_journal", (*LINE_FEED.fields, *_RESULT, Field("stock_left", "bigint")))
+CHANGE_JOURNAL = Table("change_journal", (*CHANGE_FEED.fields, *_RESULT))
 # Requests of one feed that wait for the other feed to catch up. Lines have a null `kind`.
 WAITING_REQUESTS = Table("waiting_requests", CHANGE_FEED.fields)
 STOCK_MOVEMENTS = Table(

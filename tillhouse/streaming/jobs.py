@@ -100,7 +100,12 @@ def stream_order_changes(changes: DataFrame, warehouse: Warehouse) -> DataStream
 def stream_all_changes(
     changes: DataFrame, lines: DataFrame, warehouse: Warehouse
 ) -> DataStreamWriter:
-    """Apply both feeds with every rule, each request as soon as both have reached its `seq`."""
+    """Apply both feeds with every rule, each request as soon as both have reached its `seq`.
+
+    A quiet feed can report its progress with a heartbeat, which is journaled and changes nothing:
+    a line with only a `seq`, or a change with only a `seq` and the kind `heartbeat`. When both
+    feeds have ended, `changes.jobs.apply_waiting_requests` applies the rest.
+    """
 
     def replay(warehouse: Warehouse, batch: DataFrame) -> None:
         batch_jobs.replay_feeds(warehouse, *changes_and_lines(batch), complete=False)

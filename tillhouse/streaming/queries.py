@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.changes.effects import stock_before_and_after
+from tillhouse.changes.jobs import apply_waiting_requests
 from tillhouse.functions.money import to_cents, with_doubles
 from tillhouse.operators.constraints import OUTCOME
 from tillhouse.operators.orders import UPDATED
@@ -32,13 +33,14 @@ from tillhouse.schema import (
     LINE_MATCHES,
     ORDERS,
     UPDATE_ORDER,
-    WAITING_REQUESTS,
     Table,
 )
 from tillhouse.sources.extract import read_table, table_path
 from tillhouse.streaming import jobs
 from tillhouse.warehouse import Snapshot, Warehouse
 
+StreamJob = Callable[..., DataStreamWriter]
+
 
 def stream_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every arriving order, with the ship date that its status implies."""
@@ -97,11 +99,11 @@ def stream_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_all_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply both feeds as they arrive, and give each request's outcome or that it is `waiting`."""
-    db = _catch_up(spark, data_dir, jobs.stream_all_changes, CHANGE_FEED, LINE_FEED)
-    requests = union_all(db[log.name] for log in (CHANGE_JOURNAL, LINE_JOURNAL, WAITING_REQUESTS))
-    named = requests.fillna({"kind": "insert_line", OUTCOME: "waiting"})
-    return named.select("seq", "kind", "order_id", OUTCOME)
+    """Apply both feeds as they arrive and to their end, and give each request's outcome."""
+    warehouse = _run(spark, data_dir, jobs.stream_all_changes, CHANGE_FEED, LINE_FEED)
+    db = apply_waiting_requests(warehouse)
+    requests = union_all(db[log.name] for log in (CHANGE_JOURNAL, LINE_JOURNAL))
+    return requests.fillna({"kind": "insert_line"}).select("seq", "kind", "order_id", OUTCOME)
 
 
 def stream_daily_store_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,13 +118,15 @@ def stream_match_lines_to_orders(spark: SparkSession, data_dir: str) -> DataFram
     return db[LINE_MATCHES.name]
 
 
-def _catch_up(
-    spark: SparkSession, data_dir: str, job: Callable[..., DataStreamWriter], *feeds: Table
-) -> Snapshot:
+def _run(spark: SparkSession, data_dir: str, job: StreamJob, *feeds: Table) -> Warehouse:
     warehouse = Warehouse.over_extract(spark, data_dir, backfilled=False)
     streams = (jobs.read_feed(spark, table_path(data_dir, feed), feed) for feed in feeds)
     jobs.run(job(*streams, warehouse), scratch_folder(spark)).awaitTermination()
-    return warehouse.snapshot()
+    return warehouse
+
+
+def _catch_up(spark: SparkSession, data_dir: str, job: StreamJob, *feeds: Table) -> Snapshot:
+    return _run(spark, data_dir, job, *feeds).snapshot()
 
 
 def _catch_up_on(spark: SparkSession, data_dir: str, kind: str) -> Snapshot:
