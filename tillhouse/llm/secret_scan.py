@@ -24,7 +24,8 @@ ALPHABET = string.ascii_letters + string.digits + "+/_-"
 
 # State 0 stands for the start of a token and for any character outside the alphabet.
 _STATES = len(ALPHABET) + 1
-_PRIOR_WEIGHT = 20
+# The share of each step's chance that ignores the character before, so that none is ruled out.
+_SMOOTHING = 0.1
 _ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?"""
 
 FORMATS = (
@@ -107,11 +108,15 @@ def labelled_samples(docs: DataFrame, max_samples: int = 20_000) -> DataFrame:
         F.xxhash64("id").alias("draw"), code_phrase.alias("phrase")
     )
     phrase, draw = F.col("phrase"), F.col("draw")
-    both = F.stack(
-        F.lit(2), F.lit(False), _identifiers(phrase, draw), F.lit(True), _random_strings(phrase)
+    classes = F.create_map(
+        F.lit(False), _identifiers(phrase, draw), F.lit(True), _random_strings(phrase)
+    )
+    return (
+        from_corpus.union(from_code)
+        .dropna()
+        .select(F.explode_outer(classes).alias("is_random", "values"))
+        .select(F.explode("values").alias("value"), "is_random")
     )
-    classes = from_corpus.union(from_code).dropna().select(both.alias("is_random", "values"))
-    return classes.select(F.explode("values").alias("value"), "is_random")
 
 
 def find_secrets(
@@ -156,11 +161,14 @@ def _step_chances(counts: Counter) -> list[float]:
     for step, count in counts.items():
         leaving[step // _STATES] += count
         arriving[step % _STATES] += count
-    prior = {state: _PRIOR_WEIGHT * n / arriving.total() for state, n in arriving.items()}
-    return [
-        (counts[step] + prior[step % _STATES]) / (leaving[step // _STATES] + _PRIOR_WEIGHT)
-        for step in range(_STATES**2)
-    ]
+    overall = {state: count / arriving.total() for state, count in arriving.items()}
+
+    def chance(step: int) -> float:
+        before, after = divmod(step, _STATES)
+        seen = (counts[step] + overall[after]) / (leaving[before] + 1)
+        return (1 - _SMOOTHING) * seen + _SMOOTHING * overall[after]
+
+    return [chance(step) for step in range(_STATES**2)]
 
 
 def _pick(choices: Column, draw: Column) -> Column:
