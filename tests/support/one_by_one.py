@@ -116,6 +116,28 @@ class Shop:
         order["shipped_date"] = shipped
         return "updated"
 
+    def edit_order(self, edit: dict) -> dict:
+        """Apply an edit of any columns, and return its journal entry."""
+        edit, editable = self._dated(edit), ORDERS.source_columns[1:]
+        names = edit.get("assigned")
+        if names is None:
+            names = [name for name in editable if edit.get(name) is not None]
+        values = {name: edit.get(name) for name in names}
+        order = self.orders.get(edit["order_id"])
+        if order is None:
+            order, outcome = {"order_id": edit["order_id"]}, "not_found"
+        elif not set(names) <= set(editable):
+            outcome = "unknown_column"
+        elif any(values[name] is None for name in names if ORDERS[name].required):
+            outcome = "missing_value"
+        elif any(values[n] not in self.known[ORDERS[n].parent] for n in names if ORDERS[n].parent):
+            outcome = "missing_parent"
+        else:
+            ships = values.get("shipped_date") and not order["shipped_date"]
+            order |= values | ({"order_status": 4} if ships and order["order_status"] != 3 else {})
+            outcome = "updated"
+        return order | {"seq": edit["seq"], "outcome": outcome}
+
     def delete_line(self, request: dict) -> str:
         values = [request[name] for name in ORDER_ITEMS.columns]
         held = self.lines[request["order_id"]]

@@ -22,6 +22,7 @@ _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
     "string": pa.string(),
+    "array<string>": pa.list_(pa.string()),
     "timestamp_ntz": pa.timestamp("us"),
     PRICE: pa.decimal128(12, 2),
     FRACTION: pa.decimal128(5, 4),

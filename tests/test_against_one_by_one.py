@@ -8,7 +8,7 @@ from tests.support.one_by_one import Shop, import_outcomes, in_seq_order
 from tests.support.tables import assert_same_rows, read_extract, rows_of, tuples
 from tillhouse import Warehouse
 from tillhouse.changes import effects, jobs
-from tillhouse.changes.queries import insert_lines_whole_order
+from tillhouse.changes.queries import insert_lines_whole_order, replay_totals_and_points
 from tillhouse.loading.jobs import import_database
 from tillhouse.loading.queries import import_database as import_counts
 from tillhouse.schema import CHANGE_FEED, IMPORT_LINES, LINE_FEED, ORDERS, TABLES
@@ -41,6 +41,18 @@ def test_replay_of_both_feeds(spark, data):
     assert jobs.replay_feeds(warehouse, *feeds).manifest.version == db.manifest.version
 
 
+def test_totals_and_points_after_the_replay(spark, small_data):
+    tables = read_extract(small_data)
+    shop = Shop(tables).replay(tables[CHANGE_FEED.name], tables[LINE_FEED.name])
+    totals = tuples(shop.table("orders"), ["order_id", "total_amount"])
+    points = tuples(shop.table("customers"), ["customer_id", "loyalty_point"])
+    assert_same_rows(
+        replay_totals_and_points(spark, small_data),
+        [("order", key, None if total is None else float(total), None) for key, total in totals]
+        + [("customer", key, None, value) for key, value in points],
+    )
+
+
 def test_whole_order_inserts(spark, data):
     tables = read_extract(data)
     lines = in_seq_order(tables[LINE_FEED.name])

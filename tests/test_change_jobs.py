@@ -102,6 +102,13 @@ def test_an_order_that_went_without_its_lines_is_not_passed_over_as_deleted(ware
         jobs.delete_orders(warehouse, batch)
 
 
+def test_a_plan_of_transfers_is_carried_out_once(spark, warehouse):
+    moves = spark.sql("SELECT 2L product_id, 1L from_store_id, 2L to_store_id, 3L units")
+    for _ in range(2):
+        db = jobs.transfer_stock(warehouse, moves, plan="monday")
+    assert stock(db) == STOCK | {(1, 2): 2, (2, 2): 3}
+
+
 def test_new_orders_get_the_ship_date_of_their_status(warehouse, changes):
     order = {"customer_id": 77, "staff_id": 1, "store_id": 1}
     dates = {"required_date": "2016-1-3", "shipped_date": "2016-1-9"}

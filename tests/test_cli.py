@@ -38,6 +38,17 @@ def test_from_an_extract_through_a_stream_to_reports(spark, run, shop_data, tmp_
     assert read_sales_facts(output).count() == 8
 
 
+def test_one_report_needs_only_its_own_arguments(spark, run, shop_data, tmp_path):
+    Warehouse.over_extract(spark, shop_data, tmp_path / "db")
+    run("report", tmp_path / "out", "--only", "customer_orders", "--customer-id", 2)
+    with pytest.raises(SystemExit, match="sales_end, sales_start"):
+        run("report", tmp_path / "out", "--only", "product_sales")
+
+    output = VersionedFolder(spark, tmp_path / "out")
+    assert list(output.latest().tables) == ["customer_orders"]
+    assert rows_of(output.table("customer_orders"), "order_id") == [(2,)]
+
+
 def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(run):
     with pytest.raises(SystemExit, match="no warehouse"):
         run("repair")

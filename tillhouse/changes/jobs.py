@@ -16,7 +16,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators import deletes, lifecycle, new_lines, orders, replay, totals
+from tillhouse.analytics import transfers
+from tillhouse.operators import (
+    deletes,
+    lifecycle,
+    master_deletes,
+    new_lines,
+    order_edits,
+    orders,
+    replay,
+    totals,
+)
 from tillhouse.operators.constraints import OUTCOME, not_refused
 from tillhouse.operators.daily_revenue import daily_revenue_table
 from tillhouse.operators.edits import Edits, appended, conform
@@ -35,9 +45,12 @@ from tillhouse.schema import (
     INSERT_ORDER,
     LINE_FEED,
     LINE_JOURNAL,
+    ORDER_EDIT_JOURNAL,
+    ORDER_EDITS,
     ORDER_ITEMS,
     STATUS_HISTORY,
     STATUS_HISTORY_JOURNAL,
+    STOCK_TRANSFERS,
     STOCKS,
     UPDATE_ORDER,
     WAITING_REQUESTS,
@@ -102,6 +115,12 @@ def ship_orders(warehouse: Warehouse, changes: DataFrame) -> Snapshot:
     return _apply_changes(warehouse, changes, [UPDATE_ORDER], orders.ship_orders)
 
 
+def update_orders(warehouse: Warehouse, edits: DataFrame) -> Snapshot:
+    """Change any details of stored orders. The outcomes are in `order_edit_journal`."""
+    requests = conform(edits, ORDER_EDITS)
+    return apply_once(warehouse, requests, ORDER_EDIT_JOURNAL, order_edits.update_orders)
+
+
 def delete_customers(warehouse: Warehouse, changes: DataFrame, restock: bool = True) -> Snapshot:
     """Apply the `delete_customer` requests, with or without returning the units to stock."""
     rule = partial(deletes.delete_customers, restock=restock)
@@ -119,6 +138,13 @@ def delete_order_lines(warehouse: Warehouse, changes: DataFrame) -> Snapshot:
     return _apply_changes(warehouse, changes, [DELETE_LINE], deletes.delete_order_lines)
 
 
+@scratch_scope()
+def delete_master_records(warehouse: Warehouse, requests: DataFrame) -> Snapshot:
+    """Delete the requested rows that nothing names. The outcomes are in `master_deletions`."""
+    db = warehouse.snapshot()
+    return warehouse.commit(db, master_deletes.delete_master_records(db, requests))
+
+
 def apply_order_changes(warehouse: Warehouse, changes: DataFrame) -> Snapshot:
     """Apply inserts, updates and deletes in order, to the orders and customers tables only."""
     kinds = [INSERT_ORDER, UPDATE_ORDER, DELETE_ORDER, DELETE_CUSTOMER]
@@ -132,6 +158,17 @@ def reserve_stock(warehouse: Warehouse, lines: DataFrame) -> Snapshot:
     return _apply_lines(warehouse, lines, new_lines.reserve_stock, skips)
 
 
+@scratch_scope()
+def transfer_stock(warehouse: Warehouse, moves: DataFrame, plan: str) -> Snapshot:
+    """Carry out the moves of a named plan, unless `stock_transfers` shows that this was done."""
+    db = warehouse.snapshot()
+    if not db[STOCK_TRANSFERS.name].where(F.col("plan") == plan).isEmpty():
+        return db
+    moves = materialize(moves.withColumn("plan", F.lit(plan)))
+    log = {STOCK_TRANSFERS.name: appended(moves)}
+    return warehouse.commit(db, transfers.transfer_stock(db, moves) | log)
+
+
 def insert_order_lines(
     warehouse: Warehouse, lines: DataFrame, whole_orders: bool = False
 ) -> Snapshot:

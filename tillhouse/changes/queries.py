@@ -16,7 +16,7 @@ from tillhouse.changes import effects, jobs
 from tillhouse.functions.money import with_doubles
 from tillhouse.operators import totals
 from tillhouse.operators.stock import is_accepted
-from tillhouse.plans.joins import matching
+from tillhouse.plans.joins import matching, union_all
 from tillhouse.plans.scratch import materialize
 from tillhouse.schema import (
     CHANGE_FEED,
@@ -29,7 +29,7 @@ from tillhouse.schema import (
     Table,
 )
 from tillhouse.sources.extract import open_extract, read_table
-from tillhouse.warehouse import Warehouse
+from tillhouse.warehouse import Snapshot, Warehouse
 
 Result = TypeVar("Result")
 
@@ -110,9 +110,17 @@ def delete_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_all_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock before and after both feeds are applied in arrival order."""
-    changes, lines = (read_table(spark, data_dir, feed) for feed in (CHANGE_FEED, LINE_FEED))
-    db = jobs.replay_feeds(Warehouse.over_extract(spark, data_dir), changes, lines)
-    return effects.stock_before_and_after(db)
+    return effects.stock_before_and_after(_replay(spark, data_dir))
+
+
+def replay_totals_and_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order's total and every customer's points after both feeds are applied."""
+    db = _replay(spark, data_dir)
+    orders = db.orders.selectExpr("'order' AS entity", "order_id AS entity_id", totals.TOTALS)
+    customers = db.customers.selectExpr(
+        "'customer' AS entity", "customer_id AS entity_id", totals.POINTS
+    )
+    return with_doubles(union_all([orders, customers]))
 
 
 def repair_totals_and_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,6 +144,11 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _try_out(spark, data_dir, jobs.record_status_history, CHANGE_FEED)[STATUS_HISTORY.name]
 
 
+def _replay(spark: SparkSession, data_dir: str) -> Snapshot:
+    changes, lines = (read_table(spark, data_dir, feed) for feed in (CHANGE_FEED, LINE_FEED))
+    return jobs.replay_feeds(Warehouse.over_extract(spark, data_dir), changes, lines)
+
+
 def _try_out(
     spark: SparkSession, data_dir: str, job: Callable[[Warehouse, DataFrame], Result], feed: Table
 ) -> Result:

@@ -6,15 +6,23 @@ import argparse
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
-from typing import get_type_hints
+from typing import get_args, get_type_hints
 
+from tillhouse.analytics.transfers import plan_transfers
 from tillhouse.changes import jobs as change_jobs
 from tillhouse.loading import jobs as load_jobs
+from tillhouse.loading.export import export_database
+from tillhouse.operators.edits import conform
 from tillhouse.plans.scratch import scratch_scope
 from tillhouse.quality.stored_tables import all_findings
 from tillhouse.reports.facts import publish_sales_facts, republish_months
-from tillhouse.reports.pack import ReportArguments, write_report_pack
-from tillhouse.schema import CHANGE_FEED, LINE_FEED, PRODUCTS, STOCKS, TABLES
+from tillhouse.reports.pack import (
+    REPORTS,
+    MissingArgumentsError,
+    ReportArguments,
+    write_report_pack,
+)
+from tillhouse.schema import CHANGE_FEED, LINE_FEED, LINE_JOURNAL, PRODUCTS, STOCKS, TABLES
 from tillhouse.session import build_session
 from tillhouse.sources.csv_files import read_csv_export, read_csv_files, stream_csv_files
 from tillhouse.sources.versioned import VersionedFolder
@@ -49,6 +57,16 @@ def import_table(warehouse: Warehouse, table: str, path: str, append: bool) -> N
     job(warehouse, TABLES[table], read_csv_files(warehouse.spark, path, TABLES[table]))
 
 
+def insert_records(warehouse: Warehouse, folder: str) -> None:
+    """Add brands, categories, stores, staff, customers and products, enforcing all constraints."""
+    load_jobs.insert_master_records(warehouse, read_csv_export(warehouse.spark, folder))
+
+
+def export(warehouse: Warehouse, output: str) -> None:
+    """Write all tables as CSV files, and print the folder that import-all can load."""
+    print(export_database(warehouse.snapshot(), VersionedFolder(warehouse.spark, output)))
+
+
 def merge(warehouse: Warehouse, table: str, path: str) -> None:
     """Merge the CSV files of a product catalogue or a stock count."""
     MERGES[table](warehouse, read_csv_files(warehouse.spark, path, TABLES[table]))
@@ -68,6 +86,23 @@ def replay(warehouse: Warehouse, changes: str, lines: str) -> None:
     )
 
 
+def update_orders(warehouse: Warehouse, edits: str) -> None:
+    """Change details of stored orders."""
+    change_jobs.update_orders(warehouse, warehouse.spark.read.parquet(edits))
+
+
+def delete_records(warehouse: Warehouse, requests: str) -> None:
+    """Delete the requested products, staff, stores, brands and categories that nothing names."""
+    change_jobs.delete_master_records(warehouse, warehouse.spark.read.parquet(requests))
+
+
+def transfer(warehouse: Warehouse, lines: str, day: str) -> None:
+    """Move surplus stock to the stores that need it for pending lines, at most once a day."""
+    db, feed = warehouse.snapshot(), conform(warehouse.spark.read.parquet(lines), LINE_FEED)
+    pending, as_of = change_jobs.new_requests(db, feed, LINE_JOURNAL), date.fromisoformat(day)
+    change_jobs.transfer_stock(warehouse, plan_transfers(db, pending, as_of), plan=str(as_of))
+
+
 def stream(warehouse: Warehouse, job: str, feed: str, checkpoint: str, every: str | None) -> None:
     """Apply a Parquet feed as its files arrive."""
     table, define = STREAMS[job]
@@ -115,10 +150,13 @@ def repair(warehouse: Warehouse) -> None:
     change_jobs.repair_totals_and_points(warehouse)
 
 
-def report(warehouse: Warehouse, output: str, **arguments: date | int) -> None:
-    """Write the nine result sets of the standard reports."""
+def report(warehouse: Warehouse, output: str, only: list[str], **given: date | int | None) -> None:
+    """Write the result sets of the standard reports, or only some of them."""
     folder = VersionedFolder(warehouse.spark, output)
-    write_report_pack(warehouse.snapshot(), ReportArguments(**arguments), folder)
+    try:
+        write_report_pack(warehouse.snapshot(), ReportArguments(**given), folder, only)
+    except MissingArgumentsError as error:
+        raise SystemExit(str(error)) from error
 
 
 def facts(warehouse: Warehouse, output: str, months: list[str] | None) -> None:
@@ -177,9 +215,14 @@ def _parser() -> argparse.ArgumentParser:
     add(build, extract="a folder with a Parquet file per table")
     add(import_all, folder="a folder with TABLE.csv or a TABLE folder per table")
     add(import_table, table=TABLES, path=csv_path).add_argument("--append", action="store_true")
+    add(insert_records, folder="a folder with TABLE.csv or a TABLE folder per table")
+    add(export, output="the folder for the files")
     add(merge, table=MERGES, path=csv_path)
     add(backfill)
     add(replay, **feeds)
+    add(update_orders, edits="Parquet with seq, order_id, the new values and optionally assigned")
+    add(delete_records, requests="Parquet with table_name and row_id")
+    add(transfer, lines=feeds["lines"], day="the day of the plan, as YYYY-MM-DD")
     for streaming in (
         add(stream, job=STREAMS, feed="the folder of the feed", checkpoint=checkpoint),
         add(stream_both, **feeds, checkpoint=checkpoint),
@@ -190,9 +233,10 @@ def _parser() -> argparse.ArgumentParser:
     add(check, output="the folder for the findings")
     add(repair)
     reporting = add(report, output="the folder for the results")
+    reporting.add_argument("--only", nargs="+", choices=REPORTS, default=list(REPORTS))
     for name, kind in get_type_hints(ReportArguments).items():
-        parse = date.fromisoformat if kind is date else kind
-        reporting.add_argument(f"--{name.replace('_', '-')}", type=parse, required=True)
+        parse = date.fromisoformat if date in get_args(kind) else int
+        reporting.add_argument(f"--{name.replace('_', '-')}", type=parse)
     publishing = add(facts, output="the folder of the table")
     publishing.add_argument("--months", nargs="+", metavar="YYYY-MM")
     add(sql, statement="the query").add_argument("--rows", type=int, default=20)

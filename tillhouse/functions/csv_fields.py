@@ -40,6 +40,12 @@ def text_or_null(field: Column) -> Column:
     return F.when(~field.isin(*NULL_SPELLINGS), field)
 
 
+def as_field(text: Column) -> Column:
+    """Text as a field of a line: quoted if it holds a comma or a quote, and `NULL` for null."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.isNull(), "NULL").when(text.rlike('[,"]'), quoted).otherwise(text)
+
+
 def typed_value(text: Column, field: Field) -> Column:
     """Text as a value of the field; null if it is too long, or no number or date of its type."""
     if field.type == "string":

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.database import Database
 from tillhouse.loading.import_log import files_of, import_logs, not_yet_imported, refused_records
+from tillhouse.loading.master_inserts import MASTER_TABLES, judge_master_records
 from tillhouse.loading.merges import UNCHANGED, catalogue_changes, stock_count_differences
 from tillhouse.loading.records import arrival, parse_records, split_records, typed_records
 from tillhouse.operators import totals
@@ -115,6 +116,21 @@ def append_from_csv(warehouse: Warehouse, table: Table, lines: DataFrame) -> Sna
     return warehouse.commit(db, edits)
 
 
+@scratch_scope()
+def insert_master_records(warehouse: Warehouse, lines: DataFrame) -> Snapshot:
+    """Add brands, categories, stores, staff, customers and products that meet every constraint.
+
+    Stored rows stay as they are, and files that were imported before are passed over.
+    """
+    db = warehouse.snapshot()
+    files, new_lines = not_yet_imported(db, lines, MASTER_TABLES)
+    if files.isEmpty():
+        return db
+    judged = judge_master_records(db, new_lines)
+    edits = {name: appended(records.where(not_refused())) for name, records in judged.items()}
+    return warehouse.commit(db, edits | import_logs(files, union_all(judged.values())))
+
+
 @scratch_scope()
 def merge_product_catalog(warehouse: Warehouse, lines: DataFrame) -> Snapshot:
     """Insert or replace the products of a re-imported catalogue. No product is deleted."""

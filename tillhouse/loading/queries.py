@@ -8,13 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.database import Database
 from tillhouse.functions.money import with_doubles
-from tillhouse.loading import jobs
+from tillhouse.loading import export, jobs
 from tillhouse.loading.merges import UNCHANGED
 from tillhouse.loading.records import LOADED
 from tillhouse.plans.joins import union_all
+from tillhouse.plans.scratch import scratch_folder
 from tillhouse.schema import IMPORT_LINES, ORDERS, QUARANTINE, TABLES
 from tillhouse.sources.extract import read_table
+from tillhouse.sources.versioned import VersionedFolder
 from tillhouse.warehouse import Warehouse
 
 # The column whose sum shows at a glance that a table arrived intact.
@@ -76,6 +79,14 @@ def import_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.groupBy("table_name", "outcome").agg(F.count("*").alias("record_count"))
 
 
+def export_database(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the nine tables, with their date text as it is, and give each record written."""
+    as_extracted = Database(lambda name: read_table(spark, data_dir, TABLES[name]))
+    output = VersionedFolder(spark, output_dir or scratch_folder(spark))
+    export.export_database(as_extracted, output)
+    return export.read_export(output)
+
+
 def merge_product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products after merging the re-imported catalogue, and what happened to each."""
     lines = read_table(spark, data_dir, IMPORT_LINES)

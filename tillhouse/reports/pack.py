@@ -1,7 +1,8 @@
-"""All standard reports in one job."""
+"""The standard reports in one job: all of them, or some by name."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,50 +14,73 @@ from tillhouse.reports import standard
 from tillhouse.sources.versioned import Manifest, VersionedFolder
 
 
+class MissingArgumentsError(ValueError):
+    """A wanted report lacks one of its arguments."""
+
+
 @dataclass(frozen=True)
 class ReportArguments:
     """What to report on. A field named `*_month` takes any day of the month."""
 
-    revenue_day: date
-    sales_start: date
-    sales_end: date
-    revenue_store_id: int
-    best_sellers_store_id: int
-    best_sellers_month: date
-    stock_store_id: int
-    count_store_id: int
-    count_status: int
-    customer_id: int
-    top_customers_month: date
-    top_customers_limit: int
-
-
-def report_pack(db: Database, arguments: ReportArguments) -> dict[str, DataFrame]:
-    """The nine result sets of the eight reports, all from the same state of the database."""
-    profile, stock = standard.stock_of_store(db, arguments.stock_store_id)
-    month = arguments.best_sellers_month
-    return {
-        "daily_revenue": standard.revenue_on(db, arguments.revenue_day),
-        "product_sales": standard.product_sales(db, arguments.sales_start, arguments.sales_end),
-        "store_monthly_revenue": standard.monthly_revenue_of_store(db, arguments.revenue_store_id),
-        "best_sellers": standard.best_sellers_of_store(
-            db, arguments.best_sellers_store_id, month.month, month.year
-        ),
-        "store_profile": profile,
-        "store_stock": stock,
-        "order_count": standard.order_count_of_store(
-            db, arguments.count_store_id, arguments.count_status
-        ),
-        "customer_orders": standard.orders_of_customer(db, arguments.customer_id),
-        "top_customers": standard.top_customers_in_month(
-            db, arguments.top_customers_month, arguments.top_customers_limit
-        ),
-    }
+    revenue_day: date | None = None
+    sales_start: date | None = None
+    sales_end: date | None = None
+    revenue_store_id: int | None = None
+    best_sellers_store_id: int | None = None
+    best_sellers_month: date | None = None
+    stock_store_id: int | None = None
+    count_store_id: int | None = None
+    count_status: int | None = None
+    customer_id: int | None = None
+    top_customers_month: date | None = None
+    top_customers_limit: int | None = None
+
+
+def _best_sellers(db: Database, store_id: int, day: date) -> DataFrame:
+    return standard.best_sellers_of_store(db, store_id, day.month, day.year)
+
+
+def _store_stock(db: Database, store_id: int) -> DataFrame:
+    return standard.stock_of_store(db, store_id)[1]
+
+
+# Each result set with the function that makes it and the arguments that it takes.
+REPORTS: dict[str, tuple[Callable[..., DataFrame], list[str]]] = {
+    "daily_revenue": (standard.revenue_on, ["revenue_day"]),
+    "product_sales": (standard.product_sales, ["sales_start", "sales_end"]),
+    "store_monthly_revenue": (standard.monthly_revenue_of_store, ["revenue_store_id"]),
+    "best_sellers": (_best_sellers, ["best_sellers_store_id", "best_sellers_month"]),
+    "store_profile": (standard.store_profile, ["stock_store_id"]),
+    "store_stock": (_store_stock, ["stock_store_id"]),
+    "order_count": (standard.order_count_of_store, ["count_store_id", "count_status"]),
+    "customer_orders": (standard.orders_of_customer, ["customer_id"]),
+    "top_customers": (
+        standard.top_customers_in_month,
+        ["top_customers_month", "top_customers_limit"],
+    ),
+}
+
+
+def report_pack(
+    db: Database, arguments: ReportArguments, names: Collection[str] = tuple(REPORTS)
+) -> dict[str, DataFrame]:
+    """The named result sets, by default all nine, from the same state of the database.
+
+    Only the arguments of those named are needed.
+    """
+    given = vars(arguments)
+    if missing := sorted({key for name in names for key in REPORTS[name][1] if given[key] is None}):
+        raise MissingArgumentsError(f"These reports also need: {', '.join(missing)}")
+    wanted = {name: REPORTS[name] for name in names}
+    return {name: report(db, *map(given.get, keys)) for name, (report, keys) in wanted.items()}
 
 
 @scratch_scope()
 def write_report_pack(
-    db: Database, arguments: ReportArguments, output: VersionedFolder
+    db: Database,
+    arguments: ReportArguments,
+    output: VersionedFolder,
+    names: Collection[str] = tuple(REPORTS),
 ) -> Manifest:
     """Write each result set to its own folder. Together they replace those of an earlier run."""
-    return output.commit(output.latest(), report_pack(db, arguments))
+    return output.commit(output.latest(), report_pack(db, arguments, names))

@@ -204,6 +204,10 @@ CHANGE_FEED = Table(
     "order_changes",
     (*_ENVELOPE, Field("kind", "string"), *ORDERS.source_fields, *ORDER_ITEMS.fields[1:]),
 )
+# Edits of stored orders. `assigned` names the columns to set.
+ORDER_EDITS = Table(
+    "order_edits", (*_ENVELOPE, Field("assigned", "array<string>"), *ORDERS.source_fields)
+)
 
 # The kinds of request in the change feed.
 INSERT_ORDER = "insert_order"
@@ -228,11 +232,23 @@ IMPORT_LINES = Table(
 _RESULT = (Field("outcome", "string"), Field("skipped", "array<string>"))
 LINE_JOURNAL = Table("line_journal", (*LINE_FEED.fields, *_RESULT, Field("stock_left", "bigint")))
 CHANGE_JOURNAL = Table("change_journal", (*CHANGE_FEED.fields, *_RESULT))
+ORDER_EDIT_JOURNAL = Table(
+    "order_edit_journal",
+    (Field("seq", "bigint"), Field("outcome", "string"), *ORDERS.source_fields),
+)
 # Requests of one feed that wait for the other feed to catch up. Lines have a null `kind`.
 WAITING_REQUESTS = Table("waiting_requests", CHANGE_FEED.fields)
 STOCK_MOVEMENTS = Table(
     "stock_movements", (Field("store_id", ID), Field("product_id", ID), Field("units", "bigint"))
 )
+STOCK_TRANSFERS = Table(
+    "stock_transfers",
+    (
+        Field("plan", "string"),
+        *(Field(name, ID) for name in ("product_id", "from_store_id", "to_store_id")),
+        Field("units", "bigint"),
+    ),
+)
 REMOVED_ORDERS = Table("removed_orders", (Field("order_id", ID), Field("customer_id", ID)))
 REMOVED_LINES = Table(
     "removed_lines",
@@ -311,8 +327,10 @@ DECLARED = TABLES | {
     for table in (
         LINE_JOURNAL,
         CHANGE_JOURNAL,
+        ORDER_EDIT_JOURNAL,
         WAITING_REQUESTS,
         STOCK_MOVEMENTS,
+        STOCK_TRANSFERS,
         REMOVED_ORDERS,
         REMOVED_LINES,
         IMPORTED_FILES,
