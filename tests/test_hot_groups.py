@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support.one_by_one import Shop, to_date
 from tests.support.tables import assert_same_rows, rows_of
 from tillhouse.analytics.baskets import bought_together
+from tillhouse.operators import stock_claims
 from tillhouse.operators.shipping import final_states
 from tillhouse.operators.stock_claims import settle_claims
 from tillhouse.plans.ordered import (
@@ -86,6 +87,25 @@ def test_one_position_with_many_slices(spark, configure, stock, quantities):
     assert_same_rows(settled.select("seq", "level"), expected)
 
 
+def test_only_contested_positions_are_folded_in_python(spark, small_slices, monkeypatch):
+    folded, walk = set(), stock_claims._walk
+
+    def watched_walk(claims, group):
+        folded.update(product for (product,) in rows_of(claims, "product_id"))
+        return walk(claims, group)
+
+    monkeypatch.setattr(stock_claims, "_walk", watched_walk)
+    positions = {1: (3, 3), 2: (2, 3), 3: (60, 60), 4: (59, 60)}
+    claims = [
+        (1, product, stock, seq, 100 * product + seq, 1, 1)
+        for product, (stock, demand) in positions.items()
+        for seq in range(demand)
+    ]
+    settled = settle_claims(spark.createDataFrame(claims, CLAIMS), POSITION)
+    assert_same_rows(settled, [(*claim, claim[2] - claim[3]) for claim in claims])
+    assert folded == {2, 4}
+
+
 def test_a_request_that_spans_slices_and_batches_stands_or_falls_whole(spark, configure):
     configure({MAX_GROUP_ROWS: 25, "spark.sql.execution.arrow.maxRecordsPerBatch": 7})
     needs = {1: {59: 2}, 2: {}, 3: {}}

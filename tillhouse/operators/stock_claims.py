@@ -1,7 +1,8 @@
 """First come, first served: the stock that each claim finds when its turn comes.
 
 A refused request takes nothing, so a later and smaller one can still pass. With 5 in stock,
-requests for 3, 4 and 2 are accepted, refused and accepted. That is a fold, not a running sum.
+requests for 3, 4 and 2 are accepted, refused and accepted. That is a fold, not a running sum. A
+group in which the running sum never falls short needs no fold, and stays out of Python.
 
 Groups of claims that share no stock are folded independently. A group too large for one task is
 cut into slices, which are all folded at once from guessed opening stocks. The guesses are then
@@ -17,13 +18,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import is_true
 from tillhouse.operators.stock_walk import Batches, carry_openings, walk_claims
-from tillhouse.plans.joins import lookup, matching, unmatched
-from tillhouse.plans.ordered import SLICE, split_hot_groups
+from tillhouse.plans.joins import lookup, matching, union_all, unmatched
+from tillhouse.plans.ordered import SLICE, OrderedGroups, split_hot_groups, total
 from tillhouse.plans.scratch import materialize
 from tillhouse.schema import POSITION, ddl_of
 
@@ -45,11 +46,20 @@ def settle_claims(claims: DataFrame, group: Sequence[str]) -> DataFrame:
     comes before its others, and all of them agree in the `group` columns.
     """
     cold, hot = split_hot_groups(claims, group, _TURN_ORDER)
-    first_guess = {"opening": F.col("stock").cast("bigint"), "vetoed": F.lit(False)}
-    settled = _walk(cold.withColumns({SLICE: F.lit(0), **first_guess}), group)
+    by_position = OrderedGroups(POSITION, _TURN_ORDER, cold.repartition(*group), hot)
+    hoped = by_position.before(taken=total(F.col("units")))
+    hoped = hoped.with_columns(level=F.col("stock") - F.col("taken"))
+    first_guess = [F.col("stock").cast("bigint").alias("opening"), F.lit(False).alias("vetoed")]
+
+    cold = hoped.cold.withColumn("contested", F.max(falls_short()).over(Window.partitionBy(*group)))
+    contested = cold.where("contested").select(*claims.columns, F.lit(0).alias(SLICE), *first_guess)
+    settled = [cold.where("NOT contested"), _walk(contested, group)]
     if hot is not None:
-        settled = settled.unionByName(_walk_until_consistent(hot.withColumns(first_guess), group))
-    return settled.select(*claims.columns, "level")
+        short = hoped.hot.where(falls_short())
+        contested = matching(hot, short, group, match_nulls=True).select("*", *first_guess)
+        settled.append(unmatched(hoped.hot, short, group, match_nulls=True))
+        settled.append(_walk_until_consistent(contested, group))
+    return union_all(part.select(*claims.columns, "level") for part in settled)
 
 
 def falls_short() -> Column:
@@ -63,15 +73,16 @@ def _walk(claims: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def _walk_until_consistent(claims: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each pass writes only the slices that it folds again. The others stay where they lie."""
     walked = materialize(_walk(claims, group))
     while True:
-        guessed = materialize(_next_guess(walked))
-        changed = guessed.where("changed")
-        if changed.isEmpty():
+        guessed = _next_guess(walked)
+        stale = matching(guessed, guessed.where("changed"), SLICE).drop("changed", "level")
+        redone = materialize(_walk(stale, group))
+        slices = [number for (number,) in redone.select(SLICE).distinct().collect()]
+        if not slices:
             return walked
-        guessed = guessed.drop("changed")
-        redone = _walk(matching(guessed, changed, SLICE).drop("level"), group)
-        walked = materialize(redone.unionByName(unmatched(guessed, changed, SLICE)))
+        walked = walked.where(~F.col(SLICE).isin(slices)).unionByName(redone)
 
 
 def _next_guess(walked: DataFrame) -> DataFrame:
