@@ -67,6 +67,15 @@ def test_an_article_among_furniture(content, expected):
     assert main_text(f"{around}<article>{content}</article>{around}<p>{PROSE}") == expected
 
 
+@pytest.mark.parametrize(
+    "ending, expected",
+    [('<a href="/cut', "a"), ("<!-- <p>b", "a"), ("&am", "a &am"), ("&#" + "9" * 5000, "a \ufffd")],
+    ids=["in a tag", "in a comment", "in a reference", "in an endless reference"],
+)
+def test_a_page_that_breaks_off(ending, expected):
+    assert main_text(f"<article>a {ending}") == expected
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.sampled_from("< > </ <! [ -- & # ; = ' p a li article script x".split() + [" "])))
 def test_broken_markup_is_no_error(pieces):

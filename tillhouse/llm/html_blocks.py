@@ -40,6 +40,8 @@ _FURNITURE_WORDS = frozenset(
 _DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 
 
 class Place(NamedTuple):
@@ -82,8 +84,10 @@ class Block:
 def split_into_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space collapsed."""
     parser = _BlockParser()
-    parser.feed(html)
-    parser.close()
+    parser.feed(_ENDLESS_REFERENCE.sub("\ufffd", html))
+    # Closing would turn a tag or comment in which the page breaks off into text.
+    if not _MARKUP_START.match(parser.rawdata):
+        parser.close()
     parser.end_block()
     return parser.blocks
 
