@@ -11,7 +11,9 @@ import json
 import os
 import unicodedata
 from collections import Counter
+from collections.abc import Callable
 from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -65,8 +67,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, max_common: int = 1_000_0
         partial(_pre_token_frequencies, special_tokens), _FREQUENCIES
     )
     vocabulary = settle(
-        frequencies.groupBy("pre_token")
-        .agg(F.count("*").alias("uses"))
+        docs.select("text")
+        .mapInArrow(partial(_pre_token_uses, special_tokens), "pre_token string, uses long")
+        .groupBy("pre_token")
+        .agg(F.sum("uses").alias("uses"))
         .mapInArrow(
             partial(_count_pieces, shared, special_tokens),
             "pre_token string, uses long, pieces long",
@@ -111,15 +115,19 @@ def _special_tokens(definition: dict) -> list[str]:
     return sorted((token["content"] for token in added), key=len, reverse=True)
 
 
+def _pre_token_uses(special_tokens: list[str], batches: Batches) -> Batches:
+    cut = _cutter(special_tokens)
+    for docs in text_portions(batches, 4 << 20):
+        uses = Counter(chain.from_iterable(map(cut, docs["text"].to_pylist())))
+        yield pa.record_batch({"pre_token": list(uses), "uses": list(uses.values())})
+
+
 def _pre_token_frequencies(special_tokens: list[str], batches: Batches) -> Batches:
-    special = regex.compile(f"({'|'.join(map(regex.escape, special_tokens)) or '(?!)'})")
+    cut = _cutter(special_tokens)
     for docs in text_portions(batches):
         pre_tokens, times, sizes = [], [], []
         for text in docs["text"].to_pylist():
-            parts = special.split(text or "")
-            counts = Counter([_ROW_MARK, *parts[1::2]])
-            for ordinary in parts[::2]:
-                counts.update(_pre_tokens(ordinary))
+            counts = Counter(cut(text))
             pre_tokens += counts.keys()
             times += counts.values()
             sizes.append(len(counts))
@@ -128,11 +136,22 @@ def _pre_token_frequencies(special_tokens: list[str], batches: Batches) -> Batch
         yield rows.append_column("times", pa.array(times, pa.int64()))
 
 
-def _pre_tokens(text: str) -> list[str]:
-    if text.isascii() or not any(map(_is_recent_letter, set(text))):
-        return regex.findall(PRE_TOKEN, text)
-    cutter = pre_tokenizers.ByteLevel(add_prefix_space=False)
-    return [text[start:end] for _, (start, end) in cutter.pre_tokenize_str(text)]
+def _cutter(special_tokens: list[str]) -> Callable[[str | None], list[str]]:
+    """The function from a text to its pre-tokens, in no particular order."""
+    special = regex.compile(f"({'|'.join(map(regex.escape, special_tokens)) or '(?!)'})")
+    fast, slow = regex.compile(PRE_TOKEN), pre_tokenizers.ByteLevel(add_prefix_space=False)
+
+    def cut(text: str | None) -> list[str]:
+        parts = special.split(text or "")
+        found = [_ROW_MARK, *parts[1::2]]
+        for part in parts[::2]:
+            if part.isascii() or not any(map(_is_recent_letter, set(part))):
+                found += fast.findall(part, concurrent=False)
+            else:
+                found += (part[start:end] for _, (start, end) in slow.pre_tokenize_str(part))
+        return found
+
+    return cut
 
 
 def _is_recent_letter(char: str) -> bool:
