@@ -32,7 +32,7 @@ _MAX_BROADCAST_PHRASES = 200_000
 # A phone number, groups of digits, or six or more joined characters with a digit or @ among them.
 _INSTANCE = (
     r"\+[0-9][ ().0-9-]{4,}[0-9]"
-    r"|(?<![\w.%+@/-])(?:[0-9]{3,}+(?: [0-9]{2,}+)++(?![\w@-])"
+    r"|(?<![\w.%+@/-])(?:[0-9]{3,}+(?: [0-9]{2,}+(?![\w@-]))++"
     r"|(?=[A-Za-z_.%+/-]*+[0-9@])[\w.%+@/-]{5,}[A-Za-z0-9])"
 )
 
@@ -210,7 +210,7 @@ def _contexts(before: Column, after: Column) -> Column:
 
 def _pattern_graph(docs: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """Distinct edges (pattern, instance, is_seed) of the patterns that could ever be trusted."""
-    edges = settle(
+    edges = (
         mentions.select("instance", "is_seed", F.inline("contexts"))
         .groupBy("pattern", "phrase", "instance", "is_seed")
         .count()
@@ -220,7 +220,7 @@ def _pattern_graph(docs: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -
         .agg(F.count("*").alias("instances"), F.sum("count").alias("next_to_instance"))
         .where(F.col("instances") >= bootstrap.min_support)
     )
-    specific = supported.join(_phrase_uses(docs, supported.select("phrase").distinct()), "phrase")
+    specific = supported.join(_phrase_uses(docs, supported.select("phrase")), "phrase")
     specific = specific.where(
         F.col("next_to_instance") >= bootstrap.min_specificity * F.col("uses")
     )
