@@ -16,6 +16,7 @@ from tillhouse.llm.mixing import mix_sources
 from tillhouse.llm.near_duplicates import Similarity, drop_near_duplicates
 from tillhouse.llm.personal_data import mask_personal_data
 from tillhouse.llm.tables import read_corpus_table
+from tillhouse.plans.scratch import scratch_folder, scratch_scope
 
 MIN_LANGUAGE_SCORE = 0.9
 MAX_BITS_PER_BYTE = 5.0
@@ -81,9 +82,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` in `sf_dir`. An empty table gives an empty mixture.
 
-    Each stage's result is written as Parquet under `spark.checkpoint.dir` and read again.
+    Each stage's result is written as Parquet under `spark.checkpoint.dir` and read again. Its
+    intermediate tables are removed as soon as that is done.
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        result = scratch_folder(spark)
+        with scratch_scope():
+            docs = settle(stage(spark, docs, sf_dir), result)
     return docs

@@ -8,7 +8,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.plans.scratch import materialize
+from tillhouse.plans.scratch import scratch_folder
 
 # Joining findings back on both of these keeps them apart where ids are null or repeated.
 DOCUMENT_KEY = ("doc_id", "text_hash")
@@ -27,19 +27,22 @@ def carried(rows: DataFrame, *replaced: str) -> Column:
     return F.struct(*(F.col(f"`{name}`") for name in kept)).alias("row")
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared checkpoint folder and free the shuffle files that made them.
+def settle(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write `rows`, free the shuffle files that made them, and return a scan of the result.
 
     A job of several corpus-sized steps then needs the disk of its largest step, not of all.
+    `folder` is by default a new one under `spark.checkpoint.dir`.
     """
-    settings = rows.sparkSession.conf
-    earlier = settings.get(_RELEASE_SHUFFLE_FILES)
-    settings.set(_RELEASE_SHUFFLE_FILES, "true")
+    spark = rows.sparkSession
+    folder = folder or scratch_folder(spark)
+    earlier = spark.conf.get(_RELEASE_SHUFFLE_FILES)
+    spark.conf.set(_RELEASE_SHUFFLE_FILES, "true")
     try:
-        return materialize(rows)
+        rows.write.parquet(folder)
     finally:
         if earlier != "true":
-            settings.set(_RELEASE_SHUFFLE_FILES, earlier)
+            spark.conf.set(_RELEASE_SHUFFLE_FILES, earlier)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def text_bytes(rows: DataFrame) -> int:
