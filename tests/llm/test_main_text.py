@@ -77,7 +77,7 @@ def test_a_page_that_breaks_off(ending, expected):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.sampled_from("< > </ <! [ -- & # ; = ' p a li article script x".split() + [" "])))
+@given(st.lists(st.sampled_from([*"<>[&#;=' pax", "</", "<!", "--", "li", "article", "script"])))
 def test_broken_markup_is_no_error(pieces):
     text = main_text("<article>" + "".join(pieces))
     assert text == " ".join(text.split())

@@ -61,7 +61,8 @@ def test_formats_match_plain_regular_expressions(spark):
 
 
 def test_long_runs_and_many_matches_neither_overflow_nor_stall(spark):
-    texts = ["a" * 300_000, "1" * 300_000, "1 " * 100_000, "a@b" + ".c" * 50_000, "é a@b.c" * 30_000]
+    texts = ["a" * 300_000, "1" * 300_000, "1 " * 100_000, "a@b" + ".c" * 50_000]
+    texts.append("é a@b.c" * 30_000)
     many = ",".join(f"email:{7 * n + 2}:{7 * n + 7}" for n in range(30_000))
     assert format_spans(spark, texts) == ["", "", "", "email:0:100003", many]
 

@@ -23,7 +23,8 @@ def by_the_library(vocabulary, rows):
 
 def test_counts_equal_the_librarys_for_common_and_rare_pre_tokens(spark, vocabulary):
     rng = random.Random(9)
-    pieces = [*"  \n\t\r'sdx7!é語😀\x00\x1c\x85\xa0 ՘꟎ẞ", "'ll", "<|endoftext|>"]
+    odd_spaces, recent_letters = "\x00\x1c\x85\xa0\u2003", "\u0558\ua7ce\u1e9e"
+    pieces = [*"  \n\t\r'sdx7!é語😀", *odd_spaces, *recent_letters, "'ll", "<|endoftext|>"]
     texts = ["".join(rng.choices(pieces, k=rng.randint(1, 30))) for _ in range(400)]
     texts += [None, "", " ", "<|endoftext", prose(rng, 50_000, "cc"), "a" * 20_000]
     rows = [*enumerate(texts), (None, "no id"), (0, "same id, other text")]
