@@ -154,7 +154,7 @@ def test_a_heartbeat_and_the_end_of_input_release_waiting_lines(spark, shop_data
     assert db.order_items.where("order_id = 5").count() == 3 and db["waiting_requests"].isEmpty()
 
 
-def test_a_stream_merges_its_edits_and_rewrites_no_table(spark, tables, warehouse, tmp_path, monkeypatch):
+def test_a_stream_merges_its_edits_and_rewrites_no_table(spark, warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr(jobs, "MERGE_AFTER_EDITS", 2)
     landing = Landing(spark, tmp_path, CHANGE_FEED)
     for seq in range(3):
