@@ -7,10 +7,19 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import documents, prose, replace_words, run_sql, spaced_words, with_extras
+from tests.llm.support import (
+    documents,
+    prose,
+    replace_words,
+    run_sql,
+    spaced_words,
+    table,
+    with_extras,
+)
 from tests.support.tables import assert_same_rows, rows_of
 from tillhouse.llm import queries
 from tillhouse.llm.hamming_index import HammingIndex, neighbourhoods
+from tillhouse.llm.linking import merge_stars
 from tillhouse.llm.near_duplicates import (
     Similarity,
     find_near_duplicates,
@@ -77,6 +86,15 @@ def test_the_hamming_join_finds_every_pair_within_its_distance(spark):
     assert_same_rows(found, [(n - n % 2, n) for n in range(120) if n % 4 < 2])
 
 
+@pytest.mark.parametrize("max_bridges_in_a_task", [0, 1000])
+def test_overlapping_stars_merge_into_components(spark, max_bridges_in_a_task):
+    rng = random.Random(4)
+    stars = [tuple(sorted(rng.sample(range(60), 2), reverse=True)) for _ in range(30)]
+    lowest = lowest_connected({n: n for n in range(60)}, lambda a, b: (b, a) in stars)
+    merged = merge_stars(table(spark, "id long, root long", stars * 2), max_bridges_in_a_task)
+    assert_same_rows(merged, [pair for pair in lowest.items() if pair[0] != pair[1]])
+
+
 def test_groups_match_brute_force_with_odd_rows_and_groups_of_many_blocks(spark):
     rng = random.Random(2)
     popular, long = prose(rng, 120), prose(rng, 30_000)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged
 from tillhouse.llm.frames import settle
-from tillhouse.llm.linking import LinkTest, connect_within_groups
+from tillhouse.llm.linking import BLOCK_LOAD, LinkTest, gather_stars, link_within_groups
 from tillhouse.plans.joins import lookup
 
 
@@ -59,28 +59,18 @@ class HammingIndex:
 
 
 def neighbourhoods(signatures: DataFrame, index: HammingIndex, block_rows: int) -> DataFrame:
-    """Give each `id` a `group` that holds all ids within `max_distance` of it.
+    """Groups (group, id) such that any two ids within `max_distance` share one.
 
-    The groups are the connected components of that relation. Ids that are alone get no row.
+    An id that is close to no other gets no row, and an id may be in several groups.
     """
     filed = _buckets(signatures, index)
-    shared = settle(filed.groupBy("bucket").count().where("count > 1").select("bucket"))
-    sharing = settle(lookup(filed, shared, "bucket", "left_semi"))
-    # Near copies share many buckets. Of buckets with the same members, one is enough.
-    distinct = (
-        sharing.groupBy("bucket")
-        .agg(F.min("id").alias("lowest"), F.bit_xor(F.xxhash64("id")).alias("members"))
-        .groupBy("lowest", "members")
-        .agg(F.min("bucket").alias("bucket"))
+    shared = filed.groupBy("bucket").count().where("count > 1").select("bucket")
+    members = settle(lookup(filed, shared, "bucket", "left_semi")).select(
+        F.col("bucket").alias("group"), "id", F.lit(BLOCK_LOAD // block_rows).alias("load")
     )
-    members = lookup(sharing, distinct.select("bucket"), "bucket", "left_semi").select(
-        F.col("bucket").alias("group"), "id", F.lit(1 / block_rows).alias("load")
-    )
-    with_signatures = members.join(signatures.select("id", "signature"), "id")
-    components = connect_within_groups(with_signatures, index.within_distance)
-    return components.select(
-        F.col("lowest").alias("group"), F.explode(F.array("node", "lowest")).alias("id")
-    ).distinct()
+    contents = signatures.select("id", "signature")
+    stars = link_within_groups(members, contents, index.within_distance, adopt_strays=True)
+    return gather_stars(stars)
 
 
 def _buckets(signatures: DataFrame, index: HammingIndex) -> DataFrame:

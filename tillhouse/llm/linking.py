@@ -23,69 +23,133 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import Batches, stream_groups
 from tillhouse.llm.frames import settle
 from tillhouse.plans.graphs import connected_components
-from tillhouse.plans.joins import lookup
+from tillhouse.plans.joins import lookup, union_all
 
 # Tells for one row of a tile which of some other rows it is linked to.
 LinkTest = Callable[[int, np.ndarray], np.ndarray]
 Relation = Callable[[pa.RecordBatch], LinkTest]
 
+# Loads are whole numbers, so that a task that is run again sums them to the same figure.
+BLOCK_LOAD = 1_000_000
+
 _PIVOTS = 8
+_PLACEMENT = ["group", "id", "load", "blocks", "pivots", "tile"]
 _TILES_PER_OUTPUT_BATCH = 500
 
 
-def connect_within_groups(members: DataFrame, relation: Relation) -> DataFrame:
-    """For each `node`, the `lowest` id that links inside groups connect it to, if not its own.
+def link_within_groups(
+    members: DataFrame, contents: DataFrame, relation: Relation, adopt_strays: bool = False
+) -> DataFrame:
+    """Stars of connected ids, as distinct rows of an `id` and the `root` of its star.
+
+    Any two linked members of a group are together in some star, counting its root as part of it.
+    If that is all that matters, `adopt_strays` lets a core that is most of its group take in the
+    strays untested, which saves the second pass.
 
-    `members` has a `group`, an `id` that may be in several groups, a `load` (the share of one
-    block that the member fills) and the columns that `relation` reads.
+    `members` has a `group`, an `id` that may be in several groups, and its positive `load`, of
+    which a block takes `BLOCK_LOAD`. `contents` has what `relation` reads, by id or by both keys.
+    """
+    members = members.select("group", "id", "load")
+    placed = lookup(members, _distinct_groups(members), "group", "inner")
+    is_pivot = F.array_contains("pivots", F.col("id"))
+    tiles = F.when(is_pivot, _all_of("blocks")).otherwise(F.array(_own_of("blocks")))
+    linked = [_link_in_tiles(placed.withColumn("root", F.col("id")), tiles, contents, relation)]
+    in_large_groups = linked[0].where("blocks > 1").where(F.col("tile") == _own_of("blocks"))
+    if not in_large_groups.isEmpty():
+        unfinished = _groups_with_strays(in_large_groups)
+        if adopt_strays:
+            linked.append(unfinished.where("mostly_core").withColumn("root", F.col("core")))
+            unfinished = unfinished.where("NOT mostly_core")
+        linked.append(_link_in_tiles(unfinished, _stray_tiles(), contents, relation))
+    return union_all(linked).select("id", "root").where("id != root").distinct()
+
+
+def gather_stars(stars: DataFrame) -> DataFrame:
+    """Fewer and larger groups (group, id), each star being whole in one of them.
+
+    A star joins the lowest star that holds its root. Unlike components, these groups cannot grow
+    along a chain, so their members stay alike.
     """
-    members = settle(members)
+    jumped = lookup(stars, _lowest_roots(stars).toDF("root", "group"), "root")
+    group = F.coalesce("group", "root").alias("group")
+    return jumped.select(group, F.explode(F.array("id", "root")).alias("id")).distinct()
+
+
+def merge_stars(stars: DataFrame, max_bridges_in_a_task: int = 500_000) -> DataFrame:
+    """For each `id` that overlapping stars connect to a lower one, the `lowest` such id.
+
+    An id in two stars is a bridge between their roots, and only the graph of these bridges needs
+    components. It is mostly small enough for one task; else it takes several distributed passes.
+    """
+    stars = stars.select(F.explode(F.array("id", "root")).alias("id"), "root")
+    own = _lowest_roots(stars)
+    bridges = lookup(stars, own, "id").select("root", "lowest").where("root != lowest")
+    bridges = settle(bridges.distinct())
+    if bridges.count() <= max_bridges_in_a_task:
+        merged = bridges.coalesce(1).mapInArrow(_union_find, "node long, lowest long")
+    else:
+        merged = connected_components(bridges)
+    resolved = lookup(own, merged.toDF("lowest", "merged"), "lowest")
+    lowest = F.coalesce("merged", "lowest").alias("lowest")
+    return resolved.select("id", lowest).where("id != lowest")
+
+
+def _lowest_roots(stars: DataFrame) -> DataFrame:
+    return stars.groupBy("id").agg(F.min("root").alias("lowest"))
+
+
+def _distinct_groups(members: DataFrame) -> DataFrame:
+    """One `group` for each set of members, with its number of `blocks` and their `pivots`."""
     pivot_class = F.pmod(F.hash("id"), F.lit(_PIVOTS))
     pivots = F.array(*(F.min(F.when(pivot_class == n, F.col("id"))) for n in range(_PIVOTS)))
-    large_groups = settle(
+    blocks = F.ceil(F.sum("load") / BLOCK_LOAD)
+    return (
         members.groupBy("group")
-        .agg(F.ceil(F.sum("load")).alias("blocks"), F.array_compact(pivots).alias("pivots"))
-        .where("blocks > 1")
-    )
-    placed = lookup(members, large_groups, "group").fillna({"blocks": 1})
-    placed = placed.withColumns(
-        {"root": F.col("id"), "leads": F.array_contains("pivots", F.col("id"))}
+        .agg(
+            F.min("id").alias("lowest"),
+            F.sum(F.xxhash64("id").cast("decimal(20)")).alias("digest"),
+            blocks.alias("blocks"),
+            F.when(blocks > 1, pivots).alias("pivots"),
+        )
+        .groupBy("lowest", "digest", "blocks", "pivots")
+        .agg(F.min("group").alias("group"))
+        .drop("lowest", "digest")
     )
-    tiles = F.when(F.col("leads"), _all_of("blocks")).otherwise(F.array(_own_of("blocks")))
-    roots = _roots_in_tiles(placed, tiles, members.columns, relation)
-    if not large_groups.isEmpty():
-        roots = roots.union(_roots_of_strays(members, roots, large_groups, relation))
-    return connected_components(roots.select("id", "root"))
 
 
-def _roots_of_strays(
-    members: DataFrame, roots: DataFrame, large_groups: DataFrame, relation: Relation
-) -> DataFrame:
-    roots = (
-        lookup(roots, large_groups.select("group", "blocks"), "group", "inner")
-        .groupBy("group", "blocks", "id")
-        .agg(F.min("root").alias("root"), F.max("load").alias("load"))
-    )
-    cores = settle(
-        roots.groupBy("group", "root")
-        .agg(F.sum("load").alias("load"))
-        .groupBy("group")
-        .agg(
-            F.max_by("root", "load").alias("core"),
-            F.ceil(F.sum("load") - F.max("load")).alias("stray_blocks"),
+def _groups_with_strays(linked: DataFrame) -> DataFrame:
+    """The members of such groups, with the root of their `core` and how large the rest is."""
+
+    def gathered_by(pivot: Column) -> Column:
+        load = F.sum(F.when(F.col("root") == pivot, F.col("load")).otherwise(0))
+        return F.struct(load.alias("load"), F.max(pivot).alias("root"))
+
+    core = F.greatest(*(gathered_by(F.col("pivots")[n]) for n in range(_PIVOTS)))
+    stray_load = F.col("load") - F.col("core.load")
+    cores = (
+        linked.groupBy("group")
+        .agg(core.alias("core"), F.sum("load").alias("load"))
+        .where(stray_load > 0)
+        .select(
+            "group",
+            F.col("core.root").alias("core"),
+            F.ceil(stray_load / BLOCK_LOAD).alias("stray_blocks"),
+            (F.col("core.load") > stray_load).alias("mostly_core"),
         )
-        .where("stray_blocks > 0")
     )
-    placed = members.join(lookup(roots.drop("load"), cores, "group", "inner"), ["group", "id"])
-    placed = placed.withColumn("leads", F.col("root") == F.col("core"))
+    return lookup(linked, cores, "group", "inner")
+
+
+def _stray_tiles() -> Column:
+    """A member's tiles in the second pass, which pairs each block of strays with each block."""
 
     def tile(stray_block: Column, block: Column) -> Column:
         return stray_block * F.col("blocks") + block
 
     as_member = F.transform(_all_of("stray_blocks"), lambda n: tile(n, _own_of("blocks")))
     as_stray = F.transform(_all_of("blocks"), lambda n: tile(_own_of("stray_blocks"), n))
-    tiles = F.when(F.col("leads"), as_member).otherwise(F.array_union(as_member, as_stray))
-    return _roots_in_tiles(placed, tiles, members.columns, relation)
+    in_core = F.col("root") == F.col("core")
+    return F.when(in_core, as_member).otherwise(F.array_union(as_member, as_stray))
 
 
 def _all_of(blocks: str) -> Column:
@@ -96,25 +160,28 @@ def _own_of(blocks: str) -> Column:
     return F.pmod(F.xxhash64("id"), F.col(blocks))
 
 
-def _roots_in_tiles(
-    placed: DataFrame, tiles: Column, columns: list[str], relation: Relation
+def _link_in_tiles(
+    placed: DataFrame, tiles: Column, contents: DataFrame, relation: Relation
 ) -> DataFrame:
-    """Send each member to its `tiles`. A component takes the `root` of a member that `leads`."""
-    dealt = placed.select(*columns, "root", "leads", F.explode(tiles).alias("tile"))
+    """Send each member to its `tiles`, where each component takes the lowest of its roots."""
+    dealt = (
+        placed.join(contents, [name for name in ("group", "id") if name in contents.columns])
+        .withColumn("tile", F.explode_outer(tiles))
+        .withColumn("tile_key", F.xxhash64("group", "tile"))
+    )
     return settle(
-        dealt.withColumn("tile", F.xxhash64("group", "tile"))
-        .repartition("tile")
-        .sortWithinPartitions("tile", F.desc("leads"), "id")
-        .mapInArrow(partial(_link_tiles, relation), "group long, id long, load double, root long")
+        dealt.repartition("tile_key")
+        .sortWithinPartitions("tile_key", "root")
+        .mapInArrow(partial(_link_tiles, relation), dealt.select(*_PLACEMENT, "root").schema)
     )
 
 
 def _link_tiles(relation: Relation, batches: Batches) -> Batches:
     linked = []
-    for _, pieces in stream_groups(batches, "tile"):
+    for _, pieces in stream_groups(batches, "tile_key"):
         tile = pa.concat_batches(list(pieces))
         roots = _merge_roots(tile["root"].to_numpy(), relation(tile))
-        linked.append(tile.select(["group", "id", "load"]).append_column("root", pa.array(roots)))
+        linked.append(tile.select(_PLACEMENT).append_column("root", pa.array(roots)))
         if len(linked) == _TILES_PER_OUTPUT_BATCH:
             yield pa.concat_batches(linked)
             linked = []
@@ -144,4 +211,23 @@ def _linked_to_any(frontier: np.ndarray, pending: np.ndarray, links: LinkTest) -
     reached = np.zeros(len(pending), bool)
     for row in frontier:
         reached[~reached] = links(row, pending[~reached])
+        if reached.all():
+            break
     return reached
+
+
+def _union_find(batches: Batches) -> Batches:
+    parents: dict[int, int] = {}
+
+    def lowest(node: int) -> int:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = parents[parent]
+            node = parent
+        return node
+
+    for edges in batches:
+        for ends in zip(*edges.to_pydict().values()):
+            low, high = sorted(map(lowest, ends))
+            parents[high] = low
+    if parents:
+        yield pa.record_batch({"node": list(parents), "lowest": [lowest(n) for n in parents]})

@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ from tillhouse.llm.arrays import (
 )
 from tillhouse.llm.frames import settle
 from tillhouse.llm.hamming_index import HammingIndex, neighbourhoods
-from tillhouse.llm.linking import LinkTest, connect_within_groups
+from tillhouse.llm.linking import BLOCK_LOAD, LinkTest, link_within_groups, merge_stars
 from tillhouse.llm.words import CHAIN, ngram_hashes, spaced_words
 from tillhouse.plans.joins import lookup
 
@@ -73,24 +74,26 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     part: it is kept, with a null component. Repeated rows get the same result.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    sketches = settle(texts.mapInArrow(lambda batches: _sketch(batches, similarity), _SKETCH))
+    sketches = settle(texts.mapInArrow(partial(_sketch, similarity), _SKETCH))
     representatives = settle(
         sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("fingerprint")
         .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"))
     )
-    load = F.octet_length("text") / similarity.block_bytes
-    members = (
+    share = F.greatest(
+        F.octet_length("text") / similarity.block_bytes, F.lit(1 / similarity.block_rows)
+    )
+    members = settle(
         neighbourhoods(representatives, similarity.index, similarity.block_rows)
-        .join(representatives.drop("fingerprint"), "id")
         .join(texts.toDF("id", "text"), "id")
-        .withColumn("load", F.greatest(load, F.lit(1 / similarity.block_rows)))
+        .withColumn("load", F.ceil(share * BLOCK_LOAD))
     )
-    components = connect_within_groups(members, lambda tile: _similar_sets(tile, similarity))
+    confirm = partial(_similar_sets, similarity)
+    components = merge_stars(link_within_groups(members, members.drop("load"), confirm))
 
     classed = lookup(sketches.drop("signature"), representatives.drop("signature"), "fingerprint")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("lowest", "id", "doc_id"))
-    return lookup(classed, components.withColumnRenamed("node", "id"), "id").select(
+    return lookup(classed, components, "id").select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -130,7 +133,7 @@ def min_hash_bytes(sets: Ragged, length: int) -> np.ndarray:
     return scramble(minima).astype(np.uint8)
 
 
-def _sketch(batches: Batches, similarity: Similarity) -> Batches:
+def _sketch(similarity: Similarity, batches: Batches) -> Batches:
     index = similarity.index
     for docs in text_portions(batches):
         sets = shingle_sets(docs["text"], similarity.shingle_words)
@@ -145,21 +148,18 @@ def _sketch(batches: Batches, similarity: Similarity) -> Batches:
         )
 
 
-def _similar_sets(tile: pa.RecordBatch, similarity: Similarity) -> LinkTest:
-    close = similarity.index.within_distance(tile)
-    sets = shingle_sets(tile["text"], similarity.shingle_words)
-    sizes = sets.lengths
+def _similar_sets(similarity: Similarity, tile: pa.RecordBatch) -> LinkTest:
+    hashed = shingle_sets(tile["text"], similarity.shingle_words)
+    numbered = pa.array(hashed.values).dictionary_encode()
+    sets, sizes = np.split(numbered.indices.to_numpy(), hashed.bounds[1:-1]), hashed.lengths
     threshold = Fraction(similarity.threshold).limit_denominator(1_000_000)
 
     def links(row: int, others: np.ndarray) -> np.ndarray:
-        linked = close(row, others) & (sizes[row] > 0)
-        if linked.any():
-            own, candidates = sets[row], others[linked]
-            theirs = np.concatenate([sets[other] for other in candidates])
-            in_both = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
-            shared = Ragged(in_both, bounds_of(sizes[candidates])).sums()
-            union = len(own) + sizes[candidates] - shared
-            linked[linked] = shared * threshold.denominator >= union * threshold.numerator
-        return linked
+        in_row = np.zeros(len(numbered.dictionary), bool)
+        in_row[sets[row]] = True
+        in_both = in_row[np.concatenate([sets[other] for other in others.tolist()])]
+        shared = Ragged(in_both, bounds_of(sizes[others])).sums()
+        union = sizes[row] + sizes[others] - shared
+        return (shared > 0) & (shared * threshold.denominator >= union * threshold.numerator)
 
     return links
