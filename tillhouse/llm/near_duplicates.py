@@ -39,6 +39,8 @@ from tillhouse.llm.words import CHAIN, ngram_hashes, spaced_words
 from tillhouse.plans.joins import lookup
 
 _SKETCH = "doc_id long, n_shingles long, fingerprint binary, signature array<long>"
+# Up to this many pairs of group and id are sent to the texts. For more, the texts are shuffled.
+_MAX_BROADCAST_MEMBERS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -83,10 +85,11 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     share = F.greatest(
         F.octet_length("text") / similarity.block_bytes, F.lit(1 / similarity.block_rows)
     )
+    grouped = settle(neighbourhoods(representatives, similarity.index, similarity.block_rows))
+    if grouped.count() <= _MAX_BROADCAST_MEMBERS:
+        grouped = F.broadcast(grouped)
     members = settle(
-        neighbourhoods(representatives, similarity.index, similarity.block_rows)
-        .join(texts.toDF("id", "text"), "id")
-        .withColumn("load", F.ceil(share * BLOCK_LOAD))
+        grouped.join(texts.toDF("id", "text"), "id").withColumn("load", F.ceil(share * BLOCK_LOAD))
     )
     confirm = partial(_similar_sets, similarity)
     components = merge_stars(link_within_groups(members, members.drop("load"), confirm))
