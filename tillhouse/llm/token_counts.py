@@ -16,7 +16,6 @@ from functools import partial
 from itertools import chain
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import Broadcast
@@ -25,16 +24,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tillhouse.llm.arrays import Batches, text_portions
-from tillhouse.llm.frames import DOCUMENT_KEY, document_key, settle
+from tillhouse.llm.frames import DOCUMENT_KEY, document_key, settle, share
 from tillhouse.plans.joins import lookup
 
 # The pattern by which byte-level BPE tokenizers cut pre-tokens.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_DOCUMENT = (*DOCUMENT_KEY, "n_bytes")
-_FREQUENCIES = "doc_id long, text_hash long, n_bytes long, pre_token string, times long"
-# Every row of the input gets this pre-token of no pieces once, so that empty texts have a row too.
-_ROW_MARK = ""
+_REMAINDERS = "doc_id long, text_hash long, pre_token string, times long, tokens long, n_bytes long"
 _MAX_COMMON_BYTES = 32
 
 
@@ -60,12 +56,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, max_common: int = 1_000_0
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     special_tokens = _special_tokens(json.loads(definition))
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
-
-    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes")
-    frequencies = docs.select(*document_key(), n_bytes, "text").mapInArrow(
-        partial(_pre_token_frequencies, special_tokens), _FREQUENCIES
-    )
+    shared = share(docs.sparkSession, definition)
     vocabulary = settle(
         docs.select("text")
         .mapInArrow(partial(_pre_token_uses, special_tokens), "pre_token string, uses long")
@@ -80,22 +71,20 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, max_common: int = 1_000_0
     is_short = F.octet_length("pre_token") <= _MAX_COMMON_BYTES
     is_common = is_short & (F.col("uses") >= all_uses / max_common)
     common, rare = (vocabulary.where(part).drop("uses") for part in (is_common, ~is_common))
+    common_pieces = share(docs.sparkSession, dict(zip(*common.toArrow().to_pydict().values())))
 
-    # All common pre-tokens of a document fold into one row before anything is shuffled.
-    still_unknown = F.when(F.col("pieces").isNull(), F.col("pre_token")).alias("pre_token")
-    partly_counted = (
-        frequencies.join(F.broadcast(common), "pre_token", "left")
-        .groupBy(*_DOCUMENT, still_unknown)
-        .agg(
-            F.sum(F.col("times") * F.col("pieces")).alias("tokens"),
-            F.sum("times").alias("times"),
-            F.count_if(F.col("pre_token") == _ROW_MARK).alias("rows"),
-        )
+    remainders = docs.select(*document_key(), "text").mapInArrow(
+        partial(_join_common, special_tokens, common_pieces), _REMAINDERS
     )
+    # The rows that carry the common tokens match nothing. Salt keeps them from meeting in one task.
+    salt = F.when(F.col("pre_token").isNull(), F.col("text_hash")).otherwise(0)
+    salted = remainders.withColumn("salt", salt)
+    # A repeated row adds its tokens again, and one more n_bytes to divide them by.
+    n_tokens = F.expr("sum(coalesce(tokens, times * pieces)) div count(n_bytes)")
     return (
-        lookup(partly_counted, rare, "pre_token")
-        .groupBy(*_DOCUMENT)
-        .agg(F.expr("sum(coalesce(tokens, times * pieces)) div sum(rows)").alias("n_tokens"))
+        lookup(salted, rare.withColumn("salt", F.lit(0)), ["pre_token", "salt"])
+        .groupBy(*DOCUMENT_KEY)
+        .agg(F.max("n_bytes").alias("n_bytes"), n_tokens.alias("n_tokens"))
         .drop("text_hash")
     )
 
@@ -119,21 +108,29 @@ def _pre_token_uses(special_tokens: list[str], batches: Batches) -> Batches:
     cut = _cutter(special_tokens)
     for docs in text_portions(batches, 4 << 20):
         uses = Counter(chain.from_iterable(map(cut, docs["text"].to_pylist())))
-        yield pa.record_batch({"pre_token": list(uses), "uses": list(uses.values())})
+        if uses:
+            yield pa.record_batch({"pre_token": list(uses), "uses": list(uses.values())})
 
 
-def _pre_token_frequencies(special_tokens: list[str], batches: Batches) -> Batches:
-    cut = _cutter(special_tokens)
+def _join_common(special_tokens: list[str], common_pieces: Broadcast, batches: Batches) -> Batches:
+    """Per document, a row with the `tokens` of its common pre-tokens, and one for each rare one."""
+    cut, common = _cutter(special_tokens), common_pieces.value
     for docs in text_portions(batches):
-        pre_tokens, times, sizes = [], [], []
-        for text in docs["text"].to_pylist():
-            counts = Counter(cut(text))
-            pre_tokens += counts.keys()
-            times += counts.values()
-            sizes.append(len(counts))
-        rows = docs.select(list(_DOCUMENT)).take(np.repeat(np.arange(len(docs)), sizes))
-        rows = rows.append_column("pre_token", pa.array(pre_tokens, pa.string()))
-        yield rows.append_column("times", pa.array(times, pa.int64()))
+        rows = []
+        for doc, text in enumerate(docs["text"].fill_null("").to_pylist()):
+            tokens = 0
+            for pre_token, times in Counter(cut(text)).items():
+                if pieces := common.get(pre_token):
+                    tokens += times * pieces
+                else:
+                    rows.append((doc, pre_token, times, None, None))
+            rows.append((doc, None, None, tokens, len(text.encode())))
+        owners, pre_tokens, *numbers = zip(*rows)
+        keys = docs.select(list(DOCUMENT_KEY)).take(list(owners)).columns
+        yield pa.record_batch(
+            [*keys, pa.array(pre_tokens, pa.string()), *(pa.array(n, pa.int64()) for n in numbers)],
+            [*DOCUMENT_KEY, "pre_token", "times", "tokens", "n_bytes"],
+        )
 
 
 def _cutter(special_tokens: list[str]) -> Callable[[str | None], list[str]]:
@@ -143,7 +140,7 @@ def _cutter(special_tokens: list[str]) -> Callable[[str | None], list[str]]:
 
     def cut(text: str | None) -> list[str]:
         parts = special.split(text or "")
-        found = [_ROW_MARK, *parts[1::2]]
+        found = parts[1::2]
         for part in parts[::2]:
             if part.isascii() or not any(map(_is_recent_letter, set(part))):
                 found += fast.findall(part, concurrent=False)
