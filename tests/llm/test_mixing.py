@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import accumulate
 
@@ -86,6 +87,14 @@ def test_the_mixture_depends_on_the_seed_but_not_on_partitioning(spark, corpus):
     assert 9000 - 3 <= sum(used for *_, used in first) <= 9000
 
 
+def test_columns_that_nobody_reads_are_not_carried_along(spark, small_data, configure, capsys):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    queries.source_mixture(spark, small_data).explain()
+    plan = capsys.readouterr().out
+    assert "ReadSchema: struct<doc_id:bigint,text:string,source:string>" in plan
+    assert not re.search(r"text#\d+ AS", plan)
+
+
 def test_the_sample_mixture_is_as_large_as_its_corpus_and_more_even(spark, small_data):
     natural, mixed = Counter(), Counter()
     for row in read_rows(small_data, "documents"):

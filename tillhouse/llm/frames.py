@@ -21,10 +21,15 @@ def document_key() -> list[Column]:
     return [F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash")]
 
 
+def other_columns(rows: DataFrame, *replaced: str) -> dict[str, Column]:
+    """All columns but the `replaced` ones by name, whatever characters the names hold."""
+    kept = (name for name in rows.columns if name.lower() not in replaced)
+    return {name: F.col(f"`{name.replace('`', '``')}`") for name in kept}
+
+
 def carried(rows: DataFrame, *replaced: str) -> Column:
     """All columns but the `replaced` ones as the struct `row`, where no name can clash."""
-    kept = [name.replace("`", "``") for name in rows.columns if name.lower() not in replaced]
-    return F.struct(*(F.col(f"`{name}`") for name in kept)).alias("row")
+    return F.struct(*other_columns(rows, *replaced).values()).alias("row")
 
 
 def settle(rows: DataFrame, folder: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import carried, settle
+from tillhouse.llm.frames import other_columns, settle
 from tillhouse.plans.joins import lookup
 from tillhouse.plans.ordered import OrderedGroups, total
 
@@ -95,13 +95,16 @@ def mix_sources(
     depends on `seed` but not on partitioning. A budget beyond `max_epochs` is an error.
     """
     size = word_count(F.col("text")) if tokens is None else tokens
+    # Numbered columns cannot clash, and unlike fields of a struct they are pruned if never read.
+    given = other_columns(docs, *_ADDED)
+    numbered = [f"given_{n}" for n in range(len(given))]
     sized = docs.select(
-        carried(docs, *_ADDED),
+        *(column.alias(name) for name, column in zip(numbered, given.values())),
         "source",
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
         F.greatest(size.cast("bigint"), F.lit(0)).alias("n_tokens"),
     )
-    draws = settle(sized.drop("row")).where("n_tokens > 0")
+    draws = settle(sized.drop(*numbered)).where("n_tokens > 0")
     sizes = draws.groupBy("source").agg(F.sum("n_tokens").alias("tokens"))
     sources = settle(
         weigh_sources(sizes, target).select(
@@ -127,8 +130,9 @@ def mix_sources(
         .withColumn("start", F.col("block_start") + F.col("start_in_block"))
         .withColumn("used_tokens", F.least("n_tokens", F.col("quota") - F.col("start")))
         .where("used_tokens > 0")
+        .withColumn("position", F.col("start") / F.col("quota"))
     )
-    return uses.withColumn("position", F.col("start") / F.col("quota")).select("row.*", *_ADDED)
+    return uses.select(*numbered, *_ADDED).toDF(*given, *_ADDED)
 
 
 def _lowest_exponent(suffices: Callable[[float], bool]) -> float:
