@@ -17,8 +17,8 @@ from tillhouse.models.demand_forecast import forecast_demand, forecast_errors
 from tillhouse.models.late_shipment import LateShipmentModel
 from tillhouse.models.product_category import suggest_categories
 from tillhouse.models.repeat_purchase import RepeatPurchaseModel
-from tillhouse.plans.joins import lookup
-from tillhouse.plans.scratch import scratch_folder
+from tillhouse.plans.scratch import materialize, scratch_folder
+from tillhouse.plans.spread import spread_lookup
 from tillhouse.sources.extract import open_extract
 from tillhouse.sources.versioned import VersionedFolder
 
@@ -66,8 +66,9 @@ def predict_repeat_purchase(
 def predict_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """A category for each product that lacks one, and for held-out products to judge them by."""
     db = open_extract(spark, data_dir)
+    named = db.products.select("product_id", "product_name", "category_id")
     known = db.categories.select("category_id", F.col("category_id").alias("known_category_id"))
-    products = lookup(db.products, known, "category_id")
+    products = materialize(spread_lookup(named, known, ["category_id"]))
     teaches = F.col("known_category_id").isNotNull() & (F.col("product_id") % HOLD_OUT_EVERY != 0)
     suggested = suggest_categories(products.where(~teaches), examples=products.where(teaches))
     return suggested.select("product_id", "known_category_id", "predicted_category_id")

@@ -18,6 +18,7 @@ from tillhouse.database import Database
 from tillhouse.plans.joins import lookup, union_all
 from tillhouse.plans.ordered import OrderedGroups, top_per_group, total
 from tillhouse.plans.scratch import materialize
+from tillhouse.plans.spread import spread_lookup
 from tillhouse.schema import POSITION
 
 PAGE_SIZE = 32
@@ -32,11 +33,17 @@ def recommend_products(db: Database, cutoff: date, picks: int = 10) -> DataFrame
     wanted_pages = _lists_to_read(purchases, buyers, picks).withColumn(
         "page", F.explode(F.sequence(F.lit(0), F.expr(f"(depth - 1) div {PAGE_SIZE}")))
     )
-    offered = (
-        lookup(wanted_pages, _pages(buyers), ["store_id", "page"], "inner", match_nulls=True)
-        .select("customer_id", "store_id", "depth", F.inline("entries"))
-        .where("place < depth")
+    # All customers of a large store ask for its first page.
+    served = spread_lookup(
+        materialize(wanted_pages),
+        _pages(buyers),
+        ["store_id", "page"],
+        "inner",
+        match_nulls=True,
+        growth=PAGE_SIZE,
     )
+    entries = served.select("customer_id", "store_id", "depth", F.inline("entries"))
+    offered = entries.where("place < depth")
     # Owned products get a place before all others, and the chain's come after the store's.
     behind = F.when(F.col("store_id").isNull(), F.col("depth")).otherwise(0)
     parts = [

@@ -5,6 +5,8 @@ Order totals and loyalty points stay as they were; `totals.repair_totals_and_poi
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tillhouse.operators.orders import DELETED, NOT_FOUND
 from tillhouse.operators.stock import move_stock
 from tillhouse.plans.joins import Keys, lookup, matching, union_all
 from tillhouse.plans.scratch import materialize
+from tillhouse.plans.spread import spread_lookup
 from tillhouse.schema import (
     CHANGE_JOURNAL,
     CUSTOMERS,
@@ -62,10 +65,12 @@ def delete_order_lines_where(db: Database, condition: Column) -> Edits:
     return _remove_lines(db, kept, materialize(removed))
 
 
-def with_restocked(db: Database, removed: DataFrame) -> DataFrame:
+def with_restocked(
+    db: Database, removed: DataFrame, join: Callable[..., DataFrame] = lookup
+) -> DataFrame:
     """Add `restocked`: whether a removed line's store has a stock row for its product."""
     stocked = db.stocks.select(*POSITION).distinct().withColumn("restocked", F.lit(True))
-    return lookup(removed, stocked, POSITION).withColumn("restocked", is_true(F.col("restocked")))
+    return join(removed, stocked, POSITION).withColumn("restocked", is_true(F.col("restocked")))
 
 
 def without_lines(kept: DataFrame, removed: DataFrame) -> DataFrame:
@@ -85,7 +90,7 @@ def _remove_orders(db: Database, orders: DataFrame, restock: bool) -> Edits:
 
 def _remove_lines(db: Database, kept: DataFrame, removed: DataFrame) -> Edits:
     owners = db.with_orders_in(removed).orders.select(*_OWNER)
-    returns = _return_units(db, lookup(removed, owners, "order_id"), restock=True)
+    returns = _return_units(db, spread_lookup(removed, owners, ["order_id"]), restock=True)
     return {ORDER_ITEMS.name: without_lines(kept, removed)} | returns
 
 
@@ -94,9 +99,9 @@ def _return_units(db: Database, lines: DataFrame, restock: bool) -> Edits:
         return {REMOVED_LINES.name: appended(lines.withColumn("restocked", F.lit(False)))}
     lines = materialize(lines)
     db = db.with_tables(stocks=materialize(matching(db.stocks, lines, POSITION)))
-    lines = with_restocked(db, lines)
-    returns = move_stock(db, lines.where("restocked"), F.col("quantity"))
-    return {REMOVED_LINES.name: appended(lines)} | returns
+    units = lines.groupBy(*POSITION).agg(F.sum("quantity").alias("units"))
+    returns = move_stock(db, matching(units, db.stocks, POSITION), F.col("units"))
+    return {REMOVED_LINES.name: appended(with_restocked(db, lines, spread_lookup))} | returns
 
 
 def _journal(requests: DataFrame, removed: DataFrame, keys: Keys) -> DataFrame:

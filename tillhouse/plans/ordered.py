@@ -25,6 +25,11 @@ SLICE = "_slice"
 Ordering = Sequence[str | Column]
 
 
+def max_group_rows(spark: SparkSession) -> int:
+    """How many rows of one key a task should handle."""
+    return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
+
+
 def split_hot_groups(
     rows: DataFrame, keys: Sequence[str], order: Ordering
 ) -> tuple[DataFrame | None, DataFrame | None]:
@@ -34,7 +39,7 @@ def split_hot_groups(
     about `spark.tillhouse.maxGroupRows` rows. It is None if no group is hot. Without keys all
     rows form one group, which is always sliced, and the first part is None.
     """
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
+    limit = max_group_rows(rows.sparkSession)
     if keys:
         hot_keys = rows.groupBy(*keys).count().where(F.col("count") > limit)
         hot_rows = hot_keys.agg(F.sum("count")).first()[0]
