@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import run_sql, table, with_extras
 from tests.support.tables import assert_same_rows, rows_of
-from tillhouse.llm import queries
+from tillhouse.llm import queries, top_k_search
 from tillhouse.llm.top_k_search import SortedLists, quantize, search_top_k
 from tillhouse.plain_sql import plain_sql
 
@@ -47,6 +47,21 @@ def test_ties_copies_and_odd_vectors_over_many_shards_match_brute_force(spark):
     assert_same_rows(found, brute_force(asked, rows, 5))
 
 
+def test_a_repeated_id_does_not_flood_a_task(spark, monkeypatch):
+    search_shard = top_k_search._search_shard
+
+    def search_if_small(asked, shard, *options):
+        if max(len(asked), len(shard)) > 40:
+            raise MemoryError
+        return search_shard(asked, shard, *options)
+
+    monkeypatch.setattr(top_k_search, "_search_shard", search_if_small)
+    rows = [(n, [n % 7 - 3, n % 5]) for n in range(60)]
+    vectors = table(spark, VECTORS, rows + [(0, [n, 0]) for n in range(500)])
+    found = search_top_k(vectors, vectors, k=2, shard_rows=20, block_queries=20)
+    assert_same_rows(found, brute_force(rows, rows, 2))
+
+
 @pytest.mark.parametrize("size", [0, 1, 3])
 def test_fewer_candidates_than_k_are_all_returned(spark, size):
     rows = [(n, [n - 1, 1]) for n in range(size)]

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import rows_and_places, starts_run
+from tillhouse.llm.frames import settle
 from tillhouse.plans.ordered import top_per_group
 
 _QUERIES_IN_STEP = 128
@@ -124,8 +125,10 @@ class SortedLists:
 
 
 def _usable(rows: DataFrame) -> DataFrame:
+    """One complete vector per id. Rows are dealt by id, so a repeated one would flood a shard."""
     typed = rows.selectExpr("cast(vec_id AS long) vec_id", "cast(vector AS array<long>) vector")
-    return typed.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
+    is_complete = F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
+    return settle(typed.where(is_complete).groupBy("vec_id").agg(F.min("vector").alias("vector")))
 
 
 def _search_shard(queries: pa.Table, shard: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
@@ -145,7 +148,7 @@ def _search_shard(queries: pa.Table, shard: pa.Table, k: int, skip_own_id: bool)
 
 
 def _matrices(*tables: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The sorted distinct ids and the vectors of each table, in a type that multiplies exactly."""
+    """The sorted ids and the vectors of each table, in a type that multiplies exactly."""
     columns = [table["vector"].combine_chunks() for table in tables]
     lengths = [column.value_lengths().to_numpy() for column in columns]
     dimensions = max(1, *(int(length.max()) for length in lengths))
@@ -153,9 +156,8 @@ def _matrices(*tables: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
     for table, column, length in zip(tables, columns, lengths):
         ids, matrix = table["vec_id"].to_numpy(), np.zeros((len(table), dimensions), np.int64)
         matrix[rows_and_places(length)] = column.flatten().to_numpy()
-        ordered = np.lexsort([*matrix.T[::-1], ids])
-        kept = ordered[starts_run(ids[ordered])]
-        results.append((ids[kept], matrix[kept]))
+        by_id = np.argsort(ids)
+        results.append((ids[by_id], matrix[by_id]))
         largest_score *= max(int(matrix.max()), -int(matrix.min()))
     if largest_score >= 2**63 - 1:
         raise OverflowError("Vector components are too large for 64-bit inner products")
