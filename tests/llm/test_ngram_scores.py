@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.support import documents, prose, read_rows, spaced_words, with_extras
 from tests.support.tables import rows_of
-from tillhouse.llm import queries
+from tillhouse.llm import ngram_scores, queries
 from tillhouse.llm.ngram_scores import (
     Sharding,
     count_ngrams,
@@ -65,6 +65,20 @@ def test_odd_rows_over_many_shards_and_batches_match_brute_force(spark, configur
     assert_same_scores(score_against_the_rest(docs, 4, sharding=sharding), brute_force(rows, 4))
 
 
+def test_repeated_rows_and_empty_texts_do_not_flood_a_batch(spark, monkeypatch):
+    dealt, deal = [], ngram_scores._deal_into_batches
+
+    def watched_deal(*arguments):
+        dealt.append(deal(*arguments))
+        return dealt[-1]
+
+    monkeypatch.setattr(ngram_scores, "_deal_into_batches", watched_deal)
+    rows = [(None, "a b")] * 600 + [(n, None) for n in range(600)] + [(600, "a b c")]
+    scores = score_against_the_rest(documents(spark, rows), sharding=Sharding(batch_bytes=1_000))
+    assert_same_scores(scores, brute_force(rows, 3))
+    assert max(Counter(rows_of(dealt[0], "batch")).values()) < 100
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "all alone")]])
 def test_corpora_with_nothing_to_learn_from(spark, rows):
     assert_same_scores(score_against_the_rest(documents(spark, rows)), brute_force(rows, 3))

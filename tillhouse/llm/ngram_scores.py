@@ -31,14 +31,16 @@ from tillhouse.llm.arrays import (
     stream_groups,
     text_portions,
 )
-from tillhouse.llm.frames import settle, text_bytes
+from tillhouse.llm.frames import DOCUMENT_KEY, document_key, settle, text_bytes
 from tillhouse.llm.words import ngram_hashes, spaced_words
-from tillhouse.plans.joins import union_all
+from tillhouse.plans.joins import lookup, matching, union_all, unmatched
 
 # The n-gram of no words, which is counted once per word and so holds the size of the corpus.
 _EMPTY_GRAM = 0
 _MERGE_AFTER_ENTRIES = 2_000_000
-_SCORES = "doc_id long, n_words long, n_backoffs long, log10_score double"
+# What a row weighs besides its text, so that empty texts fill a batch too.
+_ROW_BYTES = 16
+_SCORES = "doc_id long, text_hash long, n_words long, n_backoffs long, log10_score double"
 
 
 @dataclass(frozen=True)
@@ -108,13 +110,11 @@ def score_documents(
 
     With `leave_out_self`, for documents that were counted, each is scored without its own n-grams.
     A text that is null or has no words scores 0 with a null perplexity. doc_id is only passed on.
+    Repeated rows are scored once, and each gets that score.
     """
-    n_batches = max(math.ceil(text_bytes(docs) / sharding.batch_bytes), 1)
-    batches = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_batches)).alias("batch"),
-        F.col("doc_id").cast("bigint").alias("doc_id"),
-        "text",
-    )
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
+    rows = settle(docs.select(*document_key(), size.alias("size")))
+    batches = _deal_into_batches(docs, rows, sharding.batch_bytes)
     joined = union_all(
         settle(_join_counts(batches, counts, part)) for part in _passes(counts.shards, sharding)
     )
@@ -124,8 +124,9 @@ def score_documents(
         .cogroup(joined.groupBy("batch"))
         .applyInArrow(lambda texts, found: scorer.score(texts, found), _SCORES)
     )
+    scored = lookup(rows, scores, DOCUMENT_KEY, match_nulls=True).drop("text_hash", "size")
     mean = F.try_divide("log10_score", "n_words")
-    return scores.withColumn("perplexity", F.pow(F.lit(10), -mean))
+    return scored.withColumn("perplexity", F.pow(F.lit(10), -mean))
 
 
 def score_against_the_rest(
@@ -202,6 +203,20 @@ def _sum_by_gram(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray
     return grams[starts], np.add.reduceat(counts[by_gram], starts)
 
 
+def _deal_into_batches(docs: DataFrame, rows: DataFrame, batch_bytes: int) -> DataFrame:
+    """The key, text and `batch` of each distinct document. `rows` has every row's key and `size`.
+
+    Equal rows would all meet in one batch, however many they are, so they are collapsed first.
+    """
+    texts = docs.select(*document_key(), "text")
+    repeated = settle(rows.groupBy(*DOCUMENT_KEY).count().where("count > 1"))
+    if not repeated.isEmpty():
+        collapsed = settle(matching(texts, repeated, DOCUMENT_KEY, match_nulls=True).distinct())
+        texts = unmatched(texts, repeated, DOCUMENT_KEY, match_nulls=True).unionByName(collapsed)
+    n_batches = math.ceil((rows.agg(F.sum("size")).first()[0] or 1) / batch_bytes)
+    return texts.withColumn("batch", F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(n_batches)))
+
+
 def _join_counts(batches: DataFrame, counts: NgramCounts, part: _ShardRange) -> DataFrame:
     """Per batch and shard, the counts of the batch's distinct n-grams in the order of their hashes.
 
@@ -214,8 +229,10 @@ def _join_counts(batches: DataFrame, counts: NgramCounts, part: _ShardRange) ->
         rows = pa.table(part.split(grams[starts_run(grams)]))
         return rows.append_column("batch", pa.repeat(docs["batch"][0], len(rows)))
 
-    asked = batches.groupBy("batch").applyInArrow(
-        explode, "shard long, grams array<long>, batch long"
+    asked = (
+        batches.select("batch", "text")
+        .groupBy("batch")
+        .applyInArrow(explode, "shard long, grams array<long>, batch long")
     )
     known = (
         counts.table.where(F.col("shard").between(part.start, part.end - 1))
@@ -265,7 +282,7 @@ class _Scorer:
         log_shares = Ragged(np.log10(share), words.bounds).sums()
         return pa.table(
             {
-                "doc_id": docs["doc_id"],
+                **{name: docs[name] for name in DOCUMENT_KEY},
                 "n_words": words.lengths,
                 "n_backoffs": backoffs,
                 "log10_score": log_shares + backoffs * math.log10(self.backoff),
