@@ -46,6 +46,23 @@ class Ragged:
         """Rows of 64-bit integers as Spark's `array<bigint>`."""
         return pa.ListArray.from_arrays(self.bounds.astype(np.int32), self.values.view(np.int64))
 
+    def to_binary(self) -> pa.BinaryArray:
+        """Rows of 64-bit integers as `binary`, which Spark copies whole and not value by value.
+
+        A row lists the first bytes of all its values, then their second bytes, and so on. The high
+        bytes of small or sorted values so form runs, which Spark's own compression removes.
+        """
+        by_byte = self.values.view(np.uint8).reshape(-1, 8)
+        rows = (by_byte[start:end].T.copy() for start, end in pairwise(self.bounds.tolist()))
+        return pa.array([row.tobytes() for row in rows], pa.binary())
+
+    @classmethod
+    def from_binary(cls, rows: pa.Array) -> Ragged:
+        """The rows that `to_binary` wrote, as signed integers."""
+        planes = [np.frombuffer(row, np.uint8).reshape(8, -1) for row in rows.to_pylist()]
+        by_byte = np.column_stack(list(np.hstack([np.zeros((8, 0), np.uint8), *planes])))
+        return cls(by_byte.ravel().view(np.int64), bounds_of([row.shape[1] for row in planes]))
+
 
 def bounds_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     """Where rows of these lengths start, and where the last one ends."""
@@ -65,6 +82,18 @@ def starts_run(values: np.ndarray) -> np.ndarray:
     return differs
 
 
+def stable_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable `argsort` of unsigned 64-bit hashes, at about the cost of a plain sort.
+
+    Positions ride along in the lowest bits. A second sort mends the few pairs that differ there.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    nearly = (tagged & low_bits).view(np.int64)
+    return nearly[np.argsort(hashes[nearly], kind="stable")]
+
+
 def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The values of the `wanted` keys in a table sorted by key; zeros for a missing key."""
     found = np.zeros((len(wanted), *values.shape[1:]), values.dtype)

@@ -4,8 +4,8 @@ After Brants et al., "Large Language Models in Machine Translation" (2007). The
 n-gram counts, partitioned into shards by the n-gram's hash; it is never collected or broadcast.
 Documents are exploded into n-grams, joined to that table shard by shard, and summed.
 
-N-grams travel as one array per batch of documents and shard, each n-gram once. A frequent word
-therefore costs one entry per batch however often it occurs, and no entry carries a document id.
+N-grams travel as one packed row per batch of documents and shard, each n-gram once. So a frequent
+word costs one entry per batch however often it occurs, and no entry carries a document id.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from tillhouse.llm.arrays import (
     bounds_of,
     look_up,
     rows_and_places,
+    stable_order,
     starts_run,
     stream_groups,
     text_portions,
@@ -81,8 +82,7 @@ def count_ngrams(
         settle(
             docs.select("text")
             .mapInArrow(
-                partial(_partial_counts, order, part),
-                "shard long, grams array<long>, counts array<long>",
+                partial(_partial_counts, order, part), "shard long, grams binary, counts binary"
             )
             .repartition("shard")
             .sortWithinPartitions("shard")
@@ -146,16 +146,23 @@ class _ShardRange:
     end: int
     shards: int
 
+    def select(self, words: Ragged, order: int) -> np.ndarray:
+        """Every use of an n-gram that belongs to one of these shards."""
+        low, high = (-(-(shard << 32) // self.shards) << 32 for shard in (self.start, self.end))
+        return np.concatenate(
+            [
+                grams.compress(complete & (grams >= low) & (grams <= high - 1))
+                for grams, complete in _ngrams_by_order(words, order)
+            ]
+        )
+
     def split(self, grams: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
         """Sorted n-grams, and arrays that go with them, as one row for each shard that has any."""
         shard_of = ((grams >> np.uint64(32)) * np.uint64(self.shards) >> np.uint64(32)).view("i8")
-        first, last = np.searchsorted(shard_of, [self.start, self.end])
-        bounds = np.append(first + np.flatnonzero(starts_run(shard_of[first:last])), last)
-        lists = {
-            name: Ragged(values[first:last], bounds - first).to_arrow()
-            for name, values in {"grams": grams, **more}.items()
-        }
-        return pa.record_batch({"shard": shard_of[bounds[:-1]], **lists})
+        bounds = np.append(np.flatnonzero(starts_run(shard_of)), len(grams))
+        columns = {"grams": grams, **more}
+        packed = {name: Ragged(values, bounds).to_binary() for name, values in columns.items()}
+        return pa.record_batch({"shard": shard_of[bounds[:-1]], **packed})
 
 
 def _passes(shards: int, sharding: Sharding) -> list[_ShardRange]:
@@ -163,29 +170,34 @@ def _passes(shards: int, sharding: Sharding) -> list[_ShardRange]:
     return [_ShardRange(start, end, shards) for start, end in pairwise(cuts)]
 
 
-def _all_ngrams(words: Ragged, order: int) -> np.ndarray:
-    """All unigrams in text order, then all bigrams, and so on."""
-    _, place = rows_and_places(words.lengths)
-    return np.concatenate([grams[place >= n] for n, grams in enumerate(ngram_hashes(words, order))])
+def _ngrams_by_order(words: Ragged, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each n, the n-gram that ends at each word, and whether the text has all its n words."""
+    complete = np.ones(len(words.values), bool)
+    for n, grams in enumerate(ngram_hashes(words, order)):
+        yield grams, complete.copy()
+        complete[words.bounds[:-1][words.lengths > n] + n] = False
 
 
-def _flat(rows: pa.RecordBatch, name: str) -> np.ndarray:
-    return rows[name].flatten().to_numpy()
+def _unpacked(rows: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
+    return Ragged.from_binary(rows[name]).values
 
 
 def _partial_counts(order: int, part: _ShardRange, batches: Batches) -> Batches:
     for docs in text_portions(batches, 4 << 20):
-        words = spaced_words(docs["text"])
-        grams, counts = np.unique(_all_ngrams(words, order), return_counts=True)
-        counts = np.insert(counts, 0, len(words.values))
-        yield part.split(np.insert(grams, 0, _EMPTY_GRAM), counts=counts)
+        words = [spaced_words(portion["text"]) for portion in text_portions([docs])]
+        uses = np.concatenate([part.select(portion, order) for portion in words])
+        grams, counts = np.unique(uses, return_counts=True)
+        if part.start == 0:
+            n_words = sum(len(portion.values) for portion in words)
+            grams, counts = np.insert(grams, 0, _EMPTY_GRAM), np.insert(counts, 0, n_words)
+        yield part.split(grams, counts=counts)
 
 
 def _total_counts(min_count: int, batches: Batches) -> Batches:
     for shard, pieces in stream_groups(batches, "shard"):
         parts, unmerged = [], 0
         for piece in pieces:
-            parts.append((_flat(piece, "grams"), _flat(piece, "counts")))
+            parts.append((_unpacked(piece, "grams"), _unpacked(piece, "counts")))
             unmerged += len(parts[-1][0])
             if unmerged > _MERGE_AFTER_ENTRIES:
                 parts, unmerged = [_sum_by_gram(parts)], 0
@@ -225,25 +237,26 @@ def _join_counts(batches: DataFrame, counts: NgramCounts, part: _ShardRange) ->
     order = counts.order
 
     def explode(docs: pa.Table) -> pa.Table:
-        grams = np.sort(_all_ngrams(spaced_words(docs["text"]), order))
+        words = (spaced_words(portion["text"]) for portion in text_portions(docs.to_batches()))
+        grams = np.sort(np.concatenate([part.select(portion, order) for portion in words]))
         rows = pa.table(part.split(grams[starts_run(grams)]))
         return rows.append_column("batch", pa.repeat(docs["batch"][0], len(rows)))
 
     asked = (
         batches.select("batch", "text")
         .groupBy("batch")
-        .applyInArrow(explode, "shard long, grams array<long>, batch long")
+        .applyInArrow(explode, "shard long, grams binary, batch long")
     )
     known = (
         counts.table.where(F.col("shard").between(part.start, part.end - 1))
         .groupBy("shard")
-        .agg(F.collect_list("gram").alias("grams"), F.collect_list("count").alias("counts"))
+        .agg(F.collect_list("gram").alias("gram"), F.collect_list("count").alias("count"))
     )
     return (
         union_all([known, asked])
         .repartition("shard")
         .sortWithinPartitions("shard", F.asc_nulls_first("batch"))
-        .mapInArrow(_answer, "batch long, shard long, counts array<long>")
+        .mapInArrow(_answer, "batch long, shard long, counts binary")
     )
 
 
@@ -253,10 +266,11 @@ def _answer(batches: Batches) -> Batches:
         for piece in pieces:
             if not piece["batch"][0].is_valid:
                 known, piece = piece[:1], piece[1:]
-                grams, counts = _sum_by_gram([(_flat(known, "grams"), _flat(known, "counts"))])
-            bounds = bounds_of(piece["grams"].value_lengths().to_numpy())
-            found = Ragged(look_up(grams, counts, _flat(piece, "grams")), bounds)
-            yield piece.select(["batch", "shard"]).append_column("counts", found.to_arrow())
+                listed = tuple(known[name].flatten().to_numpy() for name in ("gram", "count"))
+                grams, counts = _sum_by_gram([listed])
+            asked = Ragged.from_binary(piece["grams"])
+            found = Ragged(look_up(grams, counts, asked.values), asked.bounds)
+            yield piece.select(["batch", "shard"]).append_column("counts", found.to_binary())
 
 
 @dataclass(frozen=True)
@@ -289,18 +303,18 @@ class _Scorer:
             }
         )
 
-    def _counts_by_order(self, words: Ragged, found: pa.Table) -> Iterator[np.ndarray]:
+    def _counts_by_order(self, words: Ragged, found: pa.Table) -> np.ndarray:
         """For each n, the count of the n-gram that ends at each word; 0 where there is none."""
-        text, place = rows_and_places(words.lengths)
-        _, ranks = np.unique(_all_ngrams(words, self.order), return_inverse=True)
-        count_by_rank = found.sort_by("shard")["counts"].combine_chunks().flatten().to_numpy()
-        for n in range(self.order):
-            ends = np.flatnonzero(place >= n)
-            own_ranks, ranks = ranks[: len(ends)], ranks[len(ends) :]
-            counts = np.zeros(len(text), np.int64)
-            counts[ends] = count_by_rank[own_ranks]
-            if self.leave_out_self:
-                in_text = text[ends] << 32 | own_ranks
-                _, pair, repeats = np.unique(in_text, return_inverse=True, return_counts=True)
-                counts[ends] -= repeats[pair]
-            yield np.maximum(counts, 0)
+        hashes, complete = map(np.concatenate, zip(*_ngrams_by_order(words, self.order)))
+        uses = np.flatnonzero(complete)[stable_order(hashes[complete])]
+        is_first = starts_run(hashes[uses])
+        totals = _unpacked(found.sort_by("shard"), "counts")[np.cumsum(is_first) - 1]
+        if self.leave_out_self:
+            # The order is stable, so the uses of an n-gram in one text stand together.
+            text = np.repeat(np.arange(len(words), dtype=np.int32), words.lengths)
+            starts = np.flatnonzero(is_first | starts_run(np.tile(text, self.order)[uses]))
+            own = np.diff(starts, append=len(uses))
+            totals -= np.repeat(own, own)
+        counts = np.zeros(len(hashes), np.int64)
+        counts[uses] = np.maximum(totals, 0)
+        return counts.reshape(self.order, -1)

@@ -58,13 +58,19 @@ def _hash_words(texts: pa.Array, separators: bytes) -> Ragged:
     edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
 
-    piece_counts = (ends - starts + 7) >> 3
-    word, place = rows_and_places(piece_counts)
-    piece_starts = starts[word] + 8 * place
-    remaining = (ends[word] - piece_starts).view(np.uint64)
     eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    pieces = eight_bytes_at[piece_starts] << (64 - 8 * np.minimum(remaining, 8))
-    hashes = Ragged(scramble(pieces + remaining * CHAIN), bounds_of(piece_counts)).sums()
+
+    def hash_pieces(piece_starts: np.ndarray, word_ends: np.ndarray) -> np.ndarray:
+        remaining = (word_ends - piece_starts).view(np.uint64)
+        pieces = eight_bytes_at[piece_starts] << (64 - 8 * np.minimum(remaining, 8))
+        return scramble(pieces + remaining * CHAIN)
+
+    hashes = hash_pieces(starts, ends)
+    longer = np.flatnonzero(ends - starts > 8)
+    more_pieces = (ends[longer] - starts[longer] - 1) >> 3
+    word, place = rows_and_places(more_pieces)
+    rest = hash_pieces(starts[longer][word] + 8 * (place + 1), ends[longer][word])
+    np.add.at(hashes, longer[word], rest)
 
     text_starts = bounds_of([len(text) + 1 for text in encoded])
     return Ragged(hashes, np.searchsorted(starts, text_starts))
