@@ -1,6 +1,7 @@
 import math
 import random
 import re
+import string
 import zlib
 from collections import Counter, defaultdict
 
@@ -8,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from tests.llm.support import SYLLABLES, documents, prose, read_rows, with_extras
 from tests.support.tables import rows_of
 from tillhouse.llm import queries
@@ -60,15 +62,38 @@ def test_code_lengths_are_those_of_a_coder_that_takes_a_byte_at_a_time(model):
         assert bits[:, column] == pytest.approx([brute_force_bits(known, text) for text in texts])
 
 
-def test_a_pruned_model_keeps_its_bound_and_stays_a_distribution(spark, model):
-    pruned = train_language_model(documents(spark, TRAINING), ORDER, max_nodes=150)
-    assert sum(len(level.grams) for tree in pruned.trees.values() for level in tree.levels) == 150
-    for tree in (*model.trees.values(), *pruned.trees.values()):
+def test_every_context_gives_a_distribution(model):
+    for tree in model.trees.values():
         for context in (b"kal", b"sch", b"zzk", b"???"):
             grams = int.from_bytes(context, "big") << 8 | np.arange(256)
             assert np.exp2(-tree.code_lengths(grams)).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("order", [1, ORDER, 6])
+def test_predictions_do_not_depend_on_how_many_nodes_fit_in_memory(spark, monkeypatch, order):
+    monkeypatch.setattr("tillhouse.llm.language_id._MAX_BATCH_BYTES", 500)
+    rng = random.Random(5)
+    texts = [prose(rng, 15, language) for language in [*SYLLABLES] * 3]
+    texts += [None, "", "12 … ?", "Q", "KALO, 語 öl… 7 schx"]
+    docs = with_extras(documents(spark, [*enumerate(texts)] * 2), "digest", "batch", "score", "row")
+    training = documents(spark, TRAINING)
+    in_memory = identify_languages(docs, train_language_model(training, order))
+    joined = identify_languages(docs, train_language_model(training, order, max_nodes=150))
+    assert joined.dtypes == in_memory.dtypes
+    assert Counter(joined.collect()) == Counter(in_memory.collect())
+
+
+def test_unlabelled_documents_of_rare_words_stay_beyond_a_million_nodes(spark):
+    # The words are made up of random letters, so that a small corpus has very many contexts.
+    rng = random.Random(7)
+    words = ["".join(rng.choices(string.ascii_lowercase, k=20)) for _ in range(50_100)]
+    rare, common = words[:100], words[100:]
+    rows = [(0, " ".join(part), "aa") for part in (common, common, rare)]
+    held_out = [(n, " ".join(rng.sample(rare, 30)), None) for n in (1, 2, 3)]
+    kept = corpus_pipeline.keep_known_languages(spark, documents(spark, rows + held_out), "")
+    assert sorted(rows_of(kept, "doc_id", "lang")) == [(n, "aa") for n in (0, 0, 0, 1, 2, 3)]
+
+
 def test_odd_rows_get_defined_results_and_whole_texts_count(spark, model):
     mostly_late = prose(RNG, 2_000, "aa") + " " + prose(RNG, 50_000, "bb")
     expected = {None: "und", "": "und", "12 … ?": "und", "ЩЕРЫ": "cc", mostly_late: "bb"}

@@ -7,26 +7,47 @@ belongs to the language that codes it in the fewest bits. The counts stay frozen
 Escapes follow method C with exclusion, from Moffat, "Implementing the PPM Data Compression Scheme"
 (1990). An n-gram is one integer with its last byte lowest: `gram >> 8` is its context, and masking
 off the highest byte shortens that context.
+
+Every count is used at any size. A small model is broadcast. A large one stays a table, which is
+joined to the distinct grams of each batch of texts. Both ways give the same figures.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import Batches, Ragged, bounds_of, look_up, portions, starts_run
-from tillhouse.llm.frames import carried, settle, share
+from tillhouse.llm.arrays import (
+    Batches,
+    Ragged,
+    bounds_of,
+    look_up,
+    portions,
+    starts_run,
+    stream_groups,
+    text_portions,
+)
+from tillhouse.llm.frames import carried, settle, share, text_bytes
 from tillhouse.llm.words import utf8_of
-from tillhouse.plans.ordered import top_per_group
+from tillhouse.plans.joins import lookup, union_all
 
 UNDETERMINED = "und"
 
 _PORTION_BYTES = 3 << 20
+# A batch holds its grams' bits in every language, so the languages divide this much text.
+_BATCH_BYTES = 128 << 20
+_MAX_BATCH_BYTES = 32 << 20
+# Contexts that end in the same so many bytes lie in one shard, and shorter ones in all shards.
+_SHARD_DEPTH = 2
+_SHARD_MULTIPLIER = 2_654_435_761
 _PREDICTION = "lang_pred string, score double, bits_per_byte double"
 _NOT_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
 _TO_SPACES = bytes.maketrans(_NOT_LETTERS, b" " * len(_NOT_LETTERS))
@@ -86,12 +107,42 @@ class ContextTree:
         return bits
 
 
+@dataclass(frozen=True)
+class _CodedGrams:
+    """Stands in for a context tree with the bits of just the sorted `grams` that a batch holds."""
+
+    grams: np.ndarray
+    bits: np.ndarray
+
+    def code_lengths(self, grams: np.ndarray) -> np.ndarray:
+        return self.bits[np.searchsorted(self.grams, grams)]
+
+
+@dataclass(frozen=True)
+class ShardedModel:
+    """A table of `nodes` (lang, depth, gram, count) that is read in at least `shards` parts."""
+
+    order: int
+    languages: list[str]
+    nodes: DataFrame
+    shards: int
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """A context tree per language, in the order of the languages' names."""
 
     order: int
-    trees: dict[str, ContextTree]
+    trees: dict[str, ContextTree | _CodedGrams]
+
+    @classmethod
+    def of(cls, nodes: pa.Table, order: int) -> LanguageModel:
+        """From rows of lang, depth, gram and count."""
+        trees = {
+            language: ContextTree.of(nodes.filter(pc.equal(nodes["lang"], language)), order)
+            for language in sorted(nodes["lang"].unique().to_pylist())
+        }
+        return cls(order, trees)
 
     def code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bits of each text (rows) in each language (columns), and the bytes coded."""
@@ -107,12 +158,12 @@ class LanguageModel:
 
 def train_language_model(
     docs: DataFrame, order: int = 4, max_nodes: int = 1_000_000
-) -> LanguageModel:
+) -> LanguageModel | ShardedModel:
     """Count byte contexts of up to `order` bytes over all rows of `docs` (text, lang).
 
     Rows with a null lang, or a text without letters, teach nothing; repeated rows count each time.
-    The model goes to every executor, so it has at most `max_nodes` nodes of up to 48 bytes: the
-    languages get equal shares, and each keeps its most frequent ones.
+    No count is dropped. A model of up to `max_nodes` nodes, of up to 48 bytes each, is held in
+    memory, and a larger one stays a table. Predictions do not depend on `max_nodes`.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must be from 0 to 6")
@@ -128,20 +179,13 @@ def train_language_model(
         .groupBy("lang", "depth", F.col("gram").bitwiseAND(F.col("mask")).alias("gram"))
         .agg(F.sum("count").alias("count"))
     )
-    n_nodes, n_languages = nodes.agg(F.count("*"), F.count_distinct("lang")).first()
+    n_nodes, languages = nodes.agg(F.count("*"), F.collect_set("lang")).first()
     if n_nodes > max_nodes:
-        # No gram is more frequent than its shorter forms, so in this order they come before it.
-        frequent_first = [F.desc("count"), "depth", "gram"]
-        nodes = top_per_group(nodes, ["lang"], frequent_first, max_nodes // n_languages, "rank")
-    table = nodes.toArrow()
-    trees = {
-        language: ContextTree.of(table.filter(pc.equal(table["lang"], language)), order)
-        for language in sorted(table["lang"].unique().to_pylist())
-    }
-    return LanguageModel(order, trees)
-
-
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+        return ShardedModel(order, sorted(languages), nodes, math.ceil(n_nodes / max(max_nodes, 1)))
+    return LanguageModel.of(nodes.toArrow(), order)
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel | ShardedModel) -> DataFrame:
     """Add lang_pred, score and bits_per_byte to `docs`, from the whole `text` alone.
 
     `score` is the chance of `lang_pred` among the model's languages, from equal priors.
@@ -151,6 +195,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter gets `und`, score 0 and null bits, as does every text if
     the model knows no language.
     """
+    row = carried(docs, "lang_pred", "score", "bits_per_byte")
+    if isinstance(model, ShardedModel):
+        judged = lookup(docs.select(row, _digest()), _predict_by_join(docs, model), "digest")
+        return judged.select("row.*", "prediction.*")
     shared = share(docs.sparkSession, model)
 
     @F.arrow_udf(_PREDICTION)
@@ -160,10 +208,108 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     # Marked so, the function runs once even when a later filter reads its result.
     prediction = predict.asNondeterministic()("text").alias("prediction")
-    row = carried(docs, "lang_pred", "score", "bits_per_byte")
     return docs.select(row, prediction).select("row.*", "prediction.*")
 
 
+def _digest() -> Column:
+    """The key of a text's prediction. A null text shares that of the empty text."""
+    return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
+
+
+def _predict_by_join(docs: DataFrame, model: ShardedModel) -> DataFrame:
+    """The digest and prediction of each distinct text.
+
+    Grams travel as one packed row per batch and shard. A shard's nodes sort before the batches
+    that ask for them, which then stream past.
+    """
+    order, languages = model.order, model.languages
+    shards = max(model.shards, docs.sparkSession.sparkContext.defaultParallelism)
+    batch_bytes = min(_BATCH_BYTES / len(languages), _MAX_BATCH_BYTES)
+    n_batches = max(math.ceil(text_bytes(docs) / batch_bytes), 1)
+    texts = (
+        docs.select("text")
+        .mapInArrow(_without_copies, "text string")
+        .withColumn("batch", F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(n_batches)))
+    )
+    asked = texts.groupBy("batch").applyInArrow(
+        lambda batch: _ask(batch, order, shards), "shard long, grams binary, batch long"
+    )
+    coded = settle(
+        union_all([_deal_nodes(model.nodes, shards), asked])
+        .repartition(shards, "shard")
+        .sortWithinPartitions("shard", F.asc_nulls_first("batch"))
+        .mapInArrow(partial(_answer, order), "batch long, grams binary, bits binary")
+    )
+    return settle(
+        texts.select("*", _digest())
+        .groupBy("batch")
+        .cogroup(coded.groupBy("batch"))
+        .applyInArrow(
+            lambda batch, found: _predict_batch(batch, found, order, languages),
+            f"digest binary, prediction struct<{_PREDICTION}>",
+        )
+        .distinct()
+    )
+
+
+def _without_copies(batches: Batches) -> Batches:
+    """Copies of a text would all meet in one task, so they collapse before they travel."""
+    return (pa.record_batch({"text": batch["text"].unique()}) for batch in batches)
+
+
+def _deal_nodes(nodes: DataFrame, shards: int) -> DataFrame:
+    """Add `shard`, such that the shard which `_ask` picks for a gram has all of its contexts."""
+    ending = F.shiftright("gram", 8).bitwiseAND(_mask(_SHARD_DEPTH))
+    own = F.array(F.shiftright(ending * _SHARD_MULTIPLIER, 16) % shards)
+    every = F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<bigint>")
+    return nodes.withColumn(
+        "shard", F.explode(F.when(F.col("depth") < _SHARD_DEPTH, every).otherwise(own))
+    )
+
+
+def _ask(batch: pa.Table, order: int, shards: int) -> pa.Table:
+    """The distinct grams of a batch, as one row for each shard that has any."""
+    seen = [pc.unique(_byte_grams(texts, order).values) for texts in _texts_of(batch)]
+    grams = pa.chunked_array(seen).unique().to_numpy()
+    shard_of = ((grams >> 8 & _mask(_SHARD_DEPTH)) * _SHARD_MULTIPLIER >> 16) % shards
+    by_shard = np.lexsort((grams, shard_of))
+    used, sizes = np.unique(shard_of, return_counts=True)
+    packed = Ragged(grams[by_shard], bounds_of(sizes)).to_binary()
+    rows = pa.table({"shard": used, "grams": packed})
+    return rows.append_column("batch", pa.repeat(batch["batch"][0], len(rows)))
+
+
+def _answer(order: int, batches: Batches) -> Batches:
+    """For each row of asked grams, their bits: those in the first language, then the second."""
+    for _, pieces in stream_groups(batches, "shard"):
+        nodes, model = [], None
+        for piece in pieces:
+            n_nodes = piece["batch"].null_count
+            if n_nodes:
+                nodes.append(piece[:n_nodes].select(["lang", "depth", "gram", "count"]))
+            for n in range(n_nodes, len(piece)):
+                model = model or LanguageModel.of(pa.Table.from_batches(nodes), order)
+                asked = piece[n : n + 1].select(["batch", "grams"])
+                grams = Ragged.from_binary(asked["grams"]).values
+                bits = np.stack([tree.code_lengths(grams) for tree in model.trees.values()])
+                yield asked.append_column("bits", pa.array([bits.tobytes()], pa.binary()))
+
+
+def _predict_batch(batch: pa.Table, found: pa.Table, order: int, languages: list[str]) -> pa.Table:
+    grams = Ragged.from_binary(found["grams"]).values
+    by_gram = np.argsort(grams)
+    grams = grams[by_gram]
+    parts = (np.frombuffer(row.as_py()).reshape(len(languages), -1) for row in found["bits"])
+    coded = (_CodedGrams(grams, bits[by_gram]) for bits in np.hstack(list(parts)))
+    model = LanguageModel(order, dict(zip(languages, coded)))
+    predictions = pa.concat_arrays([_predict(texts, model) for texts in _texts_of(batch)])
+    return pa.table({"digest": batch["digest"], "prediction": predictions})
+
+
+def _texts_of(batch: pa.Table) -> Iterable[pa.Array]:
+    return (portion["text"] for portion in text_portions(batch.to_batches(), _PORTION_BYTES))
+
+
 def _predict(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
     languages = np.full(len(texts), UNDETERMINED, object)
     scores, bits_per_byte = np.zeros(len(texts)), np.full(len(texts), np.nan)
