@@ -64,7 +64,27 @@ def test_block_rules_alone(page, expected):
 @pytest.mark.parametrize("content, expected", IN_AN_ARTICLE.values(), ids=IN_AN_ARTICLE)
 def test_an_article_among_furniture(content, expected):
     around = f"<nav>{MENU}</nav><div class=cookie-notice>{PROSE}</div><aside>{PROSE}</aside>"
-    assert main_text(f"{around}<article>{content}</article>{around}<p>{PROSE}") == expected
+    page = f"{around}<article>{content}</article>{around}"
+    assert main_text(page) == expected
+    assert main_text(f"{page}<p>{PROSE}") == f"{expected} {PROSE}"
+
+
+@pytest.mark.parametrize("tag", ["main", "div"])
+@pytest.mark.parametrize("paragraph", [PROSE, LIKELY], ids=["long", "brief"])
+@pytest.mark.parametrize(
+    "start, teaser", [("<p>", "Next"), ("<h1>", "Next"), ("<p>", PROSE)], ids=["word", "h1", "text"]
+)
+def test_a_story_stays_whole_beside_a_teaser_article(tag, paragraph, start, teaser):
+    story = f"<{tag}><h2>Flood</h2>{f'<p>{paragraph}' * 4}<p>The end.</{tag}>"
+    article = f"<article>{start}{teaser}</article>"
+    whole = " ".join(["Flood", *[paragraph] * 4, "The end."])
+    assert main_text(f"{MENU}{story}{article}{MENU}") == f"{whole} {teaser}"
+    assert main_text(f"{MENU}{article}{story}{MENU}") == f"{teaser} {whole}"
+
+
+def test_the_block_rules_reject_what_lies_around_an_article():
+    around = f"<p>Welcome!</p>{MENU}<p>{LIKELY}</p>{MENU}<p>{KEYWORDS}</p>"
+    assert main_text(f"{around}<article><p>{PROSE}</article>{around}") == PROSE
 
 
 @pytest.mark.parametrize(

@@ -3,11 +3,13 @@
 After Pomikálek, "Removing Boilerplate and Duplicate Content from Web Corpora" (2011). The first
 pass judges each block alone, by link density, length and stop-word density. In the second, each
 block that is still undecided inherits from the nearest decided blocks before and after it.
+Both passes see the whole page. An article or main element is a hint for doubtful blocks inside it.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -88,20 +90,19 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
-    blocks, marked = _marked_content(split_into_blocks(html), rules)
+    # An advert inside an article says nothing about the text around it.
+    blocks = [b for b in split_into_blocks(html) if not (b.is_furniture and _mark(b))]
     labels = [rules.judge(block) for block in blocks]
-    if GOOD not in labels and LIKELY in labels:
-        likely = (n for n, label in enumerate(labels) if label == LIKELY)
-        labels[max(likely, key=lambda n: len(blocks[n].text))] = GOOD
+    for n in _best_of_brief_texts(blocks, labels, rules):
+        labels[n] = GOOD
 
-    edge = GOOD if marked else BAD
     gaps = [block.shared_depth for block in blocks]
-    before = _nearest_decided(blocks, labels, gaps, edge)
-    after = reversed(list(_nearest_decided(blocks[::-1], labels[::-1], [0, *gaps[:0:-1]], edge)))
+    before = _nearest_decided(blocks, labels, gaps)
+    after = reversed(list(_nearest_decided(blocks[::-1], labels[::-1], [0, *gaps[:0:-1]])))
     return " ".join(
         block.text
         for block, label, earlier, later in zip(blocks, labels, before, after)
-        if _inherit(block, label, earlier, later, marked) == GOOD
+        if _inherit(block, label, earlier, later) == GOOD
     )
 
 
@@ -112,35 +113,57 @@ class _Neighbour(NamedTuple):
     closeness: tuple[int, bool]
 
 
-def _marked_content(blocks: list[Block], rules: BlockRules) -> tuple[list[Block], bool]:
-    """The blocks of the page's articles or else its main element, if it marks any with text."""
-    content = [block for block in blocks if not block.is_furniture]
-    in_articles = [block for block in content if block.place.article]
-    in_main = [block for block in content if block.place.main]
-    for marked in (in_articles, in_main):
-        if any(rules.judge(block) != BAD for block in marked):
-            return marked, True
-    return blocks, False
+def _mark(block: Block) -> str | None:
+    """The kind of element, if any, by which the page marks a block as content."""
+    return "article" if block.place.article else "main" if block.place.main else None
+
+
+def _best_of_brief_texts(blocks: list[Block], labels: list[str], rules: BlockRules) -> list[int]:
+    """For each kind of mark without a good block, its longest likely one, to inherit from.
+
+    Unmarked likely blocks count if together they are long, or as long as all the marked text.
+    """
+    sizes = [len(block.text) for block in blocks]
+    found = defaultdict(list)
+    for n, (block, label) in enumerate(zip(blocks, labels)):
+        if label != BAD:
+            found[_mark(block), label].append(n)
+    marked_size = sum(sizes[n] for (mark, _), places in found.items() if mark for n in places)
+    return [
+        max(places, key=sizes.__getitem__)
+        for (mark, label), places in found.items()
+        if label == LIKELY
+        and (mark, GOOD) not in found
+        and (mark or sum(sizes[n] for n in places) >= min(rules.long_length, marked_size))
+    ]
 
 
 def _nearest_decided(
-    blocks: list[Block], labels: list[str], gaps: list[int], edge: str
+    blocks: list[Block], labels: list[str], gaps: list[int]
 ) -> Iterator[_Neighbour]:
-    """For each block, the last decided one before it. `gaps` are the depths shared on the way."""
-    label, shape, shared_depth = edge, None, 0
+    """For each block, the last decided one before it. `gaps` are the depths shared on the way.
+
+    The edge of the page counts as bad. Seen from inside, that of marked content counts as good.
+    """
+    label, shape, shared_depth = BAD, None, 0
+    last_mark, past_an_edge = None, False
     for block, own_label, gap in zip(blocks, labels, gaps):
+        mark = _mark(block)
+        last_mark, past_an_edge = mark, past_an_edge or mark != last_mark
         shared_depth = min(shared_depth, gap)
-        yield _Neighbour(label, (shared_depth, shape == (block.tag, block.depth)))
+        seen = GOOD if mark and past_an_edge else label
+        yield _Neighbour(seen, (shared_depth, shape == (block.tag, block.depth)))
         if own_label in (GOOD, BAD):
             label, shape, shared_depth = own_label, (block.tag, block.depth), block.depth
+            past_an_edge = False
 
 
-def _inherit(block: Block, label: str, before: _Neighbour, after: _Neighbour, marked: bool) -> str:
+def _inherit(block: Block, label: str, before: _Neighbour, after: _Neighbour) -> str:
     if label in (GOOD, BAD):
         return label
     if before.label == after.label or block.is_heading:
         return after.label
-    if marked:
+    if _mark(block):
         return GOOD
     if before.closeness == after.closeness:
         return GOOD if label == LIKELY else BAD
