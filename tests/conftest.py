@@ -5,9 +5,10 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.support.awkward_data import awkward_tables
+from tests.support.shuffles import CROWDED_SHOP, Shuffle, shuffles_of
 from tests.support.small_shop import SMALL_SHOP
 from tests.support.tables import write_extract
 from tillhouse import Database, Warehouse, build_session
@@ -62,6 +63,20 @@ def small_slices(configure) -> None:
     configure({MAX_GROUP_ROWS: 25})
 
 
+@pytest.fixture
+def shuffles(configure, monkeypatch) -> list[Shuffle]:
+    """The shuffles behind every table that the test writes, with joins as on large tables."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"})
+    seen, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        seen.extend(shuffles_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return seen
+
+
 def sample_folder(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
@@ -88,6 +103,11 @@ def shop_data(tmp_path_factory) -> str:
     return write_extract(tmp_path_factory.mktemp("shop"), SMALL_SHOP)
 
 
+@pytest.fixture(scope="session")
+def crowded_data(tmp_path_factory) -> str:
+    return write_extract(tmp_path_factory.mktemp("crowded"), CROWDED_SHOP)
+
+
 @pytest.fixture(scope="session")
 def shop(spark, shop_data, tmp_path_factory) -> Database:
     """The small shop after set-up. Tests only read it."""

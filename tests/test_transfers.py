@@ -4,6 +4,7 @@ from datetime import date
 import pytest
 
 from tests.support.one_by_one import SHORT, Shop
+from tests.support.shuffles import BYSTANDERS
 from tests.support.small_shop import line, numbered
 from tests.support.tables import frame, read_extract, rows_of
 from tillhouse import open_extract
@@ -48,3 +49,12 @@ def test_a_store_keeps_enough_for_its_own_lines_and_recent_pace(spark, shop, res
     pending = numbered([line(5, 1, 10)] + [line(4, 1, 1)] * 40)
     moves = plan_transfers(shop, frame(spark, LINE_FEED, pending), date(2016, 2, 1), reserve_days)
     assert rows_of(moves) == [(1, 1, 2, units)]
+
+
+def test_lines_older_than_the_sales_window_are_not_shuffled(spark, crowded_data, shuffles):
+    pending = frame(spark, LINE_FEED, numbered([line(5, 1, 10)] + [line(4, 1, 1)] * 40))
+    db = open_extract(spark, crowded_data)
+    old_lines = db.order_items.where("order_id >= 1000")
+    db = db.with_tables(order_items=db.order_items.union(old_lines))
+    assert rows_of(plan_transfers(db, pending, date(2016, 2, 1), 90)) == [(1, 1, 2, 15)]
+    assert max(shuffles).rows < 2 * BYSTANDERS

@@ -40,7 +40,8 @@ def valuation(db: Database) -> DataFrame:
 def recent_lines(db: Database, as_of: date, days: int) -> DataFrame:
     """The lines with a product that were ordered in the `days` up to `as_of`, with their store."""
     in_window = F.col("order_date").between(as_of - timedelta(days=days - 1), as_of)
-    return db.lines_with("store_id", "order_date").where(in_window).dropna(subset="product_id")
+    recent = db.with_orders_where(in_window)
+    return recent.lines_with("store_id", "order_date").dropna(subset="product_id")
 
 
 def stock_cover(db: Database, as_of: date, days: int = 90) -> DataFrame:

@@ -8,6 +8,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 
 from tillhouse.operators.edits import EDIT, Edits, apply_edits, conform, is_edit
+from tillhouse.plans.id_filter import IdFilter
 from tillhouse.plans.joins import lookup, matching
 from tillhouse.schema import DECLARED, TABLES
 
@@ -58,6 +59,18 @@ class Database:
         lines = lookup(self.order_items, orders.select("order_id"), "order_id", "left_semi")
         return self.with_tables(orders=orders, order_items=lines)
 
+    def with_orders_where(self, condition: Column) -> Database:
+        """This database narrowed to the orders that meet a condition, as `for_joining` does."""
+        return self.for_joining(self.orders.where(condition))
+
+    def for_joining(self, orders: DataFrame) -> Database:
+        """This database with only some of its orders, so that a join shuffles just their lines.
+
+        Some lines of other orders may remain until that join. `orders` is read once now.
+        """
+        lines = IdFilter.of(orders, "order_id").candidates(self.order_items)
+        return self.with_tables(orders=orders, order_items=lines)
+
     def near_orders(self, rows: DataFrame) -> Database:
         """This database without the stored partitions that hold no `order_id` of `rows`."""
         return self

@@ -1,7 +1,7 @@
 """Joins against one row per key, in a shape that lets Spark split hot keys.
 
-No join in the library forces a broadcast. Spark broadcasts a side whose size it has found to be
-under its threshold, and shuffles otherwise.
+None of them forces a broadcast. Spark broadcasts a side whose size it has found to be under its
+threshold, and shuffles otherwise.
 """
 
 from __future__ import annotations
