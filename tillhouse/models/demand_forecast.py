@@ -10,12 +10,13 @@ from __future__ import annotations
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.database import Database
 from tillhouse.functions.dates import month_number
 from tillhouse.plans.joins import lookup
+from tillhouse.plans.ordered import max_group_rows
 from tillhouse.plans.scratch import materialize
 
 # A category's own season is blended with this many orders that follow the chain's.
@@ -34,12 +35,7 @@ def forecast_demand(db: Database, first_month: date, months: int = 6) -> DataFra
         raise ValueError("The forecast covers between one and twelve months")
     start = F.lit(first_month.replace(day=1))
     offset, units, orders = F.col("offset"), F.col("units"), F.col("orders")
-    lines = db.lines_with(offset=month_number("order_date") - month_number(start))
-    monthly = materialize(
-        lookup(lines.where(offset < months), db.products, "product_id", "inner")
-        .groupBy("category_id", "offset")
-        .agg(F.sum("quantity").alias("units"), F.count_distinct("order_id").alias("orders"))
-    )
+    monthly = materialize(_monthly_sales(db, start, months))
     chain_shares, projections = _chain_pattern(monthly)
 
     years = monthly.groupBy("category_id").agg(
@@ -78,6 +74,34 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
     )
 
 
+def _monthly_sales(db: Database, start: Column, months: int) -> DataFrame:
+    """The `units` and `orders` per category and `offset` from `start`, for offsets under `months`.
+
+    These narrow rows compress so well that partitions sized by their bytes would hold millions of
+    them. The number of tasks therefore follows the number of rows.
+    """
+    spark = db.orders.sparkSession
+    rows = db.order_items.count() + db.orders.count()
+    tasks = max(rows // max_group_rows(spark) + 1, spark.sparkContext.defaultParallelism)
+    categories = db.products.select("product_id", "category_id")
+    per_order = (
+        lookup(db.order_items, categories, "product_id", "inner")
+        .repartition(tasks, "order_id", "category_id")
+        .groupBy("order_id", "category_id")
+        .agg(F.sum("quantity").alias("units"))
+    )
+    offset = (month_number("order_date") - month_number(start)).alias("offset")
+    orders = db.orders.select("order_id", offset).where(F.col("offset") < months)
+    # A repeated order row repeats the units, but is still one order.
+    dated = orders.repartition(tasks, "order_id").groupBy("order_id", "offset").count()
+    return (
+        per_order.repartition(tasks, "order_id")
+        .join(dated, "order_id")
+        .groupBy("category_id", "offset")
+        .agg(F.sum(F.col("units") * F.col("count")).alias("units"), F.count("*").alias("orders"))
+    )
+
+
 def _chain_pattern(monthly: DataFrame) -> tuple[list[float], list[float]]:
     """Two figures for each of the next twelve months, from one row per earlier month.
 
