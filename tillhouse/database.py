@@ -50,6 +50,10 @@ class Database:
         orders = self.orders.select("order_id", *columns, *named)
         return self.order_items.join(orders, "order_id")
 
+    def candidates(self, name: str, ids: IdFilter) -> DataFrame:
+        """A table's rows with one of the `ids`, and possibly some others."""
+        return ids.candidates(self[name])
+
     def with_tables(self, **tables: DataFrame) -> Database:
         """This database with some tables exchanged."""
         return Database(lambda name: tables[name] if name in tables else self[name])
@@ -68,7 +72,7 @@ class Database:
 
         Some lines of other orders may remain until that join. `orders` is read once now.
         """
-        lines = IdFilter.of(orders, "order_id").candidates(self.order_items)
+        lines = self.candidates("order_items", IdFilter.of(orders, "order_id"))
         return self.with_tables(orders=orders, order_items=lines)
 
     def near_orders(self, rows: DataFrame) -> Database:

@@ -26,6 +26,7 @@ from tillhouse.operators.edits import (
 from tillhouse.operators.orders import DELETED, INSERTED, NOT_FOUND, UPDATED, screen_new_orders
 from tillhouse.operators.requests import of_kind
 from tillhouse.operators.shipping import STATE, final_states, state
+from tillhouse.plans.id_filter import IdFilter
 from tillhouse.plans.joins import lookup, union_all
 from tillhouse.plans.ordered import with_last_before, with_next_after
 from tillhouse.plans.scratch import materialize
@@ -68,19 +69,26 @@ def apply_order_changes(db: Database, changes: DataFrame) -> Edits:
 
 def trace_orders(db: Database, changes: DataFrame, also: DataFrame | None = None) -> OrderHistory:
     """Work out the lives of the orders that the changes touch, and of those named in `also`."""
-    gone = materialize(_gone_customers(db, changes))
+    leaving = IdFilter.of(of_kind(changes, DELETE_CUSTOMER), "customer_id")
+    gone = materialize(_gone_customers(db.candidates(CUSTOMERS.name, leaving), changes))
     inserts = materialize(screen_new_orders(db, of_kind(changes, INSERT_ORDER)))
     named = union_all(part.select("order_id") for part in (changes, also) if part is not None)
 
-    candidates = _candidate_lives(db, inserts.where(not_refused()), named, gone)
+    of_leavers = db.candidates(ORDERS.name, leaving).select("order_id")
+    orders = db.candidates(ORDERS.name, IdFilter.of(named.union(of_leavers), "order_id"))
+    candidates = _candidate_lives(orders, inserts.where(not_refused()), named, gone)
     lives = _accepted_lives(candidates, of_kind(changes, DELETE_ORDER))
 
     updates = of_kind(changes, UPDATE_ORDER).select("seq", "order_id", *STATE)
-    updates = within_life(updates, lives.withColumn("start", state()), "start")
+    with_updates = IdFilter.of(updates, "order_id")
+    starts = with_updates.candidates(lives).withColumn("start", state())
+    updates = within_life(updates, starts, "start")
     updates = materialize(updates.where(F.col("start").isNotNull()))
     last_states = final_states(updates, LIFE).select(*LIFE, state().alias("_state"))
     updated = update_where(
-        lookup(lives, last_states, LIFE, match_nulls=True),
+        with_updates.on_candidates(
+            lives, lambda some: lookup(some, last_states, LIFE, match_nulls=True)
+        ),
         F.col("_state").isNotNull(),
         {name: F.col("_state")[name] for name in STATE},
     )
@@ -123,19 +131,19 @@ def journal_of(changes: DataFrame, outcomes: DataFrame) -> DataFrame:
     return appended(known.withColumn(OUTCOME, F.coalesce(OUTCOME, no_effect)))
 
 
-def _gone_customers(db: Database, changes: DataFrame) -> DataFrame:
+def _gone_customers(customers: DataFrame, changes: DataFrame) -> DataFrame:
     """The stored customers who get deleted, with the `seq` of the first request as `gone_at`."""
     requests = of_kind(changes, DELETE_CUSTOMER).groupBy("customer_id")
     first_requests = requests.agg(F.min("seq").alias("gone_at"))
-    return db.customers.select("customer_id").join(first_requests, "customer_id")
+    return customers.select("customer_id").join(first_requests, "customer_id")
 
 
 def _candidate_lives(
-    db: Database, inserts: DataFrame, named: DataFrame, gone: DataFrame
+    orders: DataFrame, inserts: DataFrame, named: DataFrame, gone: DataFrame
 ) -> DataFrame:
     """Valid inserts and touched stored orders, with the later `gone_at` of their customer."""
     marks = named.distinct().withColumn("_named", F.lit(True))
-    stored = lookup(conform(db.orders, ORDERS), marks, "order_id")
+    stored = conform(orders, ORDERS).join(marks, "order_id", "left")
     new = conform(inserts, ORDERS, keep=["seq"]).withColumn("_named", F.lit(True))
     rows = lookup(union_all([stored, new]), gone, "customer_id")
     gone_later = F.when(~is_true(F.col("gone_at") < F.col("seq")), F.col("gone_at"))
@@ -147,8 +155,17 @@ def _accepted_lives(candidates: DataFrame, deletions: DataFrame) -> DataFrame:
     """The candidates that find their id free.
 
     Between two `delete_order` requests for an id the first candidate wins. Another can follow it
-    only if its customer is deleted in between, which takes one more pass.
+    only if its customer is deleted in between, which takes one more pass. A stored order whose id
+    is neither inserted nor deleted has no rival, and lasts as long as its customer.
     """
+    inserts = candidates.where(F.col("seq").isNotNull())
+    contested = IdFilter.of(union_all([inserts.select("order_id"), deletions]), "order_id")
+    lives = contested.on_candidates(candidates, lambda rivals: _winners(rivals, deletions))
+    ended_at = F.coalesce("ended_at", "gone_at").alias("ended_at")
+    return lives.select(*ORDERS.columns, "born_at", ended_at)
+
+
+def _winners(candidates: DataFrame, deletions: DataFrame) -> DataFrame:
     waiting = (
         with_next_after(candidates, deletions, ["order_id"], "seq", "deleted_at")
         .withColumnRenamed("seq", "born_at")

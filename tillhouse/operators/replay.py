@@ -35,6 +35,7 @@ from tillhouse.operators.stock import (
 )
 from tillhouse.operators.stock_claims import settle_claims
 from tillhouse.operators.totals import orders_with_amount
+from tillhouse.plans.id_filter import IdFilter
 from tillhouse.plans.joins import Keys, lookup, matching, union_all, unmatched
 from tillhouse.plans.ordered import with_next_after
 from tillhouse.plans.scratch import materialize
@@ -57,7 +58,8 @@ def replay(db: Database, changes: DataFrame, lines: DataFrame) -> Edits:
     """Apply order changes and new lines together. On equal `seq` the change comes first."""
     history = trace_orders(db, changes, also=lines)
     line_deletions = of_kind(changes, DELETE_LINE).select("seq", *ORDER_ITEMS.columns).dropna()
-    stored = materialize(_stored_lines(db, history.lives, line_deletions))
+    losing = IdFilter.of(line_deletions, "order_id")
+    stored = materialize(_stored_lines(db, history.lives, line_deletions, losing))
     decided = materialize(_decide_new_lines(db, lines, history.lives, line_deletions, stored))
 
     # Every line that a touched order held at some point. `seq` is null for a stored one.
@@ -84,19 +86,23 @@ def _is_removed() -> Column:
     return F.col("removed_at").isNotNull()
 
 
-def _stored_lines(db: Database, lives: DataFrame, line_deletions: DataFrame) -> DataFrame:
+def _stored_lines(
+    db: Database, lives: DataFrame, line_deletions: DataFrame, losing: IdFilter
+) -> DataFrame:
     """The stored lines of touched orders, with their life, its owner and `removed_at`.
 
     They belong to the first life of their order id. For lines of an unknown order that is a later
-    insert, if any; a line deleted before then has no store to return to.
+    insert, if any; a line deleted before then has no store to return to. `losing` holds the order
+    ids of the `line_deletions`.
     """
-    named = lives.select("order_id").union(line_deletions.select("order_id"))
-    first_life = F.min(F.struct("born_at", "ended_at", *_OWNER)).alias("_life")
+    life = F.struct("born_at", "ended_at", *_OWNER).alias("_life")
+    named = union_all([lives.select("order_id", life), line_deletions.select("order_id")])
+    first_lives = named.groupBy("order_id").agg(F.min("_life").alias("_life"))
     first_request = F.min("seq").alias("deleted_at")
     deletions = line_deletions.groupBy(ORDER_ITEMS.columns).agg(first_request)
-    lines = matching(db.order_items, named, "order_id")
-    lines = lookup(lines, lives.groupBy("order_id").agg(first_life), "order_id")
-    lines = lookup(lines, deletions, ORDER_ITEMS.columns)
+    lines = db.candidates(ORDER_ITEMS.name, IdFilter.of(named, "order_id"))
+    lines = losing.on_candidates(lines, lambda some: lookup(some, deletions, ORDER_ITEMS.columns))
+    lines = lookup(lines, first_lives, "order_id", "inner")
     adopted = ~is_true(F.col("deleted_at") < F.col("_life.born_at"))
     return lines.select(
         *ORDER_ITEMS.columns,

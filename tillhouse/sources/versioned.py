@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,16 +91,22 @@ class VersionedFolder:
         """A table of the newest version."""
         return self.read(self.latest().tables[name])
 
-    def read(self, table: StoredTable, unedited: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        table: StoredTable,
+        unedited: DataFrame | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
         """A table with its edits applied. `unedited` stands in for rows that lie elsewhere.
 
         However many edits there are, this takes one join with the keys they removed, or none.
+        `narrow` picks from the rows in this folder before that join.
         """
-        rows = self._scan(table.rows, table.ddl) if unedited is None else unedited
+        rows = narrow(self._scan(table.rows, table.ddl)) if unedited is None else unedited
         if not table.edits:
             return rows
         ddl = f"{table.ddl}, {_VERSION} bigint"
-        added = self._scan(table.edits_of(APPEND, REPLACE), ddl)
+        added = narrow(self._scan(table.edits_of(APPEND, REPLACE), ddl))
         if removing := table.edits_of(REPLACE, DELETE):
             by_key = self._scan(removing, ddl).groupBy(*table.key)
             removals = by_key.agg(F.max(_VERSION).alias("_removed_in"))

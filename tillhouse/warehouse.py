@@ -12,9 +12,10 @@ from tillhouse.database import Database
 from tillhouse.operators.daily_revenue import SOURCE_TABLES, daily_revenue_edit, daily_revenue_table
 from tillhouse.operators.edits import DELETE, EDIT, REPLACE, appended, conform, deleted, is_edit
 from tillhouse.operators.totals import with_totals_and_points
+from tillhouse.plans.id_filter import IdFilter
 from tillhouse.plans.joins import union_all
 from tillhouse.plans.scratch import scratch_folder, scratch_scope
-from tillhouse.schema import DAILY_REVENUE, DECLARED, TABLES
+from tillhouse.schema import DAILY_REVENUE, DECLARED, ORDER_ITEMS, ORDERS, TABLES
 from tillhouse.sources.extract import open_extract
 from tillhouse.sources.versioned import PARTITION, Manifest, StoredTable, VersionedFolder
 
@@ -50,15 +51,23 @@ class Snapshot(Database):
         near = {name: self._read(name).where(F.col(PARTITION).isin(touched)) for name in names}
         return self.with_tables(**{name: rows.drop(PARTITION) for name, rows in near.items()})
 
-    def _read(self, name: str) -> DataFrame:
+    def candidates(self, name: str, ids: IdFilter) -> DataFrame:
+        return self._read(name, ids).drop(PARTITION)
+
+    def _read(self, name: str, ids: IdFilter | None = None) -> DataFrame:
+        """A table. The filter comes first, since edits and backfills may each take a shuffle."""
+        narrow = ids.candidates if ids else lambda rows: rows
         stored = self.manifest.tables.get(name) or _empty(name)
         origin = self.manifest.properties
         if "extract" not in origin or name not in TABLES or stored.rows:
-            return self._folder.read(stored)
+            return self._folder.read(stored, narrow=narrow)
         extract = open_extract(self._folder.spark, origin["extract"])
+        by_order = ids and name == ORDERS.name and ids.key == "order_id"
+        sources = [name, ORDER_ITEMS.name] if by_order else [name]
+        extract = extract.with_tables(**{source: narrow(extract[source]) for source in sources})
         if origin["backfilled"]:
             extract = with_totals_and_points(extract)
-        return self._folder.read(stored, conform(extract[name], TABLES[name]))
+        return self._folder.read(stored, conform(extract[name], TABLES[name]), narrow)
 
 
 class Warehouse:
