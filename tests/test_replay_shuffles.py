@@ -1,6 +1,6 @@
 """A replay shuffles what its requests touch, however much else is stored."""
 
-from tests.support.shuffles import BYSTANDERS
+from tests.support.shuffles import BYSTANDERS, shuffles_of
 from tests.support.small_shop import line, numbered
 from tests.support.tables import frame, rows_of
 from tillhouse import Warehouse
@@ -22,3 +22,10 @@ def test_untouched_orders_and_their_lines_are_not_traced(spark, crowded_data, sh
     edits = one_sale_and_one_deletion(spark, db)
     assert rows_of(edits["removed_lines"], "order_id") == [(2,)] * 3
     assert max(shuffles).rows < BYSTANDERS
+
+
+def test_points_are_refreshed_from_the_rows_of_buyers_alone(spark, crowded_data, shuffles):
+    db = Warehouse.over_extract(spark, crowded_data).snapshot()
+    customers = one_sale_and_one_deletion(spark, db)["customers"]
+    assert max(shuffles + shuffles_of(customers)).rows < BYSTANDERS
+    assert dict(rows_of(customers, "customer_id", "loyalty_point")) == {1: 139, 2: None}

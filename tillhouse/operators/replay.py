@@ -65,6 +65,7 @@ def replay(db: Database, changes: DataFrame, lines: DataFrame) -> Edits:
     # Every line that a touched order held at some point. `seq` is null for a stored one.
     accepted = decided.where(is_accepted())
     held = union_all([stored, accepted.select(*stored.columns, "seq")])
+    amounts = materialize(_held_amounts(held))
     db = db.with_tables(stocks=materialize(matching(db.stocks, held, POSITION)))
     held = with_restocked(db, held)
     removed = held.where(_is_removed())
@@ -74,8 +75,8 @@ def replay(db: Database, changes: DataFrame, lines: DataFrame) -> Edits:
     return {
         CHANGE_JOURNAL.name: journal_of(changes, history.outcomes.unionByName(deletions)),
         LINE_JOURNAL.name: appended(decided),
-        CUSTOMERS.name: _customers_edit(db, history, held),
-        ORDERS.name: orders_edit(_with_refreshed_totals(history.lives, held)),
+        CUSTOMERS.name: _customers_edit(db, history, amounts),
+        ORDERS.name: orders_edit(_with_refreshed_totals(history.lives, amounts)),
         ORDER_ITEMS.name: union_all([remaining, appended(accepted.where(~_is_removed()))]),
         REMOVED_ORDERS.name: appended(history.lives.where(F.col("ended_at").isNotNull())),
         REMOVED_LINES.name: appended(removed),
@@ -135,6 +136,13 @@ def _decide_new_lines(
     return line_outcomes(screened, settled.where(F.col("need").isNotNull()))
 
 
+def _held_amounts(held: DataFrame) -> DataFrame:
+    """The `amount` and last `seq` of the lines of a life that stay or are removed together."""
+    return held.groupBy(*LIFE, "customer_id", "removed_at").agg(
+        F.sum(net_amount()).alias("amount"), F.max("seq").alias("seq")
+    )
+
+
 def _amounts_at_last_sale(held: DataFrame, keys: Keys) -> DataFrame:
     """Per key with an accepted line, the `amount` of the lines it held just after the last one.
 
@@ -145,7 +153,7 @@ def _amounts_at_last_sale(held: DataFrame, keys: Keys) -> DataFrame:
     sold_at = F.col("sold_at")
     absent = is_true(F.col("born_at") > sold_at) | is_true(F.col("removed_at") <= sold_at)
     present = lookup(held, last_sales, keys, "inner", match_nulls=True).where(~absent)
-    return present.groupBy(keys).agg(F.sum(net_amount()).alias("amount"))
+    return present.groupBy(keys).agg(F.sum("amount").alias("amount"))
 
 
 def _with_refreshed_totals(lives: DataFrame, held: DataFrame) -> DataFrame:
@@ -158,14 +166,19 @@ def _with_refreshed_totals(lives: DataFrame, held: DataFrame) -> DataFrame:
 
 
 def _customers_edit(db: Database, history: OrderHistory, held: DataFrame) -> DataFrame:
-    buyers = held.where(F.col("seq").isNotNull())
-    untouched = unmatched(matching(db.orders, buyers, "customer_id"), history.lives, "order_id")
-    amounts = orders_with_amount(db.with_orders(untouched)).select("customer_id", "amount")
+    buyers = IdFilter.of(held.where(F.col("seq").isNotNull()), "customer_id")
+    orders = db.candidates(ORDERS.name, buyers).select("order_id", "customer_id")
+    touched = history.lives.select("order_id").distinct()
+    untouched = orders_with_amount(db.for_joining(orders)).join(touched, "order_id", "left_anti")
+    at_last_sale = _amounts_at_last_sale(held, "customer_id").withColumn("_sold", F.lit(True))
     points = (
-        amounts.unionByName(_amounts_at_last_sale(held, "customer_id"))
+        union_all([untouched.select("customer_id", "amount"), at_last_sale])
         .groupBy("customer_id")
-        .agg(loyalty_points(F.sum("amount")).alias("loyalty_point"))
+        .agg(loyalty_points(F.sum("amount")).alias("loyalty_point"), F.max("_sold").alias("_sold"))
+        .where("_sold")
+        .drop("_sold")
     )
-    remaining = unmatched(db.customers, history.gone_customers, "customer_id")
-    refreshed = remaining.drop("loyalty_point").join(points, "customer_id")
+    remaining = unmatched(points, history.gone_customers, "customer_id")
+    customers = db.candidates(CUSTOMERS.name, buyers).drop("loyalty_point")
+    refreshed = customers.join(remaining, "customer_id")
     return union_all([replacing(refreshed), deleted(history.gone_customers)])
