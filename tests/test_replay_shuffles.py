@@ -1,8 +1,8 @@
 """A replay shuffles what its requests touch, however much else is stored."""
 
 from tests.support.shuffles import BYSTANDERS, shuffles_of
-from tests.support.small_shop import line, numbered
-from tests.support.tables import frame, rows_of
+from tests.support.small_shop import SMALL_SHOP, line, numbered
+from tests.support.tables import frame, rows_of, write_extract
 from tillhouse import Warehouse
 from tillhouse.operators.edits import conform, deleted
 from tillhouse.operators.replay import replay
@@ -29,3 +29,12 @@ def test_points_are_refreshed_from_the_rows_of_buyers_alone(spark, crowded_data,
     customers = one_sale_and_one_deletion(spark, db)["customers"]
     assert max(shuffles + shuffles_of(customers)).rows < BYSTANDERS
     assert dict(rows_of(customers, "customer_id", "loyalty_point")) == {1: 139, 2: None}
+
+
+def test_stored_lines_that_stay_are_shuffled_once(spark, shuffles, tmp_path):
+    staying = [line(5, 100 + n, 1) for n in range(BYSTANDERS)]
+    tables = SMALL_SHOP | {"order_items": SMALL_SHOP["order_items"] + staying}
+    db = Warehouse.over_extract(spark, write_extract(tmp_path, tables)).snapshot()
+    stocks = one_sale_and_one_deletion(spark, db)["stocks"]
+    assert sum(rows >= BYSTANDERS for rows, _ in shuffles + shuffles_of(stocks)) == 1
+    assert sorted(rows_of(stocks, "store_id", "product_id", "quantity")) == [(1, 2, 2), (1, 3, 2)]

@@ -16,6 +16,7 @@ from tillhouse.operators.constraints import OUTCOME
 from tillhouse.operators.edits import Edits, appended, delete_where, deleted
 from tillhouse.operators.orders import DELETED, NOT_FOUND
 from tillhouse.operators.stock import move_stock
+from tillhouse.plans.id_filter import IdFilter
 from tillhouse.plans.joins import Keys, lookup, matching, union_all
 from tillhouse.plans.scratch import materialize
 from tillhouse.plans.spread import spread_lookup
@@ -76,6 +77,7 @@ def with_restocked(
 def without_lines(kept: DataFrame, removed: DataFrame) -> DataFrame:
     """The edit that leaves each order that lost lines with just its kept ones."""
     orders = removed.select("order_id").distinct()
+    kept = IdFilter.of(removed, "order_id").candidates(kept)
     return union_all([appended(matching(kept, orders, "order_id")), deleted(orders)])
 
 

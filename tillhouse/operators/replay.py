@@ -36,7 +36,7 @@ from tillhouse.operators.stock import (
 from tillhouse.operators.stock_claims import settle_claims
 from tillhouse.operators.totals import orders_with_amount
 from tillhouse.plans.id_filter import IdFilter
-from tillhouse.plans.joins import Keys, lookup, matching, union_all, unmatched
+from tillhouse.plans.joins import Keys, lookup, union_all, unmatched
 from tillhouse.plans.ordered import with_next_after
 from tillhouse.plans.scratch import materialize
 from tillhouse.schema import (
@@ -60,16 +60,16 @@ def replay(db: Database, changes: DataFrame, lines: DataFrame) -> Edits:
     line_deletions = of_kind(changes, DELETE_LINE).select("seq", *ORDER_ITEMS.columns).dropna()
     losing = IdFilter.of(line_deletions, "order_id")
     stored = materialize(_stored_lines(db, history.lives, line_deletions, losing))
-    decided = materialize(_decide_new_lines(db, lines, history.lives, line_deletions, stored))
+    located = _locate_new_lines(lines, history.lives, line_deletions, losing)
+    decided = materialize(_decide_new_lines(db, lines, located, stored))
 
     # Every line that a touched order held at some point. `seq` is null for a stored one.
     accepted = decided.where(is_accepted())
     held = union_all([stored, accepted.select(*stored.columns, "seq")])
     amounts = materialize(_held_amounts(held))
-    db = db.with_tables(stocks=materialize(matching(db.stocks, held, POSITION)))
-    held = with_restocked(db, held)
+    moved = materialize(lookup(db.stocks, _moved_units(held), POSITION, "inner"))
+    stocked = db.with_tables(stocks=moved.drop("units"))
     removed = held.where(_is_removed())
-    returned_less_taken = _is_removed().cast("bigint") - F.col("seq").isNotNull().cast("bigint")
     deletions = removed.select(F.col("removed_at").alias("seq"), F.lit(DELETED).alias(OUTCOME))
     remaining = without_lines(stored.where(~_is_removed()), stored.where(_is_removed()))
     return {
@@ -79,8 +79,8 @@ def replay(db: Database, changes: DataFrame, lines: DataFrame) -> Edits:
         ORDERS.name: orders_edit(_with_refreshed_totals(history.lives, amounts)),
         ORDER_ITEMS.name: union_all([remaining, appended(accepted.where(~_is_removed()))]),
         REMOVED_ORDERS.name: appended(history.lives.where(F.col("ended_at").isNotNull())),
-        REMOVED_LINES.name: appended(removed),
-    } | move_stock(db, held.where("restocked"), F.col("quantity") * returned_less_taken)
+        REMOVED_LINES.name: appended(with_restocked(stocked, removed)),
+    } | move_stock(stocked, moved.select(*POSITION, "units").distinct(), F.col("units"))
 
 
 def _is_removed() -> Column:
@@ -113,13 +113,23 @@ def _stored_lines(
     )
 
 
+def _locate_new_lines(
+    lines: DataFrame, lives: DataFrame, line_deletions: DataFrame, losing: IdFilter
+) -> DataFrame:
+    """The new lines with their life, its owner and `removed_at`."""
+
+    def timed(some: DataFrame) -> DataFrame:
+        return with_next_after(some, line_deletions, ORDER_ITEMS.columns, "seq", "deleted_at")
+
+    located = within_life(losing.on_candidates(lines, timed), lives, *_OWNER)
+    ends = ("deleted_at", "ended_at")
+    return located.withColumn("removed_at", F.least(*ends)).drop(*ends)
+
+
 def _decide_new_lines(
-    db: Database, lines: DataFrame, lives: DataFrame, line_deletions: DataFrame, stored: DataFrame
+    db: Database, lines: DataFrame, located: DataFrame, stored: DataFrame
 ) -> DataFrame:
-    """The new lines with their outcome, their life, its owner and `removed_at`."""
-    timed = with_next_after(lines, line_deletions, ORDER_ITEMS.columns, "seq", "deleted_at")
-    located = within_life(timed, lives, *_OWNER)
-    located = located.withColumn("removed_at", F.least("deleted_at", "ended_at"))
+    """The `located` new lines with their outcome."""
     screened = materialize(screen_lines(db, lines, located))
 
     def returns(sold: DataFrame, *columns: str) -> DataFrame:
@@ -136,6 +146,13 @@ def _decide_new_lines(
     return line_outcomes(screened, settled.where(F.col("need").isNotNull()))
 
 
+def _moved_units(held: DataFrame) -> DataFrame:
+    """Per store and product with a sale or a removal, the `units` returned less those taken."""
+    sold = F.col("seq").isNotNull()
+    units = F.col("quantity") * (_is_removed().cast("bigint") - sold.cast("bigint"))
+    return held.where(sold | _is_removed()).groupBy(*POSITION).agg(F.sum(units).alias("units"))
+
+
 def _held_amounts(held: DataFrame) -> DataFrame:
     """The `amount` and last `seq` of the lines of a life that stay or are removed together."""
     return held.groupBy(*LIFE, "customer_id", "removed_at").agg(
