@@ -2,7 +2,7 @@
 
 Most come in two forms, which both join orders to lines once. The form over all stores, days or
 months sums the lines per order first, so that fewer rows are shuffled. The form for a single case
-narrows the orders first, so that only their lines are summed.
+narrows the orders first, so that only their lines are shuffled and summed.
 """
 
 from __future__ import annotations
@@ -30,13 +30,13 @@ def daily_revenue(db: Database) -> DataFrame:
 
 def revenue_on(db: Database, shipped_date: date) -> DataFrame:
     """The revenue shipped on one day: always one row, null if nothing shipped."""
-    lines = db.lines_with("shipped_date").where(F.col("shipped_date") == shipped_date)
+    lines = db.with_orders_where(F.col("shipped_date") == shipped_date).lines_with()
     return lines.agg(to_cents(F.sum(net_amount())).alias("total_revenue"))
 
 
 def product_sales(db: Database, start: date, end: date) -> DataFrame:
     """Units, revenue and share of revenue per product ordered from `start` to `end`, by units."""
-    lines = db.lines_with("order_date").where(F.col("order_date").between(start, end))
+    lines = db.with_orders_where(F.col("order_date").between(start, end)).lines_with()
     sold = lines.groupBy("product_id").agg(
         F.sum("quantity").alias("total_quantity_sold"),
         F.sum(net_amount()).alias("total_sales_amount"),
@@ -61,8 +61,9 @@ def monthly_revenue(db: Database) -> DataFrame:
 
 def monthly_revenue_of_store(db: Database, store_id: int) -> DataFrame:
     """One store's rows of `monthly_revenue`, in month order."""
-    lines = db.lines_with("store_id", "order_status", "shipped_date")
-    bills = lines.where(F.col("store_id") == store_id).withColumn("bill", to_cents(net_amount()))
+    store = db.with_orders_where(F.col("store_id") == store_id)
+    lines = store.lines_with("store_id", "order_status", "shipped_date")
+    bills = lines.withColumn("bill", to_cents(net_amount()))
     return _revenue_by_month(bills).drop("store_id").orderBy("time")
 
 
@@ -96,7 +97,7 @@ def best_sellers_of_store(
 ) -> DataFrame:
     """One store's best sellers of one month, best first."""
     orders = (F.col("store_id") == store_id) & in_month("order_date", year, month)
-    ranked = best_sellers(db.with_tables(orders=db.orders.where(orders)), limit)
+    ranked = best_sellers(db.with_orders_where(orders), limit)
     return ranked.orderBy("sales_rank").select(*PRODUCTS.columns, "total_quantity")
 
 
@@ -147,8 +148,9 @@ def top_customers(db: Database, limit: int = 5) -> DataFrame:
 
 def top_customers_in_month(db: Database, day: date, limit: int) -> DataFrame:
     """The highest spenders of the month that holds `day`, highest first."""
-    lines = db.lines_with("customer_id", "order_date").withColumn("amount", net_amount())
-    ranked = _top_spenders(db, lines.where(in_month("order_date", day.year, day.month)), limit)
+    month = db.with_orders_where(in_month("order_date", day.year, day.month))
+    lines = month.lines_with("customer_id", "order_date").withColumn("amount", net_amount())
+    ranked = _top_spenders(db, lines, limit)
     return ranked.orderBy("spend_rank").select("first_name", "last_name", "total_spent")
 
 
